@@ -229,10 +229,11 @@ def menu_requests(requests: DataFrame, daily: DataFrame) -> DataFrame:
     by_week = (
         starts.select(
             "req_date",
-            month_day_key(
-                F.explode(F.sequence(F.col("req_date"), F.date_add(F.col("req_date"), WEEK_DAYS - 1)))
-            ).alias("md"),
+            F.explode(
+                F.sequence(F.col("req_date"), F.date_add(F.col("req_date"), WEEK_DAYS - 1))
+            ).alias("target"),
         )
+        .select("req_date", month_day_key(F.col("target")).alias("md"))
         .join(F.broadcast(history), "md", "left_semi")
         .groupBy("req_date")
         .agg(F.count(F.lit(1)).alias("answer_rows"))

@@ -11,9 +11,11 @@ from pluvia.functions.dates import (
 from pluvia.functions.numbers import (
     double_text,
     exact_mean,
+    finite_or_null,
     fixed_text,
     is_blank,
     mean_input,
+    parse_decimal,
     parse_finite_decimal,
     rounded_mean,
     sum_input,
@@ -27,10 +29,12 @@ __all__ = [
     "date_argument",
     "double_text",
     "exact_mean",
+    "finite_or_null",
     "fixed_text",
     "is_blank",
     "mean_input",
     "month_day_key",
+    "parse_decimal",
     "parse_dmy",
     "parse_finite_decimal",
     "parse_ymd",
@@ -40,3 +44,16 @@ __all__ = [
     "trim_ws",
     "year_argument",
 ]
+
+
+def evaluate_once(df):
+    """Compute every column of ``df`` once, before any filter placed on top.
+
+    Catalyst pushes a filter below the projection that computes the columns
+    it tests and substitutes their expressions, so a costly parse would run
+    once in the filter and again in the projection.  Passing the row
+    through a one-element ``inline`` generator keeps later filters above it.
+    """
+    from pyspark.sql import functions as F
+
+    return df.select(F.inline(F.array(F.struct(*df.columns))))

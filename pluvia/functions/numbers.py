@@ -38,15 +38,29 @@ def is_blank(c: Column) -> Column:
     return trim_ws(c) == F.lit("")
 
 
-def parse_finite_decimal(c: Column) -> Column:
-    """The trimmed text as a double when it is a finite decimal, else null.
+def parse_decimal(c: Column) -> Column:
+    """The trimmed text as a double when it is written as a decimal, else null.
 
-    Values that overflow a double (``1e400``) are not finite and give null.
+    The cast runs only on text the pattern accepts, so blank and malformed
+    fields never reach the (slow) failing-cast path.  A decimal too large for
+    a double gives infinity; ``finite_or_null`` turns that into null.
     """
     t = trim_ws(c)
-    v = t.try_cast("double")
-    finite = ~F.isnan(v) & (F.abs(v) < F.lit(float("inf")))
-    return F.when(t.rlike(DECIMAL_PATTERN) & finite, v)
+    return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
+
+
+def finite_or_null(c: Column) -> Column:
+    """The value when finite, else null.
+
+    Apply it to a column computed in an earlier projection, so that the
+    parse is evaluated once and not again for this test.
+    """
+    return F.when(F.abs(c) < F.lit(float("inf")), c)
+
+
+def parse_finite_decimal(c: Column) -> Column:
+    """The trimmed text as a double when it is a finite decimal, else null."""
+    return finite_or_null(parse_decimal(c))
 
 
 def mean_input(c: Column) -> Column:

@@ -72,7 +72,7 @@ def clean_observations(
     station.  Returns ``station, obs_date, precipitation, max_temp,
     min_temp, avg_temp``, unique on ``(station, obs_date)``.
     """
-    return merge_days(parse_observations(lines, prefix), temp_floor)
+    return merge_days(parse_observations(lines, prefix, keep=()), temp_floor)
 
 
 def rejected_station_days(
@@ -84,7 +84,7 @@ def rejected_station_days(
     missing_min, missing_avg``; a ``missing_*`` flag is true when no line of
     the day carried that measure.
     """
-    sums = station_day_sums(parse_observations(lines, prefix))
+    sums = station_day_sums(parse_observations(lines, prefix, keep=()))
     return sums.where(~valid_day(temp_floor)).select(
         "station", "obs_date", *TEMPERATURES, "missing_max", "missing_min", "missing_avg"
     )

@@ -44,7 +44,7 @@ def approx_vocabulary_size(lines: DataFrame, column: str = "value") -> DataFrame
 def approx_station_day_count(lines: DataFrame) -> DataFrame:
     """Per station: estimated distinct days and the exact count of readable lines."""
     return (
-        parse_observations(lines.select("src_file", "line_no", "value"))
+        parse_observations(lines, keep=())
         .groupBy("station")
         .agg(
             F.approx_count_distinct("obs_date", STATION_DAYS_RSD).cast("double").alias("est_days"),

@@ -67,7 +67,7 @@ def _merge(
 
 
 def _day_sums(lines: DataFrame, prefix: str | None) -> DataFrame:
-    obs = parse_observations(lines.select("src_file", "line_no", "value"), prefix)
+    obs = parse_observations(lines, prefix, keep=())
     return obs.groupBy("station", "obs_date").agg(
         *[
             F.sum(F.coalesce(F.col(m), F.lit(0.0)).cast(RUNNING_SUM_TYPE)).cast(RUNNING_SUM_TYPE).alias(m)

@@ -97,7 +97,7 @@ def observation_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 
 def station_day_sums(spark: SparkSession, root: str) -> DataFrame:
-    sums = cleaning.station_day_sums(observations.parse_observations(obs_lines(spark, root)))
+    sums = cleaning.station_day_sums(observations.parse_observations(obs_lines(spark, root), keep=()))
     return sums.select(
         "station", "obs_date", "precipitation", "max_temp", "min_temp", "avg_temp", "lines"
     )

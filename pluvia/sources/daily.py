@@ -17,8 +17,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pluvia.functions import evaluate_once
 from pluvia.functions.dates import parse_dmy
-from pluvia.functions.numbers import is_blank, parse_finite_decimal
+from pluvia.functions.numbers import finite_or_null, is_blank, parse_decimal
 from pluvia.schema import MEASURES
 from pluvia.sources.observations import SQL_WS, sql_dmy, sql_number
 
@@ -35,8 +36,9 @@ def classify_daily_lines(lines: DataFrame) -> DataFrame:
         "*",
         F.when(cut > 0, F.substring_index(key, "_", 1)).alias("station"),
         F.when(cut > 0, parse_dmy(F.substr(key, cut + 1))).alias("obs_date"),
-        *[parse_finite_decimal(F.get(F.col("_f"), i + 1)).alias(m) for i, m in enumerate(MEASURES)],
+        *[parse_decimal(F.get(F.col("_f"), i + 1)).alias("_v_" + m) for i, m in enumerate(MEASURES)],
     )
+    checked = parsed.select("*", *[finite_or_null(F.col("_v_" + m)).alias(m) for m in MEASURES])
     status = (
         F.when(is_blank(F.col("value")), "skip")
         .when(F.size("_f") < FIELD_COUNT, "short")
@@ -44,7 +46,7 @@ def classify_daily_lines(lines: DataFrame) -> DataFrame:
         .when(F.greatest(*[F.col(m).isNull() for m in MEASURES]), "bad_number")
         .otherwise("ok")
     )
-    return parsed.withColumn("status", status).drop("_f")
+    return evaluate_once(checked.withColumn("status", status).drop("_f", *["_v_" + m for m in MEASURES]))
 
 
 def parse_daily(lines: DataFrame) -> DataFrame:

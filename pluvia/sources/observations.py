@@ -17,8 +17,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pluvia.functions import evaluate_once
 from pluvia.functions.dates import parse_dmy
-from pluvia.functions.numbers import is_blank, parse_finite_decimal
+from pluvia.functions.numbers import finite_or_null, is_blank, parse_decimal, trim_ws
 
 FIELD_COUNT = 19
 SEPARATOR = ";"
@@ -44,40 +45,51 @@ def classify_observation_lines(lines: DataFrame) -> DataFrame:
     """Add ``status``, ``station``, ``obs_date`` and the four measures to each line.
 
     Measures are null where blank or unreadable; ``status`` says which.
-    Other input columns are kept.
+    Other input columns are kept.  The parse runs in stages so that each
+    field is split, trimmed and cast once.
     """
     f = F.split(F.col("value"), SEPARATOR, FIELD_COUNT)
     staged = lines.withColumn("_f", f)
-    raw = {m: F.get(F.col("_f"), i) for m, i in MEASURE_FIELDS.items()}
-    parsed = staged.select(
+    fields = staged.select(
         "*",
         F.get(F.col("_f"), 0).alias("station"),
-        parse_dmy(F.get(F.col("_f"), 1)).alias("obs_date"),
-        *[parse_finite_decimal(c).alias(m) for m, c in raw.items()],
-        F.greatest(*[(~is_blank(c) & parse_finite_decimal(c).isNull()) for c in raw.values()]).alias(
-            "_bad_number"
-        ),
+        F.get(F.col("_f"), 1).alias("_date"),
+        *[trim_ws(F.get(F.col("_f"), i)).alias("_t_" + m) for m, i in MEASURE_FIELDS.items()],
     )
+    parsed = fields.select(
+        "*",
+        parse_dmy(F.col("_date")).alias("obs_date"),
+        *[parse_decimal(F.col("_t_" + m)).alias("_v_" + m) for m in MEASURE_FIELDS],
+    )
+    checked = parsed.select(
+        "*", *[finite_or_null(F.col("_v_" + m)).alias(m) for m in MEASURE_FIELDS]
+    )
+    bad_number = F.greatest(*[(F.col("_t_" + m) != "") & F.col(m).isNull() for m in MEASURE_FIELDS])
     status = (
         F.when(is_blank(F.col("value")) | F.col("value").rlike(HEADER_PATTERN), "skip")
         .when(F.size("_f") < FIELD_COUNT, "short")
         .when(F.col("obs_date").isNull(), "bad_date")
-        .when(F.col("_bad_number"), "bad_number")
+        .when(bad_number, "bad_number")
         .otherwise("ok")
     )
-    return parsed.withColumn("status", status).drop("_f", "_bad_number")
+    helpers = ["_f", "_date"] + [p + m for m in MEASURE_FIELDS for p in ("_t_", "_v_")]
+    return evaluate_once(checked.withColumn("status", status).drop(*helpers))
 
 
-def parse_observations(lines: DataFrame, prefix: str | None = None) -> DataFrame:
+def parse_observations(
+    lines: DataFrame, prefix: str | None = None, keep: tuple[str, ...] = ("src_file", "line_no")
+) -> DataFrame:
     """Typed rows of the readable observation lines.
 
-    Returns ``src_file, line_no, station, obs_date`` and the four measures,
-    null where blank.  Blank, header, short and malformed lines are dropped;
-    repeated lines stay repeated.  ``prefix`` keeps one station prefix.
+    Returns the ``keep`` columns, ``station, obs_date`` and the four
+    measures, null where blank.  Blank, header, short and malformed lines
+    are dropped; repeated lines stay repeated.  ``prefix`` keeps one station
+    prefix.  Only ``keep`` and ``value`` are read from ``lines``.
     """
-    classified = classify_observation_lines(keep_station_prefix(lines, prefix))
+    kept = keep_station_prefix(lines, prefix).select(*keep, "value")
+    classified = classify_observation_lines(kept)
     return classified.where(F.col("status") == "ok").select(
-        "src_file", "line_no", "station", "obs_date", *MEASURE_FIELDS
+        *keep, "station", "obs_date", *MEASURE_FIELDS
     )
 
 

@@ -11,10 +11,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def read_table(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
-    """Read a Parquet table, keeping only ``columns`` when given."""
+def read_table(
+    spark: SparkSession, path: str, columns: list[str] | None = None, spread: bool = True
+) -> DataFrame:
+    """Read a Parquet table, keeping only ``columns`` when given.
+
+    With ``spread``, a table that scans as fewer partitions than the cluster
+    has cores (one small file with a single row group) is dealt round-robin
+    over the cores, so the parse that follows runs in parallel.  A large
+    table already scans as many partitions and is left as it is; filters
+    still reach the scan below the exchange.
+    """
     df = spark.read.parquet(path)
-    return df.select(*columns) if columns else df
+    if columns:
+        df = df.select(*columns)
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
 
 
 def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:

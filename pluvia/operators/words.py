@@ -54,11 +54,19 @@ def lines_by_file(lines: DataFrame) -> DataFrame:
 
     Rows that repeat a ``(src_file, line_no)`` (a file loaded twice) describe
     the same line and count once.  Returns ``src_file, lines, chars,
-    blank_lines``; characters are code points without line breaks.
+    blank_lines``; characters are code points of the line as read.  Only the
+    line's length and blank flag cross the shuffle that removes copies, not
+    its text.
     """
-    once = lines.select("src_file", "line_no", "value").dropDuplicates(["src_file", "line_no"])
+    measured = lines.select(
+        "src_file",
+        "line_no",
+        F.char_length("value").alias("chars"),
+        F.col("value").rlike(r"^\s*$").alias("blank"),
+    )
+    once = measured.dropDuplicates(["src_file", "line_no"])
     return once.groupBy("src_file").agg(
         F.count(F.lit(1)).alias("lines"),
-        F.sum(F.char_length("value")).cast("long").alias("chars"),
-        F.count_if(F.col("value").rlike(r"^\s*$")).alias("blank_lines"),
+        F.sum("chars").cast("long").alias("chars"),
+        F.count_if(F.col("blank")).alias("blank_lines"),
     )

@@ -45,7 +45,11 @@ def parse_decimal(c: Column) -> Column:
     fields never reach the (slow) failing-cast path.  A decimal too large for
     a double gives infinity; ``finite_or_null`` turns that into null.
     """
-    t = trim_ws(c)
+    return decimal_of_trimmed(trim_ws(c))
+
+
+def decimal_of_trimmed(t: Column) -> Column:
+    """As ``parse_decimal``, for text that is already trimmed."""
     return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
 
 

@@ -26,10 +26,12 @@ from pyspark.sql import functions as F
 from pluvia.operators.words import token_rows
 from pluvia.sources.observations import parse_observations
 
-# Relative standard deviation asked of HyperLogLog++.  Two standard
-# deviations stay within 2 %, so an estimate is within 2 % of the true
-# distinct count with probability of about 0.95 or more.
-VOCABULARY_RSD = 0.005
+# Relative standard deviation asked of HyperLogLog++.  Spark turns 0.01 into
+# 2^14 registers, whose standard error is 1.04 / 128 = 0.81 %; 2 % is then
+# about 2.5 standard errors, so an estimate is within 2 % of the true
+# distinct count with probability of about 0.986.  Finer settings cost
+# several times more per token.
+VOCABULARY_RSD = 0.01
 STATION_DAYS_RSD = 0.01
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from pluvia.functions import evaluate_once
 from pluvia.functions.dates import parse_dmy
-from pluvia.functions.numbers import finite_or_null, is_blank, parse_decimal, trim_ws
+from pluvia.functions.numbers import decimal_of_trimmed, finite_or_null, is_blank, trim_ws
 
 FIELD_COUNT = 19
 SEPARATOR = ";"
@@ -41,12 +41,12 @@ def keep_station_prefix(lines: DataFrame, prefix: str | None) -> DataFrame:
     return lines.where(F.col("value").startswith(prefix))
 
 
-def classify_observation_lines(lines: DataFrame) -> DataFrame:
+def classify_observation_lines(lines: DataFrame, keep_value: bool = True) -> DataFrame:
     """Add ``status``, ``station``, ``obs_date`` and the four measures to each line.
 
     Measures are null where blank or unreadable; ``status`` says which.
-    Other input columns are kept.  The parse runs in stages so that each
-    field is split, trimmed and cast once.
+    Other input columns are kept (``value`` only with ``keep_value``).  The
+    parse runs in stages so that each field is split, trimmed and cast once.
     """
     f = F.split(F.col("value"), SEPARATOR, FIELD_COUNT)
     staged = lines.withColumn("_f", f)
@@ -59,7 +59,7 @@ def classify_observation_lines(lines: DataFrame) -> DataFrame:
     parsed = fields.select(
         "*",
         parse_dmy(F.col("_date")).alias("obs_date"),
-        *[parse_decimal(F.col("_t_" + m)).alias("_v_" + m) for m in MEASURE_FIELDS],
+        *[decimal_of_trimmed(F.col("_t_" + m)).alias("_v_" + m) for m in MEASURE_FIELDS],
     )
     checked = parsed.select(
         "*", *[finite_or_null(F.col("_v_" + m)).alias(m) for m in MEASURE_FIELDS]
@@ -73,6 +73,8 @@ def classify_observation_lines(lines: DataFrame) -> DataFrame:
         .otherwise("ok")
     )
     helpers = ["_f", "_date"] + [p + m for m in MEASURE_FIELDS for p in ("_t_", "_v_")]
+    if not keep_value:
+        helpers.append("value")
     return evaluate_once(checked.withColumn("status", status).drop(*helpers))
 
 
@@ -87,7 +89,7 @@ def parse_observations(
     prefix.  Only ``keep`` and ``value`` are read from ``lines``.
     """
     kept = keep_station_prefix(lines, prefix).select(*keep, "value")
-    classified = classify_observation_lines(kept)
+    classified = classify_observation_lines(kept, keep_value=False)
     return classified.where(F.col("status") == "ok").select(
         *keep, "station", "obs_date", *MEASURE_FIELDS
     )

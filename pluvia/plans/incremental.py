@@ -3,7 +3,7 @@
 A store is a folder of numbered versions plus a log:
 
     <store>/data/version=<n>/   the whole table after n merged batches
-    <store>/log/version=<n>/    the ids of every batch merged up to n
+    <store>/log/version=<n>/    the id of the batch that made version n
 
 A merge reads the newest version that has a log entry, adds the batch,
 writes version n+1 and only then its log entry.  A run stopped half way
@@ -38,20 +38,19 @@ def _current(spark: SparkSession, store: str) -> tuple[int, set[str]]:
         log = spark.read.parquet(f"{store}/log")
     except AnalysisException:
         return 0, set()
-    newest = log.agg(F.max("version")).collect()[0][0]
-    if newest is None:
+    rows = log.select("version", "batch_id").collect()  # one small row per merged batch
+    if not rows:
         return 0, set()
-    ids = log.where(F.col("version") == newest).select("batch_id").collect()
-    return int(newest), {r["batch_id"] for r in ids}
+    return max(int(r["version"]) for r in rows), {r["batch_id"] for r in rows}
 
 
 def _read_version(spark: SparkSession, store: str, version: int) -> DataFrame:
     return spark.read.parquet(f"{store}/data/version={version}")
 
 
-def _commit(spark: SparkSession, store: str, version: int, table: DataFrame, ids: set[str]) -> None:
+def _commit(spark: SparkSession, store: str, version: int, table: DataFrame, batch_id: str) -> None:
     write_table(table, f"{store}/data/version={version}")
-    log = spark.createDataFrame([(b,) for b in sorted(ids)], "batch_id string")
+    log = spark.createDataFrame([(batch_id,)], "batch_id string")
     write_table(log, f"{store}/log/version={version}")
 
 
@@ -62,7 +61,7 @@ def _merge(
     if batch_id in ids:
         return False
     merged = batch if version == 0 else combine(_read_version(spark, store, version), batch)
-    _commit(spark, store, version + 1, merged, ids | {batch_id})
+    _commit(spark, store, version + 1, merged, batch_id)
     return True
 
 

@@ -56,13 +56,13 @@ def write_daily_tsv(daily: DataFrame, path: str) -> None:
 def write_daily_parquet(daily: DataFrame, path: str) -> None:
     """Write the daily table as Parquet partitioned by year, replacing all of it.
 
-    Queries on one date or one year then read a single partition.
+    Queries on one date or one year then read a single partition.  Rows are
+    rebalanced on the year first, so each year is written by a few tasks
+    (adaptive execution splits a large year and merges small ones) instead
+    of every task writing a small file into every year.
     """
-    write_table(
-        daily.select("station", "obs_date", *MEASURES, F.year("obs_date").alias("year")),
-        path,
-        partition_by=["year"],
-    )
+    with_year = daily.select("station", "obs_date", *MEASURES, F.year("obs_date").alias("year"))
+    write_table(with_year.hint("rebalance", "year"), path, partition_by=["year"])
 
 
 def read_daily_parquet(spark: SparkSession, path: str) -> DataFrame:

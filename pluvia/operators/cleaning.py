@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from pluvia.functions.numbers import sum_input
 from pluvia.schema import MEASURES, TEMPERATURES
-from pluvia.sources.observations import parse_observations
+from pluvia.sources.observations import classify_observation_lines, parse_observations
 
 
 def station_day_sums(observations: DataFrame) -> DataFrame:
@@ -97,8 +97,6 @@ def repeated_lines(lines: DataFrame) -> DataFrame:
     trailing carriage return counts).  Counting distinct files per text is
     done as a two-level aggregation, so no group holds a list of files.
     """
-    from pluvia.sources.observations import classify_observation_lines
-
     ok = classify_observation_lines(lines.select("src_file", "value")).where(
         F.col("status") == "ok"
     )
@@ -108,3 +106,45 @@ def repeated_lines(lines: DataFrame) -> DataFrame:
         .agg(F.sum("n").alias("occurrences"), F.count(F.lit(1)).alias("files"))
         .where(F.col("occurrences") > 1)
     )
+
+
+def late_line_audit(lines: DataFrame, prefix: str | None = None, temp_floor: float = 0.0) -> DataFrame:
+    """What late deliveries change: station-days whose lines came in more than one delivery.
+
+    ``lines`` must carry ``arrived_at`` (one time per delivered file).  The
+    first delivery of a station-day is its earliest arrival; lines arriving
+    later are late.  Returns ``station, obs_date, deliveries, first_arrival,
+    last_arrival``, the temperature sums of the first delivery alone
+    (``first_max``, ``first_min``, ``first_avg``) and of all lines
+    (``max_temp``, ``min_temp``, ``avg_temp``), and whether the day
+    qualified before and after (``valid_first``, ``valid_final``).
+
+    Two aggregations: sums per station, day and delivery, then per station
+    and day, where the first delivery is picked with ``min_by``.
+    """
+    from pluvia.sources.observations import keep_station_prefix
+
+    kept = keep_station_prefix(lines, prefix).select("value", "arrived_at")
+    obs = classify_observation_lines(kept, keep_value=False).where(F.col("status") == "ok")
+    per_delivery = obs.groupBy("station", "obs_date", "arrived_at").agg(
+        *[F.sum(sum_input(F.coalesce(F.col(t), F.lit(0.0)))).alias(t) for t in TEMPERATURES]
+    )
+    per_day = per_delivery.groupBy("station", "obs_date").agg(
+        F.count(F.lit(1)).alias("deliveries"),
+        F.min("arrived_at").alias("first_arrival"),
+        F.max("arrived_at").alias("last_arrival"),
+        F.min_by(F.struct(*TEMPERATURES), F.col("arrived_at")).alias("_first"),
+        *[F.sum(t).alias(t) for t in TEMPERATURES],
+    )
+    floor = F.lit(temp_floor)
+    late = per_day.where(F.col("deliveries") > 1).select(
+        "station",
+        "obs_date",
+        "deliveries",
+        "first_arrival",
+        "last_arrival",
+        *[F.col("_first")[t].cast("double").alias("first_" + t.split("_")[0]) for t in TEMPERATURES],
+        *[F.col(t).cast("double").alias(t) for t in TEMPERATURES],
+    )
+    first_ok = (F.col("first_max") > floor) & (F.col("first_min") > floor) & (F.col("first_avg") > floor)
+    return late.withColumn("valid_first", first_ok).withColumn("valid_final", valid_day(temp_floor))

@@ -105,3 +105,51 @@ def monthly_summary(
         .agg(*_stat_aggregates())
         .select("station", F.lit(y).alias("year"), "month", *_stat_columns())
     )
+
+
+def station_year_coverage(daily: DataFrame) -> DataFrame:
+    """How complete each station's record is, per calendar year.
+
+    ``daily`` must hold one row per station and day (a cleaned table).
+    Returns ``station, year, days, calendar_days, coverage, first_day,
+    last_day``: the days with a valid row, the days in that year (365 or
+    366), their ratio, and the first and last day present.
+    """
+    year = F.year("obs_date")
+    return (
+        daily.groupBy("station", year.alias("year"))
+        .agg(
+            F.count(F.lit(1)).alias("days"),
+            F.min("obs_date").alias("first_day"),
+            F.max("obs_date").alias("last_day"),
+        )
+        .withColumn("calendar_days", F.dayofyear(F.make_date(F.col("year"), F.lit(12), F.lit(31))))
+        .select(
+            "station",
+            "year",
+            "days",
+            "calendar_days",
+            (F.col("days") / F.col("calendar_days")).alias("coverage"),
+            "first_day",
+            "last_day",
+        )
+    )
+
+
+def monthly_rain_totals(daily: DataFrame) -> DataFrame:
+    """Rainfall per station and month: total, wettest day, rainy and recorded days.
+
+    Returns ``station, year, month, total_precipitation, wettest_day,
+    rainy_days, days``.  The total is an exact decimal sum (repeated rows
+    count each time), returned as a double.
+    """
+    from pluvia.functions.numbers import sum_input
+
+    return daily.groupBy(
+        "station", F.year("obs_date").alias("year"), F.month("obs_date").alias("month")
+    ).agg(
+        F.sum(sum_input(F.col("precipitation"))).cast("double").alias("total_precipitation"),
+        F.max("precipitation").alias("wettest_day"),
+        F.count_if(F.col("precipitation") > 0).alias("rainy_days"),
+        F.count(F.lit(1)).alias("days"),
+    )

@@ -111,6 +111,17 @@ def repeated_observation_lines(spark: SparkSession, root: str) -> DataFrame:
     return cleaning.repeated_lines(obs_lines(spark, root))
 
 
+def station_year_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Completeness of every station's cleaned record, per year."""
+    return summaries.station_year_coverage(cleaned_daily(spark, root))
+
+
+def late_line_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Station-days whose lines came in more than one delivery, before and after."""
+    lines = read_table(spark, table_path(root, "obs_lines"), ["value", "arrived_at"])
+    return cleaning.late_line_audit(lines)
+
+
 def approx_station_day_count(spark: SparkSession, root: str) -> DataFrame:
     return sketches.approx_station_day_count(obs_lines(spark, root))
 
@@ -142,6 +153,10 @@ def monthly_summary_all_years(spark: SparkSession, root: str) -> DataFrame:
     return summaries.monthly_summary_all_years(archived_daily(spark, root))
 
 
+def monthly_rain_totals(spark: SparkSession, root: str) -> DataFrame:
+    return summaries.monthly_rain_totals(archived_daily(spark, root))
+
+
 def forecast_day(spark: SparkSession, root: str, date=FORECAST_DATE) -> DataFrame:
     return forecast.forecast_day(archived_daily(spark, root), date)
 

@@ -193,6 +193,38 @@ FROM daily"""
 DAILY_PARQUET_BY_YEAR_SQL = _clean(STATION_PREFIX) + f"""
 SELECT {DAILY_COLUMNS}, CAST(year(obs_date) AS INTEGER) AS year FROM daily"""
 
+STATION_YEAR_COVERAGE_SQL = _clean(None) + """
+SELECT station, CAST(year(obs_date) AS INTEGER) AS year, CAST(count(*) AS BIGINT) AS days,
+  CAST(dayofyear(make_date(year(obs_date), 12, 31)) AS INTEGER) AS calendar_days,
+  count(*) / dayofyear(make_date(year(obs_date), 12, 31)) AS coverage,
+  min(obs_date) AS first_day, max(obs_date) AS last_day
+FROM daily GROUP BY station, year(obs_date)"""
+
+
+def _dec(x: str) -> str:
+    return f"sum(CAST(coalesce({x}, 0) AS DECIMAL(24,6)))"
+
+
+LATE_LINE_AUDIT_SQL = OBS_PARSED_SQL + f"""
+, per_delivery AS (
+  SELECT station, obs_date, arrived_at, {_dec('max_temp')} AS mx, {_dec('min_temp')} AS mn,
+    {_dec('avg_temp')} AS av
+  FROM obs_parsed WHERE status = 'ok' GROUP BY station, obs_date, arrived_at
+), per_day AS (
+  SELECT station, obs_date, count(*) AS deliveries, min(arrived_at) AS first_arrival,
+    max(arrived_at) AS last_arrival, arg_min(mx, arrived_at) AS first_max,
+    arg_min(mn, arrived_at) AS first_min, arg_min(av, arrived_at) AS first_avg,
+    sum(mx) AS max_temp, sum(mn) AS min_temp, sum(av) AS avg_temp
+  FROM per_delivery GROUP BY station, obs_date HAVING count(*) > 1
+)
+SELECT station, obs_date, CAST(deliveries AS BIGINT) AS deliveries, first_arrival, last_arrival,
+  CAST(first_max AS DOUBLE) AS first_max, CAST(first_min AS DOUBLE) AS first_min,
+  CAST(first_avg AS DOUBLE) AS first_avg, CAST(max_temp AS DOUBLE) AS max_temp,
+  CAST(min_temp AS DOUBLE) AS min_temp, CAST(avg_temp AS DOUBLE) AS avg_temp,
+  first_max > 0 AND first_min > 0 AND first_avg > 0 AS valid_first,
+  max_temp > 0 AND min_temp > 0 AND avg_temp > 0 AS valid_final
+FROM per_day"""
+
 # The archived daily table ------------------------------------------------------
 
 PARSE_DAILY_LINES_SQL = ARCHIVED_DAILY + f"\nSELECT {DAILY_COLUMNS} FROM daily"
@@ -209,6 +241,12 @@ FORECAST_DAY_SQL = ARCHIVED_DAILY + _forecast_day(FORECAST_DATE)
 FORECAST_WEEK_SQL = ARCHIVED_DAILY + _forecast_week(WEEK_START, by_station=False)
 FORECAST_WEEK_BY_STATION_SQL = ARCHIVED_DAILY + _forecast_week(WEEK_START, by_station=True)
 
+MONTHLY_RAIN_TOTALS_SQL = ARCHIVED_DAILY + f"""
+SELECT station, CAST(year(obs_date) AS INTEGER) AS year, CAST(month(obs_date) AS INTEGER) AS month,
+  {_sum('precipitation')} AS total_precipitation, max(precipitation) AS wettest_day,
+  CAST(count(*) FILTER (WHERE precipitation > 0) AS BIGINT) AS rainy_days, CAST(count(*) AS BIGINT) AS days
+FROM daily GROUP BY station, year(obs_date), month(obs_date)"""
+
 CALENDAR_DAY_CLIMATOLOGY_SQL = ARCHIVED_DAILY + f"""
 SELECT station, CAST(month(obs_date) AS INTEGER) AS month, CAST(day(obs_date) AS INTEGER) AS day,
   CAST(count(*) AS BIGINT) AS years, {_mean('max_temp', 1)} AS max_temp, {_mean('min_temp', 1)} AS min_temp,
@@ -414,4 +452,7 @@ REFERENCE_SQL: dict[str, str] = {
     "incremental_word_count_merge": WORD_COUNT_SQL,
     "stream_word_count": WORD_COUNT_SQL,
     "lines_by_file": LINES_BY_FILE_SQL,
+    "station_year_coverage": STATION_YEAR_COVERAGE_SQL,
+    "late_line_audit": LATE_LINE_AUDIT_SQL,
+    "monthly_rain_totals": MONTHLY_RAIN_TOTALS_SQL,
 }

@@ -143,15 +143,15 @@ def _obs_measures() -> str:
 
 OBS_PARSED_SQL = f"""
 WITH obs_split AS (
-  SELECT src_file, line_no, value, string_split(value, ';') AS f FROM obs_lines
+  SELECT src_file, line_no, value, arrived_at, string_split(value, ';') AS f FROM obs_lines
 ), obs_fields AS (
-  SELECT src_file, line_no, value, len(f) AS n_fields,
+  SELECT src_file, line_no, value, arrived_at, len(f) AS n_fields,
     f[1] AS station,
     {sql_dmy('f[2]')} AS obs_date,
     {_obs_measures()}
   FROM obs_split
 ), obs_parsed AS (
-  SELECT src_file, line_no, value, station, obs_date,
+  SELECT src_file, line_no, value, arrived_at, station, obs_date,
     precipitation, max_temp, min_temp, avg_temp,
     CASE
       WHEN regexp_full_match(value, '{SQL_WS}*') OR regexp_matches(value, '^\\x{{FEFF}}?Estacao') THEN 'skip'

@@ -109,3 +109,24 @@ def test_strict_cleaning_refuses_malformed_lines(spark, lines):
 
 def test_higher_floor_drops_more_days(lines):
     assert clean_observations(lines, "90417", temp_floor=18.0).count() == 2
+
+
+def test_late_line_audit(spark):
+    from pluvia.operators.cleaning import late_line_audit
+
+    t1, t2 = dt.datetime(2000, 1, 10), dt.datetime(2003, 5, 1)
+    rows = [
+        (obs_line(date="01/01/2000", mx="28.0", avg="20.0"), t1),
+        (obs_line(date="01/01/2000", mn="15.0"), t2),              # completes the day later
+        (obs_line(date="02/01/2000", mx="28.0", mn="15.0", avg="20.0"), t1),
+        (obs_line(date="02/01/2000", mx="-30.0"), t2),             # spoils the day later
+        (obs_line(date="03/01/2000", mx="28.0", mn="15.0", avg="20.0"), t1),  # one delivery only
+    ]
+    lines = spark.createDataFrame(rows, "value string, arrived_at timestamp_ntz")
+    got = {r["obs_date"]: r for r in late_line_audit(lines).collect()}
+    assert set(got) == {dt.date(2000, 1, 1), dt.date(2000, 1, 2)}
+    first = got[dt.date(2000, 1, 1)]
+    assert (first["deliveries"], first["first_min"], first["min_temp"]) == (2, 0.0, 15.0)
+    assert (first["valid_first"], first["valid_final"]) == (False, True)
+    second = got[dt.date(2000, 1, 2)]
+    assert (second["valid_first"], second["valid_final"], second["max_temp"]) == (True, False, -2.0)

@@ -139,3 +139,21 @@ def test_backtest_uses_earlier_years_only(daily):
     assert row["mae_max"] == pytest.approx(0.1)
     assert row["mae_avg"] == pytest.approx(0.9)
     assert row["mae_precipitation"] == pytest.approx(5.1)
+
+
+def test_station_year_coverage(daily):
+    from pluvia.operators.summaries import station_year_coverage
+
+    got = {r["year"]: r for r in station_year_coverage(daily).collect()}
+    assert (got[2000]["days"], got[2000]["calendar_days"]) == (3, 366)
+    assert got[2001]["calendar_days"] == 365 and got[2001]["coverage"] == pytest.approx(2 / 365)
+    assert (got[2001]["first_day"], got[2001]["last_day"]) == (D(2001, 1, 1), D(2001, 3, 1))
+
+
+def test_monthly_rain_totals(daily):
+    from pluvia.operators.summaries import monthly_rain_totals
+
+    doubled = daily.unionByName(daily)
+    got = {(r["year"], r["month"]): r for r in monthly_rain_totals(doubled).collect()}
+    jan = got[(2000, 1)]
+    assert (jan["total_precipitation"], jan["wettest_day"], jan["rainy_days"], jan["days"]) == (10.4, 5.2, 2, 4)

@@ -25,8 +25,7 @@ def _parser() -> argparse.ArgumentParser:
     c = sub.add_parser("clean", help="clean raw observation lines into a daily table")
     c.add_argument("--lines", required=True, help="Parquet line table (src_file, line_no, value)")
     c.add_argument("--out", required=True)
-    c.add_argument("--prefix", default="90417", help="station code prefix")
-    c.add_argument("--all-stations", action="store_true", help="keep every station")
+    c.add_argument("--prefix", help="keep stations whose code starts with this (default: all)")
     c.add_argument("--quarantine", help="where to set aside short and malformed lines")
     c.add_argument("--layout", choices=["parquet", "tsv"], default="parquet")
     c.add_argument("--strict", action="store_true", help="stop on any malformed line")
@@ -50,7 +49,7 @@ def _parser() -> argparse.ArgumentParser:
     s.add_argument("--source", required=True, help="folder (or glob) receiving line files")
     s.add_argument("--table", required=True)
     s.add_argument("--checkpoint", required=True)
-    s.add_argument("--prefix", default="90417")
+    s.add_argument("--prefix", help="keep stations whose code starts with this (default: all)")
     s.add_argument("--once", action="store_true", help="process what has arrived, then stop")
     return p
 
@@ -69,8 +68,7 @@ def main(argv: list[str] | None = None) -> int:
             date_argument(args.arg)
     spark = build_session("pluvia-" + args.job)
     if args.job == "clean":
-        prefix = None if args.all_stations else args.prefix
-        runs.clean_to_table(spark, args.lines, args.out, prefix, args.quarantine, args.layout, args.strict)
+        runs.clean_to_table(spark, args.lines, args.out, args.prefix, args.quarantine, args.layout, args.strict)
     elif args.job == "report":
         jobs = {
             "date": lambda: runs.report_weather_on_date(spark, args.daily, args.arg, args.out),

@@ -1,5 +1,6 @@
 """Column expressions shared by the operators: numbers, dates and tokens."""
 
+from pluvia.functions.evaluation import evaluate_once
 from pluvia.functions.dates import (
     DEFAULT_YEAR_RANGE,
     date_argument,
@@ -28,6 +29,7 @@ __all__ = [
     "TOKEN_PATTERN",
     "date_argument",
     "double_text",
+    "evaluate_once",
     "exact_mean",
     "finite_or_null",
     "fixed_text",
@@ -45,15 +47,3 @@ __all__ = [
     "year_argument",
 ]
 
-
-def evaluate_once(df):
-    """Compute every column of ``df`` once, before any filter placed on top.
-
-    Catalyst pushes a filter below the projection that computes the columns
-    it tests and substitutes their expressions, so a costly parse would run
-    once in the filter and again in the projection.  Passing the row
-    through a one-element ``inline`` generator keeps later filters above it.
-    """
-    from pyspark.sql import functions as F
-
-    return df.select(F.inline(F.array(F.struct(*df.columns))))

@@ -63,7 +63,7 @@ def merge_days(observations: DataFrame, temp_floor: float = 0.0) -> DataFrame:
 
 
 def clean_observations(
-    lines: DataFrame, prefix: str | None = "90417", temp_floor: float = 0.0
+    lines: DataFrame, prefix: str | None = None, temp_floor: float = 0.0
 ) -> DataFrame:
     """Daily table of the stations whose code starts with ``prefix``.
 
@@ -76,7 +76,7 @@ def clean_observations(
 
 
 def rejected_station_days(
-    lines: DataFrame, prefix: str | None = "90417", temp_floor: float = 0.0
+    lines: DataFrame, prefix: str | None = None, temp_floor: float = 0.0
 ) -> DataFrame:
     """Station-days the cleaning drops, with their summed temperatures.
 

@@ -86,7 +86,7 @@ def _add_day_sums(stored: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def upsert_daily_batch(
-    spark: SparkSession, store: str, lines: DataFrame, batch_id: str, prefix: str | None = "90417"
+    spark: SparkSession, store: str, lines: DataFrame, batch_id: str, prefix: str | None = None
 ) -> bool:
     """Merge a batch of raw observation lines into the daily store by station and day.
 

@@ -55,7 +55,7 @@ def clean_to_table(
     spark: SparkSession,
     lines_path: str,
     out_path: str,
-    prefix: str | None = "90417",
+    prefix: str | None = None,
     quarantine_path: str | None = None,
     layout: str = "parquet",
     strict: bool = False,

@@ -26,12 +26,20 @@ def read_table(
     if columns:
         df = df.select(*columns)
     if spread:
-        cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
+        cores = _cores(spark)
+        if cores and df.rdd.getNumPartitions() < cores:
             df = df.repartition(cores)
     return df
 
 
+def _cores(spark: SparkSession) -> int | None:
+    """Default parallelism of the cluster, or None where it is not exposed."""
+    try:
+        return spark.sparkContext.defaultParallelism
+    except Exception:  # sessions without a local SparkContext do not expose it
+        return None
+
+
 def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Lines of plain text files, with the file each came from.
 

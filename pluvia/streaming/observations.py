@@ -76,7 +76,7 @@ def start_clean_stream(
     source: str,
     table: str,
     checkpoint: str,
-    prefix: str | None = "90417",
+    prefix: str | None = None,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:

@@ -18,7 +18,11 @@ from pyspark.sql import functions as F
 
 from pluvia.functions.numbers import sum_input
 from pluvia.schema import MEASURES, TEMPERATURES
-from pluvia.sources.observations import classify_observation_lines, parse_observations
+from pluvia.sources.observations import (
+    classify_observation_lines,
+    keep_station_prefix,
+    parse_observations,
+)
 
 
 def station_day_sums(observations: DataFrame) -> DataFrame:
@@ -122,8 +126,6 @@ def late_line_audit(lines: DataFrame, prefix: str | None = None, temp_floor: flo
     Two aggregations: sums per station, day and delivery, then per station
     and day, where the first delivery is picked with ``min_by``.
     """
-    from pluvia.sources.observations import keep_station_prefix
-
     kept = keep_station_prefix(lines, prefix).select("value", "arrived_at")
     obs = classify_observation_lines(kept, keep_value=False).where(F.col("status") == "ok")
     per_delivery = obs.groupBy("station", "obs_date", "arrived_at").agg(

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pluvia.functions.dates import DEFAULT_YEAR_RANGE, date_argument, year_argument
-from pluvia.functions.numbers import mean_input, rounded_mean
+from pluvia.functions.numbers import mean_input, rounded_mean, sum_input
 from pluvia.schema import REPORT_MEASURES
 
 
@@ -143,8 +143,6 @@ def monthly_rain_totals(daily: DataFrame) -> DataFrame:
     rainy_days, days``.  The total is an exact decimal sum (repeated rows
     count each time), returned as a double.
     """
-    from pluvia.functions.numbers import sum_input
-
     return daily.groupBy(
         "station", F.year("obs_date").alias("year"), F.month("obs_date").alias("month")
     ).agg(

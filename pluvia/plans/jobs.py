@@ -27,7 +27,8 @@ from pluvia.operators import (
     summaries,
     words,
 )
-from pluvia.plans import runs
+from pluvia import sinks
+from pluvia.plans import incremental, runs
 from pluvia.session import new_work_dir
 from pluvia.sources import daily as daily_source
 from pluvia.sources import observations
@@ -300,25 +301,19 @@ def word_count_to_folder(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_tsv_lines(spark: SparkSession, root: str, prefix: str = STATION_PREFIX) -> DataFrame:
-    from pluvia.sinks import daily_tsv_lines as tsv
-
-    return tsv(clean_observations(spark, root, prefix))
+    return sinks.daily_tsv_lines(clean_observations(spark, root, prefix))
 
 
 def daily_parquet_by_year(spark: SparkSession, root: str, prefix: str = STATION_PREFIX) -> DataFrame:
     """Store the cleaned table split by year twice into one folder, then read it."""
-    from pluvia.sinks import read_daily_parquet
-
     out = new_work_dir(spark, "daily-by-year")
     for _ in range(2):
         runs.clean_to_table(spark, table_path(root, "obs_lines"), out, prefix=prefix)
-    return read_daily_parquet(spark, out)
+    return sinks.read_daily_parquet(spark, out)
 
 
 def incremental_word_count_merge(spark: SparkSession, root: str, split: str = "books/m") -> DataFrame:
     """Store counts of the books sorting before ``split``, merge the rest, read back."""
-    from pluvia.plans import incremental
-
     lines = corpus_lines(spark, root)
     store = new_work_dir(spark, "word-count-store")
     first = lines.where(F.col("src_file") < split)
@@ -336,8 +331,6 @@ def incremental_daily_upsert(
     cutoff: dt.datetime = dt.datetime(2000, 1, 1),
 ) -> DataFrame:
     """Clean lines that arrived before ``cutoff``, upsert the later ones, read back."""
-    from pluvia.plans import incremental
-
     lines = read_table(spark, table_path(root, "obs_lines"))
     store = new_work_dir(spark, "daily-store")
     first = lines.where(F.col("arrived_at") < F.lit(cutoff))

@@ -93,3 +93,44 @@ def forecast_backtest(daily: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("scored"),
         *[F.avg(F.abs(F.col("_f_" + m) - F.col(m))).alias(names[m]) for m in REPORT_MEASURES],
     )
+
+
+def dry_spells(daily: DataFrame) -> DataFrame:
+    """Longest run of consecutive dry days per station and calendar year.
+
+    ``daily`` holds one row per station and day (a cleaned table).  A day is
+    dry when its precipitation is 0; a missing day ends a run, and runs are
+    counted within a calendar year.  Returns ``station, year, dry_days,
+    longest_spell, spell_start, spell_end`` for station-years with a dry
+    day; on a tie the earliest run is reported.
+
+    Consecutive dates minus their rank within (station, year) are equal, so
+    each run is one group of an aggregation.  Window groups hold at most 366
+    rows, however many lines a station sent.
+    """
+    dry = daily.where(F.col("precipitation") == 0).select(
+        "station", F.year("obs_date").alias("year"), "obs_date"
+    )
+    rank = F.row_number().over(Window.partitionBy("station", "year").orderBy("obs_date"))
+    runs = (
+        dry.withColumn("run", F.date_sub(F.col("obs_date"), rank))
+        .groupBy("station", "year", "run")
+        .agg(
+            F.count(F.lit(1)).alias("length"),
+            F.min("obs_date").alias("start"),
+            F.max("obs_date").alias("end"),
+        )
+    )
+    best = F.col("length") * 1000 - F.dayofyear("start")
+    return runs.groupBy("station", "year").agg(
+        F.sum("length").alias("dry_days"),
+        F.max("length").alias("longest_spell"),
+        F.max_by(F.struct("start", "end"), best).alias("_best"),
+    ).select(
+        "station",
+        "year",
+        "dry_days",
+        "longest_spell",
+        F.col("_best.start").alias("spell_start"),
+        F.col("_best.end").alias("spell_end"),
+    )

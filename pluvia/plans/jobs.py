@@ -117,6 +117,11 @@ def station_year_coverage(spark: SparkSession, root: str) -> DataFrame:
     return summaries.station_year_coverage(cleaned_daily(spark, root))
 
 
+def dry_spells(spark: SparkSession, root: str) -> DataFrame:
+    """Longest dry spell of every station and year, from the cleaned raw lines."""
+    return climate.dry_spells(cleaned_daily(spark, root))
+
+
 def late_line_audit(spark: SparkSession, root: str) -> DataFrame:
     """Station-days whose lines came in more than one delivery, before and after."""
     lines = read_table(spark, table_path(root, "obs_lines"), ["value", "arrived_at"])

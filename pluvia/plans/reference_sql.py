@@ -225,6 +225,19 @@ SELECT station, obs_date, CAST(deliveries AS BIGINT) AS deliveries, first_arriva
   max_temp > 0 AND min_temp > 0 AND avg_temp > 0 AS valid_final
 FROM per_day"""
 
+DRY_SPELLS_SQL = _clean(None) + """
+, dry AS (
+  SELECT station, CAST(year(obs_date) AS INTEGER) AS year, obs_date,
+    obs_date - CAST(row_number() OVER (PARTITION BY station, year(obs_date) ORDER BY obs_date) AS INTEGER) AS run
+  FROM daily WHERE precipitation = 0
+), runs AS (
+  SELECT station, year, run, count(*) AS length, min(obs_date) AS s, max(obs_date) AS e
+  FROM dry GROUP BY station, year, run
+)
+SELECT station, year, CAST(sum(length) AS BIGINT) AS dry_days, CAST(max(length) AS BIGINT) AS longest_spell,
+  arg_max(s, length * 1000 - dayofyear(s)) AS spell_start, arg_max(e, length * 1000 - dayofyear(s)) AS spell_end
+FROM runs GROUP BY station, year"""
+
 # The archived daily table ------------------------------------------------------
 
 PARSE_DAILY_LINES_SQL = ARCHIVED_DAILY + f"\nSELECT {DAILY_COLUMNS} FROM daily"
@@ -455,4 +468,5 @@ REFERENCE_SQL: dict[str, str] = {
     "station_year_coverage": STATION_YEAR_COVERAGE_SQL,
     "late_line_audit": LATE_LINE_AUDIT_SQL,
     "monthly_rain_totals": MONTHLY_RAIN_TOTALS_SQL,
+    "dry_spells": DRY_SPELLS_SQL,
 }

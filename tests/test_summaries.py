@@ -157,3 +157,41 @@ def test_monthly_rain_totals(daily):
     got = {(r["year"], r["month"]): r for r in monthly_rain_totals(doubled).collect()}
     jan = got[(2000, 1)]
     assert (jan["total_precipitation"], jan["wettest_day"], jan["rainy_days"], jan["days"]) == (10.4, 5.2, 2, 4)
+
+
+def _brute_force_spells(rows):
+    """Longest run of consecutive dry days per (station, year), by walking the days."""
+    out = {}
+    dry = sorted((s, d) for s, d, p, *_ in rows if p == 0)
+    for (s, d) in dry:
+        key = (s, d.year)
+        runs = out.setdefault(key, [])
+        if runs and runs[-1][1] == d - dt.timedelta(days=1):
+            runs[-1][1] = d
+            runs[-1][2] += 1
+        else:
+            runs.append([d, d, 1])
+    result = {}
+    for key, runs in out.items():
+        best = max(runs, key=lambda r: (r[2], -r[0].toordinal()))
+        result[key] = (sum(r[2] for r in runs), best[2], best[0], best[1])
+    return result
+
+
+def test_dry_spells_against_brute_force(spark):
+    import random
+
+    from pluvia.operators.climate import dry_spells
+
+    rng = random.Random(3)
+    rows = []
+    for station in ("s1", "s2"):
+        day = D(1999, 12, 20)
+        for _ in range(120):
+            day += dt.timedelta(days=rng.choice([1, 1, 1, 2]))  # some days missing
+            rows.append((station, day, rng.choice([0.0, 0.0, 0.0, 1.5]), 20.0, 10.0, 15.0))
+    got = {
+        (r["station"], r["year"]): (r["dry_days"], r["longest_spell"], r["spell_start"], r["spell_end"])
+        for r in dry_spells(spark.createDataFrame(rows, SCHEMA)).collect()
+    }
+    assert got == _brute_force_spells(rows)

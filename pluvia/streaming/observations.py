@@ -166,8 +166,10 @@ def _year_statistics(
     else:
         sums = {}
     for pdf in batches:
-        part = pdf.groupby("day")[["precipitation", "max_temp", "min_temp", "avg_temp"]].sum()
-        for day, row in zip(part.index.tolist(), part.to_numpy(dtype=np.int64).tolist()):
+        days, where = np.unique(pdf["day"].to_numpy(), return_inverse=True)
+        part = np.zeros((len(days), 4), dtype=np.int64)
+        np.add.at(part, where, pdf[list(MEASURES)].to_numpy(dtype=np.int64))
+        for day, row in zip(days.tolist(), part.tolist()):
             acc = sums.setdefault(int(day), [0, 0, 0, 0])
             for i in range(4):
                 acc[i] += row[i]

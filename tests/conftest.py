@@ -41,9 +41,3 @@ def data_dir() -> str:
 def scratch(tmp_path) -> str:
     """A fresh local folder for files a test writes."""
     return str(tmp_path)
-
-
-def lines_frame(spark, values, src_file="raw/t/obs_test_1.txt"):
-    """A line table (src_file, line_no, value) from a list of line texts."""
-    rows = [(src_file, i + 1, v) for i, v in enumerate(values)]
-    return spark.createDataFrame(rows, "src_file string, line_no bigint, value string")

@@ -14,8 +14,7 @@ from pluvia.operators.cleaning import (
 )
 from pluvia.plans.runs import MalformedLineError, clean_strict
 from pluvia.sources.observations import parse_observations
-from tests.conftest import lines_frame
-from tests.test_parsing import obs_line
+from tests.helpers import lines_frame, obs_line
 
 LINES = [
     "Estacao;Data;Hora",

@@ -6,8 +6,7 @@ import datetime as dt
 
 from pluvia.operators.cleaning import clean_observations
 from pluvia.plans import incremental
-from tests.conftest import lines_frame
-from tests.test_parsing import obs_line
+from tests.helpers import lines_frame, obs_line
 
 
 def test_daily_upsert_adds_and_removes_days(spark, scratch):

@@ -10,17 +10,7 @@ from pluvia.sources.observations import (
     observation_quarantine,
     parse_observations,
 )
-from tests.conftest import lines_frame
-
-
-def obs_line(station="90417", date="01/01/2000", precip="", mx="", mn="", avg="", fields=19, tail=""):
-    f = [""] * fields
-    f[0], f[1], f[2] = station, date, "0000"
-    values = {3: precip, 6: mx, 7: mn, 16: avg}
-    for i, v in values.items():
-        if i < fields:
-            f[i] = v
-    return ";".join(f) + tail
+from tests.helpers import lines_frame, obs_line
 
 
 CASES = [

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from pluvia.operators import requests as req
 from pluvia.operators.joins import skew_safe_join
-from tests.test_summaries import DAILY, SCHEMA
+from tests.helpers import DAILY, SCHEMA
 
 # Made-up requests with the kinds of typing mistakes users make.
 REQUESTS = [

@@ -18,17 +18,9 @@ from pluvia.operators.summaries import (
     weather_on_date,
     yearly_summary,
 )
+from tests.helpers import DAILY, SCHEMA
 
 D = dt.date
-DAILY = [
-    ("83377", D(2000, 1, 1), 5.2, 28.4, 17.3, 22.1),
-    ("83377", D(2001, 1, 1), 0.1, 28.5, 17.4, 23.0),
-    ("83377", D(2001, 3, 1), 2.0, 40.0, 20.0, 30.0),
-    ("83377", D(2000, 1, 2), 0.0, 30.0, 16.0, 22.2),
-    ("83377", D(2000, 2, 29), 1.0, 26.0, 15.0, 20.0),
-    ("83377", D(1999, 12, 31), 0.0, 27.0, 18.0, 22.0),
-]
-SCHEMA = "station string, obs_date date, precipitation double, max_temp double, min_temp double, avg_temp double"
 
 
 @pytest.fixture()

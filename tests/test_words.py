@@ -7,7 +7,7 @@ import re
 from pyspark.sql import functions as F
 
 from pluvia.operators.words import lines_by_file, word_count, word_count_by_file
-from tests.conftest import lines_frame
+from tests.helpers import lines_frame
 
 # Made-up lines exercising every separator and the characters that are not:
 # vertical tab, no-break space, ideographic space, and a composed and a

@@ -18,7 +18,7 @@ from pluvia.sinks import (
     write_word_counts,
 )
 from pluvia.sources.daily import parse_daily
-from tests.test_summaries import DAILY, SCHEMA
+from tests.helpers import DAILY, SCHEMA
 
 D = dt.date
 ODD_DAILY = DAILY + [

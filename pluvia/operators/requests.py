@@ -20,6 +20,7 @@ from pluvia.operators.forecast import WEEK_DAYS
 from pluvia.operators.joins import skew_safe_join
 from pluvia.operators.summaries import monthly_summary_all_years
 from pluvia.schema import REPORT_MEASURES
+from pluvia.session import checkpoint_reliably
 
 DATE_CHOICES = (1, 4, 5)
 YEAR_CHOICE = 3
@@ -186,13 +187,18 @@ def menu_requests(requests: DataFrame, daily: DataFrame) -> DataFrame:
     )
     served = classified.withColumn("answer", key)
     valid = served.where(F.col("valid"))
-    dated = daily.select("station", "obs_date", month_day_key(F.col("obs_date")).alias("md"))
+    # One pass over the daily table: rows per station and day, read by every
+    # kind of answer below.
+    per_day = checkpoint_reliably(
+        daily.groupBy("station", "obs_date").agg(F.count(F.lit(1)).alias("rows"))
+    )
+    dated = per_day.select("station", "obs_date", "rows", month_day_key(F.col("obs_date")).alias("md"))
 
     dates = valid.where(F.col("choice") == 1).select(F.col("req_date").alias("obs_date")).distinct()
     by_date = (
         dated.join(dates, "obs_date", "left_semi")
         .groupBy("obs_date")
-        .agg(F.count(F.lit(1)).alias("answer_rows"))
+        .agg(F.sum("rows").alias("answer_rows"))
         .select(F.concat(F.lit("date "), _key_text(F.col("obs_date"))).alias("answer"), "answer_rows")
     )
     yearly = (

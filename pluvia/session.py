@@ -20,6 +20,8 @@ RECOMMENDED_CONF = {
     # Dates are calendar dates; a fixed zone keeps timestamps out of it.
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Checkpoint files are removed once nothing refers to them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -56,3 +58,17 @@ def shared_dir(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder below the shared folder for one run's files."""
     return f"{shared_dir(spark)}/pluvia-{label}-{uuid.uuid4().hex[:12]}"
+
+
+def checkpoint_reliably(df):
+    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
+
+    For a result that several later plans read: they read the checkpoint
+    instead of recomputing it, and a lost executor costs no recomputation
+    from the source.  Uses the session's ``spark.checkpoint.dir``.
+    """
+    spark = df.sparkSession
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(shared_dir(spark))
+    return df.checkpoint(eager=True)

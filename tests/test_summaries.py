@@ -187,3 +187,14 @@ def test_dry_spells_against_brute_force(spark):
         for r in dry_spells(spark.createDataFrame(rows, SCHEMA)).collect()
     }
     assert got == _brute_force_spells(rows)
+
+
+def test_week_and_day_forecasts_agree_on_one_station(daily):
+    week = {r["forecast_date"]: r for r in forecast_week(daily, "2024/12/29").collect()}
+    for target, row in week.items():
+        day = forecast_day(daily, target).collect()[0]
+        assert (row["max_temp"], row["min_temp"], row["avg_temp"]) == (
+            day["max_temp"], day["min_temp"], day["avg_temp"],
+        )
+        # Precipitation is rounded to one place for the week, two for a day.
+        assert abs(row["precipitation"] - day["precipitation"]) <= 0.05 + 1e-9

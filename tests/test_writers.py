@@ -92,3 +92,18 @@ def test_reports_in_order(spark, scratch):
         "2025/01/01\t28.5°C\t17.4°C\t22.6°C\t2.7mm",
         "2025/01/02\t30.0°C\t16.0°C\t22.2°C\t0.0mm",
     ]
+
+
+def test_date_and_day_forecast_blocks(spark):
+    from pluvia.operators.forecast import forecast_day
+    from pluvia.operators.reports import report_date, report_forecast_day
+    from pluvia.operators.summaries import weather_on_date
+
+    daily = spark.createDataFrame(ODD_DAILY, SCHEMA)
+    block = report_date(weather_on_date(daily, "1990/07/04")).collect()[0]["line"]
+    assert block == (
+        "1990/07/04天气数据:\n\t最高温度\t最低温度\t平均温度\t降雨量\n"
+        "\t1.0E7°C\t5.300000000000001°C\t0.001°C\t1.0E-4mm"
+    )
+    fc = report_forecast_day(forecast_day(daily, "2025/01/01")).collect()[0]["line"]
+    assert fc == "2025/01/01预测数据:\n\t最高温度\t最低温度\t平均温度\t降雨量\n\t28.5°C\t17.4°C\t22.6°C\t2.65mm"

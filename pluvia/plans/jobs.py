@@ -338,8 +338,10 @@ def incremental_daily_upsert(
     """Clean lines that arrived before ``cutoff``, upsert the later ones, read back."""
     lines = read_table(spark, table_path(root, "obs_lines"))
     store = new_work_dir(spark, "daily-store")
-    first = lines.where(F.col("arrived_at") < F.lit(cutoff))
-    later = lines.where(F.col("arrived_at") >= F.lit(cutoff))
+    # Arrival times carry no time zone; so does the cut-off.
+    cut = F.lit(cutoff.isoformat(sep=" ")).cast("timestamp_ntz")
+    first = lines.where(F.col("arrived_at") < cut)
+    later = lines.where(F.col("arrived_at") >= cut)
     incremental.upsert_daily_batch(spark, store, first, batch_id="first", prefix=prefix)
     incremental.upsert_daily_batch(spark, store, later, batch_id="later", prefix=prefix)
     incremental.upsert_daily_batch(spark, store, later, batch_id="later", prefix=prefix)

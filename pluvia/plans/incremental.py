@@ -1,19 +1,28 @@
 """Tables that take new batches: a daily table and a word-count table.
 
-A store is a folder of numbered versions plus a log:
+A store is a folder of numbered versions plus a log.  A merge reads the
+newest version that has a log entry, adds the batch, writes version n+1 and
+only then its log entry.  A run stopped half way leaves a version without a
+log entry, which the next merge ignores and overwrites.  A batch whose id
+is already logged is skipped, so a batch is merged at most once.  Older
+versions are kept for readers still using them.
+
+The word-count store rewrites the whole table per version (a batch of books
+touches almost every common word anyway):
 
     <store>/data/version=<n>/   the whole table after n merged batches
     <store>/log/version=<n>/    the id of the batch that made version n
 
-A merge reads the newest version that has a log entry, adds the batch,
-writes version n+1 and only then its log entry.  A run stopped half way
-leaves a version without a log entry, which the next merge ignores and
-overwrites.  A batch whose id is already logged is skipped, so a batch is
-merged at most once.  Older versions are kept for readers still using them.
+The daily store is copy-on-write per year: a batch rewrites only the years
+it touches, and the log of a version lists, for every year, the version
+whose folder holds that year:
+
+    <store>/data/version=<n>/year=<y>/   year y as rewritten by merge n
+    <store>/log/version=<n>/             batch id, and (year, data version) for every year
 
-The daily store keeps the running sums of every station-day, including days
-that do not (yet) qualify, so a late line can add or remove a day: the
-daily table is the qualifying subset of the newest version.
+It keeps the running sums of every station-day, including days that do not
+(yet) qualify, so a late line can add or remove a day: the daily table is
+the qualifying subset of the newest version.
 """
 
 from __future__ import annotations
@@ -24,7 +33,7 @@ from pyspark.sql.utils import AnalysisException
 
 from pluvia.operators import words
 from pluvia.operators.cleaning import valid_day
-from pluvia.schema import MEASURES
+from pluvia.schema import DAILY, MEASURES
 from pluvia.sinks import write_table
 from pluvia.sources.observations import parse_observations
 
@@ -85,22 +94,66 @@ def _add_day_sums(stored: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
+def _daily_manifest(spark: SparkSession, store: str) -> tuple[int, set[str], dict[int, int]]:
+    """Newest logged version, merged batch ids, and year -> data version."""
+    try:
+        log = spark.read.parquet(f"{store}/log")
+    except AnalysisException:
+        return 0, set(), {}
+    # At most one row per year per merged batch: small, and read by the driver.
+    rows = log.select("version", "batch_id", "year", "data_version").collect()
+    if not rows:
+        return 0, set(), {}
+    newest = max(int(r["version"]) for r in rows)
+    years = {int(r["year"]): int(r["data_version"]) for r in rows if r["version"] == newest and r["year"] is not None}
+    return newest, {r["batch_id"] for r in rows}, years
+
+
+def _year_paths(store: str, years: dict[int, int], which) -> list[str]:
+    return [f"{store}/data/version={years[y]}/year={y}" for y in sorted(years) if y in which]
+
+
 def upsert_daily_batch(
     spark: SparkSession, store: str, lines: DataFrame, batch_id: str, prefix: str | None = None
 ) -> bool:
     """Merge a batch of raw observation lines into the daily store by station and day.
 
-    Returns False when the batch was merged before (nothing is done).
+    Only the years the batch touches are read and rewritten.  Returns False
+    when the batch was merged before (nothing is done).
     """
-    return _merge(spark, store, _day_sums(lines, prefix), batch_id, _add_day_sums)
+    version, ids, years = _daily_manifest(spark, store)
+    if batch_id in ids:
+        return False
+    batch = _day_sums(lines, prefix)
+    # Calendar years touched by the batch: a short list whatever the data size.
+    touched = {r[0] for r in batch.select(F.year("obs_date")).distinct().collect()}
+    merged = batch
+    old_paths = _year_paths(store, years, touched)
+    if old_paths:
+        merged = _add_day_sums(spark.read.parquet(*old_paths), batch)
+    new_version = version + 1
+    if touched:
+        write_table(
+            merged.withColumn("year", F.year("obs_date")).hint("rebalance", "year"),
+            f"{store}/data/version={new_version}",
+            partition_by=["year"],
+        )
+    manifest = {**years, **{y: new_version for y in touched}}
+    log_rows = [(batch_id, y, v) for y, v in sorted(manifest.items())] or [(batch_id, None, None)]
+    log = spark.createDataFrame(log_rows, "batch_id string, year int, data_version int")
+    write_table(log, f"{store}/log/version={new_version}")
+    return True
 
 
 def read_daily_store(spark: SparkSession, store: str) -> DataFrame:
     """The current daily table: qualifying station-days of the newest version."""
-    version, _ = _current(spark, store)
+    version, _, years = _daily_manifest(spark, store)
     if version == 0:
         raise FileNotFoundError(f"no daily store at {store}")
-    sums = _read_version(spark, store, version).select(
+    paths = _year_paths(store, years, years)
+    if not paths:
+        return spark.createDataFrame([], DAILY)
+    sums = spark.read.parquet(*paths).select(
         "station", "obs_date", *[F.col(m).cast("double").alias(m) for m in MEASURES]
     )
     return sums.where(valid_day()).select("station", "obs_date", *MEASURES)

@@ -36,3 +36,18 @@ def test_word_count_merge(spark, scratch):
     incremental.merge_word_count_batch(spark, scratch, b, "second")
     got = {r["word"]: r["count"] for r in incremental.read_word_count_store(spark, scratch).collect()}
     assert got == {"a": 2, "b": 2, "c": 1}
+
+
+def test_daily_upsert_rewrites_only_touched_years(spark, scratch):
+    import os
+
+    first = lines_frame(spark, [
+        obs_line(date="01/01/2000", mx="10.0", mn="5.0", avg="7.0"),
+        obs_line(date="01/01/2003", mx="11.0", mn="6.0", avg="8.0"),
+    ])
+    late = lines_frame(spark, [obs_line(date="01/01/2003", mx="1.0")], "raw/t/late_2.txt")
+    incremental.upsert_daily_batch(spark, scratch, first, "a")
+    incremental.upsert_daily_batch(spark, scratch, late, "b")
+    assert sorted(d for d in os.listdir(f"{scratch}/data/version=2") if d.startswith("year=")) == ["year=2003"]
+    got = {r["obs_date"]: r["max_temp"] for r in incremental.read_daily_store(spark, scratch).collect()}
+    assert got == {dt.date(2000, 1, 1): 10.0, dt.date(2003, 1, 1): 12.0}

@@ -40,7 +40,7 @@ def classify_daily_lines(lines: DataFrame) -> DataFrame:
     )
     checked = parsed.select("*", *[finite_or_null(F.col("_v_" + m)).alias(m) for m in MEASURES])
     status = (
-        F.when(is_blank(F.col("value")), "skip")
+        F.when(F.col("value").isNull() | is_blank(F.col("value")), "skip")
         .when(F.size("_f") < FIELD_COUNT, "short")
         .when(F.col("obs_date").isNull(), "bad_key")
         .when(F.greatest(*[F.col(m).isNull() for m in MEASURES]), "bad_number")
@@ -84,7 +84,7 @@ WITH daily_split AS (
 ), daily_parsed AS (
   SELECT src_file, line_no, value, station, obs_date, precipitation, max_temp, min_temp, avg_temp,
     CASE
-      WHEN regexp_full_match(value, '{SQL_WS}*') THEN 'skip'
+      WHEN value IS NULL OR regexp_full_match(value, '{SQL_WS}*') THEN 'skip'
       WHEN n_fields < 5 THEN 'short'
       WHEN obs_date IS NULL THEN 'bad_key'
       WHEN precipitation IS NULL OR max_temp IS NULL OR min_temp IS NULL OR avg_temp IS NULL

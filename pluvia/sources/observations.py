@@ -66,7 +66,7 @@ def classify_observation_lines(lines: DataFrame, keep_value: bool = True) -> Dat
     )
     bad_number = F.greatest(*[(F.col("_t_" + m) != "") & F.col(m).isNull() for m in MEASURE_FIELDS])
     status = (
-        F.when(is_blank(F.col("value")) | F.col("value").rlike(HEADER_PATTERN), "skip")
+        F.when(F.col("value").isNull() | is_blank(F.col("value")) | F.col("value").rlike(HEADER_PATTERN), "skip")
         .when(F.size("_f") < FIELD_COUNT, "short")
         .when(F.col("obs_date").isNull(), "bad_date")
         .when(bad_number, "bad_number")
@@ -154,7 +154,7 @@ WITH obs_split AS (
   SELECT src_file, line_no, value, arrived_at, station, obs_date,
     precipitation, max_temp, min_temp, avg_temp,
     CASE
-      WHEN regexp_full_match(value, '{SQL_WS}*') OR regexp_matches(value, '^\\x{{FEFF}}?Estacao') THEN 'skip'
+      WHEN value IS NULL OR regexp_full_match(value, '{SQL_WS}*') OR regexp_matches(value, '^\\x{{FEFF}}?Estacao') THEN 'skip'
       WHEN n_fields < 19 THEN 'short'
       WHEN obs_date IS NULL THEN 'bad_date'
       WHEN (NOT precipitation_blank AND precipitation IS NULL)

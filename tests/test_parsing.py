@@ -109,3 +109,9 @@ def test_daily_quarantine_excludes_blank_lines(spark):
     reasons = sorted(r["reason"] for r in df.collect())
     expected = sorted(c[1] for c in DAILY_CASES if c[1] not in ("ok", "skip"))
     assert reasons == expected
+
+
+def test_null_lines_are_skipped(spark):
+    df = spark.createDataFrame([("f", 1, None)], "src_file string, line_no bigint, value string")
+    assert [r["status"] for r in classify_observation_lines(df).collect()] == ["skip"]
+    assert [r["status"] for r in classify_daily_lines(df).collect()] == ["skip"]

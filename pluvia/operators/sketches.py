@@ -19,7 +19,6 @@ import math
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -86,39 +85,31 @@ def sketch_cells(words: Column, depth: int, width: int) -> Column:
     return F.array(*[F.pmod(F.xxhash64(F.lit(i), words), F.lit(width)) for i in range(depth)])
 
 
-def build_count_min_sketch(words: DataFrame, depth: int, width: int) -> CountMinSketch:
-    """Aggregate a ``word`` column into a Count-Min sketch.
+def count_min_cells(words: DataFrame, depth: int, width: int) -> DataFrame:
+    """The sketch as a table ``row, cell, n`` of at most ``depth * width`` rows.
 
-    Each partition pre-aggregates to at most ``depth * width`` cells before
-    the exchange, and at most that many rows reach the driver.
+    Each partition pre-aggregates its tokens to at most that many cells
+    before the exchange.
     """
-    cells = (
+    return (
         words.select(F.posexplode(sketch_cells(F.col("word"), depth, width)).alias("row", "cell"))
         .groupBy("row", "cell")
         .agg(F.count(F.lit(1)).alias("n"))
-        .collect()
     )
+
+
+def build_count_min_sketch(words: DataFrame, depth: int, width: int) -> CountMinSketch:
+    """Aggregate a ``word`` column into a Count-Min sketch held by the driver.
+
+    At most ``depth * width`` rows reach the driver, whatever the data size.
+    """
     table = np.zeros((depth, width), dtype=np.int64)
-    for r in cells:
+    for r in count_min_cells(words, depth, width).collect():
         table[r["row"], r["cell"]] = r["n"]
     total = int(table[0].sum()) if depth else 0
     return CountMinSketch(table, total)
 
 
-def _estimator(sketch: CountMinSketch, spark) -> Column:
-    """Pandas UDF giving a token's estimate from its cells (Arrow batches)."""
-    shared = spark.sparkContext.broadcast(sketch.table)
-
-    @F.pandas_udf("long")
-    def estimate(cells: pd.Series) -> pd.Series:
-        table = shared.value
-        idx = np.stack(cells.to_numpy())
-        rows = np.arange(table.shape[0])
-        return pd.Series(table[rows, idx].min(axis=1))
-
-    return estimate
-
-
 def approx_word_counts(
     lines: DataFrame, column: str = "value", eps: float = 1e-4, delta: float = 0.01
 ) -> DataFrame:
@@ -127,15 +118,22 @@ def approx_word_counts(
     Estimates never undercount, and exceed the true count by more than
     ``eps * N`` (``N`` token occurrences) for at most a ``delta`` share of
     tokens in expectation.  The sketch is ``ceil(ln 1/delta) x ceil(e/eps)``
-    counters, broadcast to the tasks that list the distinct tokens.
+    counters, a table whose size the parameters bound, so it is broadcast.
+    Each distinct token looks up its cells with a broadcast join and keeps
+    the smallest count; the distinct tokens are already partitioned by
+    token, so that last aggregation needs no exchange.
     """
     words = token_rows(lines, column)
     depth, width = sketch_depth(delta), sketch_width(eps)
-    sketch = build_count_min_sketch(words, depth, width)
-    estimate = _estimator(sketch, lines.sparkSession)
-    distinct = words.distinct()
-    return distinct.select(
-        "word", estimate(sketch_cells(F.col("word"), depth, width)).alias("est_count")
+    cells = count_min_cells(words, depth, width)
+    distinct = words.select("word").distinct()
+    lookups = distinct.select(
+        "word", F.posexplode(sketch_cells(F.col("word"), depth, width)).alias("row", "cell")
+    )
+    return (
+        lookups.join(F.broadcast(cells), ["row", "cell"], "inner")
+        .groupBy("word")
+        .agg(F.min("n").alias("est_count"))
     )
 
 

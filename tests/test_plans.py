@@ -23,7 +23,8 @@ def test_prefix_filter_reaches_the_scan(spark, data_dir):
 @pytest.mark.parametrize(
     "name",
     ["clean_all_stations", "yearly_summary", "forecast_week", "word_count", "requested_week_forecasts",
-     "calendar_day_climatology", "forecast_backtest", "report_monthly", "approx_vocabulary_size"],
+     "calendar_day_climatology", "forecast_backtest", "report_monthly", "approx_vocabulary_size",
+     "approx_word_counts", "approx_frequent_words", "menu_requests"],
 )
 def test_no_python_in_batch_plans(spark, data_dir, name):
     text = plan(getattr(jobs, name)(spark, f"{data_dir}/sf0.001"))

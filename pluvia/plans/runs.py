@@ -62,7 +62,7 @@ def clean_to_table(
 ) -> None:
     """Clean a raw line table into a daily table, replacing ``out_path``.
 
-    ``layout`` is ``parquet`` (split by year) or ``tsv`` (the original text
+    ``layout`` is ``parquet`` (split by year) or ``tsv`` (the archive's text
     layout, sorted).  With ``quarantine_path`` the short and malformed lines
     of the kept stations are written there too.  ``strict`` stops before
     writing anything when a kept line is malformed.

@@ -39,7 +39,7 @@ def write_text_lines(lines: DataFrame, path: str, order_by: list | None = None)
 
 
 def daily_tsv_lines(daily: DataFrame) -> DataFrame:
-    """The daily table in its original text layout.
+    """The daily table in the archive's text layout.
 
     ``<station>_<dd/MM/yyyy>`` TAB precipitation TAB max TAB min TAB mean, each
     number the shortest text that reads back to the same double.

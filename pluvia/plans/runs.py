@@ -21,6 +21,7 @@ from pluvia.sinks import (
 )
 from pluvia.sources import daily as daily_source
 from pluvia.sources.observations import (
+    MEASURE_FIELDS,
     classify_observation_lines,
     keep_station_prefix,
     observation_quarantine,
@@ -32,23 +33,39 @@ class MalformedLineError(ValueError):
     """A strict cleaning run met a line it cannot read."""
 
 
-def clean_strict(lines: DataFrame, prefix: str | None) -> DataFrame:
-    """Prefix cleaning that refuses malformed input.
+MALFORMED_PREFIX = "malformed observation line: "
+
 
-    If any line of the kept stations has a bad date or number, raises
-    ``MalformedLineError`` naming the first such line (by file and line
-    number); short lines are only skipped.  The check finds one line with a
-    top-1 sort, so nothing but that line reaches the driver.
+def clean_strict(lines: DataFrame, prefix: str | None) -> DataFrame:
+    """Prefix cleaning that refuses malformed input, in a single pass.
+
+    The plan raises, naming the file and line, as soon as a task meets a line
+    of the kept stations with a bad date or number; short lines are only
+    skipped.  The check is a filter on the parsed lines, so column pruning
+    cannot drop it, and the cleaning needs no separate scan to look for bad
+    lines first.  A job that writes this result fails before it commits, so
+    it leaves no new output.
     """
-    classified = classify_observation_lines(keep_station_prefix(lines, prefix))
-    bad = classified.where(F.col("status").isin("bad_date", "bad_number"))
-    first = bad.select("src_file", "line_no", "status", "value").orderBy("src_file", "line_no").limit(1).collect()
-    if first:
-        row = first[0]
-        raise MalformedLineError(
-            f"{row['status']} in {row['src_file']} line {row['line_no']}: {row['value'][:200]!r}"
-        )
-    return cleaning.clean_observations(lines, prefix)
+    classified = classify_observation_lines(
+        keep_station_prefix(lines, prefix).select("src_file", "line_no", "value")
+    )
+    message = F.concat(
+        F.lit(MALFORMED_PREFIX), F.col("status"), F.lit(" in "), F.col("src_file"),
+        F.lit(" line "), F.col("line_no").cast("string"),
+    )
+    refuse = F.when(F.col("status").isin("bad_date", "bad_number"), F.raise_error(message))
+    checked = classified.where(F.coalesce(refuse.cast("boolean"), F.lit(True)))
+    return cleaning.merge_days(
+        checked.where(F.col("status") == "ok").select("station", "obs_date", *MEASURE_FIELDS)
+    )
+
+
+def _raise_malformed(exc: Exception) -> None:
+    text = str(exc)
+    if MALFORMED_PREFIX in text:
+        detail = text[text.index(MALFORMED_PREFIX):].splitlines()[0]
+        raise MalformedLineError(detail) from exc
+    raise exc
 
 
 def clean_to_table(
@@ -73,10 +90,13 @@ def clean_to_table(
     daily = clean_strict(lines, prefix) if strict else cleaning.clean_observations(lines, prefix)
     if quarantine_path:
         write_quarantine(observation_quarantine(lines, prefix), quarantine_path)
-    if layout == "parquet":
-        write_daily_parquet(daily, out_path)
-    else:
-        write_daily_tsv(daily, out_path)
+    try:
+        if layout == "parquet":
+            write_daily_parquet(daily, out_path)
+        else:
+            write_daily_tsv(daily, out_path)
+    except Exception as exc:
+        _raise_malformed(exc)
 
 
 def word_count_to_folder(spark: SparkSession, args: list[str], text_input: bool = False) -> DataFrame | None:

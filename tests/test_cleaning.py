@@ -12,6 +12,7 @@ from pluvia.operators.cleaning import (
     repeated_lines,
     station_day_sums,
 )
+from pluvia.plans import runs
 from pluvia.plans.runs import MalformedLineError, clean_strict
 from pluvia.sources.observations import parse_observations
 from tests.helpers import lines_frame, obs_line
@@ -99,11 +100,19 @@ def test_repeated_lines(spark, lines):
     assert got == {LINES[6]: (3, 2)}
 
 
-def test_strict_cleaning_refuses_malformed_lines(spark, lines):
-    with pytest.raises(MalformedLineError, match="line 14"):
-        clean_strict(lines, "90417")
+def test_strict_cleaning_refuses_malformed_lines(spark, lines, scratch):
+    with pytest.raises(Exception, match="bad_number in raw/t/obs_test_1.txt line 14"):
+        clean_strict(lines, "90417").collect()
     clean = lines.where(~lines.value.contains("NaN"))
-    assert clean_strict(clean, "90417").count() == 4
+    assert sorted(clean_strict(clean, "90417").collect()) == sorted(clean_observations(lines, "90417").collect())
+    # A strict run that fails writes nothing.
+    source, out = f"{scratch}/lines", f"{scratch}/daily"
+    lines.write.parquet(source)
+    with pytest.raises(MalformedLineError, match="line 14"):
+        runs.clean_to_table(spark, source, out, prefix="90417", strict=True)
+    import os
+
+    assert not os.path.exists(os.path.join(out, "_SUCCESS"))
 
 
 def test_higher_floor_drops_more_days(lines):

@@ -45,9 +45,10 @@ def test_job_matches_reference_sql(spark, dataset, name):
     try:
         df = getattr(jobs, name)(spark, root)
         got, cols = _rows(df.collect()), df.columns
-    except ValueError as exc:
+    except Exception as exc:
         # The strict cleaning refuses input with malformed lines.
         assert name == "clean_observations_strict", exc
+        assert "malformed observation line" in str(exc)
         return
     res = con.execute(REFERENCE_SQL[name])
     want, want_cols = _rows(res.fetchall()), [d[0] for d in res.description]

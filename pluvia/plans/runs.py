@@ -20,12 +20,7 @@ from pluvia.sinks import (
     write_word_counts,
 )
 from pluvia.sources import daily as daily_source
-from pluvia.sources.observations import (
-    MEASURE_FIELDS,
-    classify_observation_lines,
-    keep_station_prefix,
-    observation_quarantine,
-)
+from pluvia.sources.observations import observation_quarantine, parse_observations
 from pluvia.sources.tables import read_lines, read_table
 
 
@@ -39,25 +34,12 @@ MALFORMED_PREFIX = "malformed observation line: "
 def clean_strict(lines: DataFrame, prefix: str | None) -> DataFrame:
     """Prefix cleaning that refuses malformed input, in a single pass.
 
-    The plan raises, naming the file and line, as soon as a task meets a line
-    of the kept stations with a bad date or number; short lines are only
-    skipped.  The check is a filter on the parsed lines, so column pruning
-    cannot drop it, and the cleaning needs no separate scan to look for bad
-    lines first.  A job that writes this result fails before it commits, so
-    it leaves no new output.
+    Evaluation fails, naming the file and line, as soon as a task meets a
+    line of the kept stations with a bad date or number; short lines are
+    only skipped.  A job that writes this result fails before it commits,
+    so it leaves no new output.
     """
-    classified = classify_observation_lines(
-        keep_station_prefix(lines, prefix).select("src_file", "line_no", "value")
-    )
-    message = F.concat(
-        F.lit(MALFORMED_PREFIX), F.col("status"), F.lit(" in "), F.col("src_file"),
-        F.lit(" line "), F.col("line_no").cast("string"),
-    )
-    refuse = F.when(F.col("status").isin("bad_date", "bad_number"), F.raise_error(message))
-    checked = classified.where(F.coalesce(refuse.cast("boolean"), F.lit(True)))
-    return cleaning.merge_days(
-        checked.where(F.col("status") == "ok").select("station", "obs_date", *MEASURE_FIELDS)
-    )
+    return cleaning.merge_days(parse_observations(lines, prefix, keep=(), on_error="fail"))
 
 
 def _raise_malformed(exc: Exception) -> None:

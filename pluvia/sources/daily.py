@@ -21,7 +21,7 @@ from pluvia.functions import evaluate_once
 from pluvia.functions.dates import parse_dmy
 from pluvia.functions.numbers import finite_or_null, is_blank, parse_decimal
 from pluvia.schema import MEASURES
-from pluvia.sources.observations import SQL_WS, sql_dmy, sql_number
+from pluvia.sources.observations import SQL_WS, refuse_malformed, sql_dmy, sql_number
 
 FIELD_COUNT = 5
 SEPARATOR = "\t"
@@ -49,13 +49,19 @@ def classify_daily_lines(lines: DataFrame) -> DataFrame:
     return evaluate_once(checked.withColumn("status", status).drop("_f", *["_v_" + m for m in MEASURES]))
 
 
-def parse_daily(lines: DataFrame) -> DataFrame:
+def parse_daily(lines: DataFrame, on_error: str = "drop") -> DataFrame:
     """Typed daily rows: ``station, obs_date, precipitation, max_temp, min_temp, avg_temp``.
 
-    Unreadable lines are dropped; repeated lines give repeated rows.  Numbers
+    Unreadable lines are dropped with ``on_error="drop"`` and stop the job
+    with ``on_error="fail"``; repeated lines give repeated rows.  Numbers
     are read as written, so ``1.0E-4`` is 0.0001.
     """
-    classified = classify_daily_lines(lines.select("value"))
+    if on_error not in ("drop", "fail"):
+        raise ValueError(f"on_error must be 'drop' or 'fail', not {on_error!r}")
+    provenance = [c for c in ("src_file", "line_no") if c in lines.columns] if on_error == "fail" else []
+    classified = classify_daily_lines(lines.select(*provenance, "value"))
+    if on_error == "fail":
+        classified = refuse_malformed(classified, ("short", "bad_key", "bad_number"), "daily")
     return classified.where(F.col("status") == "ok").select("station", "obs_date", *MEASURES)
 
 

@@ -78,18 +78,48 @@ def classify_observation_lines(lines: DataFrame, keep_value: bool = True) -> Dat
     return evaluate_once(checked.withColumn("status", status).drop(*helpers))
 
 
+MALFORMED = ("bad_date", "bad_number")
+
+
+def refuse_malformed(classified: DataFrame, malformed: tuple[str, ...], what: str) -> DataFrame:
+    """Make evaluation fail on the first line whose status is in ``malformed``.
+
+    The check is a filter that raises, naming the file and line, so column
+    pruning cannot remove it and no separate scan is needed to find bad
+    lines first.  A job writing the result fails before it commits.
+    """
+    where = (
+        F.concat(F.lit(" in "), F.col("src_file"), F.lit(" line "), F.col("line_no").cast("string"))
+        if "src_file" in classified.columns
+        else F.lit("")
+    )
+    message = F.concat(F.lit(f"malformed {what} line: "), F.col("status"), where)
+    refuse = F.when(F.col("status").isin(*malformed), F.raise_error(message))
+    return classified.where(F.coalesce(refuse.cast("boolean"), F.lit(True)))
+
+
 def parse_observations(
-    lines: DataFrame, prefix: str | None = None, keep: tuple[str, ...] = ("src_file", "line_no")
+    lines: DataFrame,
+    prefix: str | None = None,
+    keep: tuple[str, ...] = ("src_file", "line_no"),
+    on_error: str = "drop",
 ) -> DataFrame:
     """Typed rows of the readable observation lines.
 
     Returns the ``keep`` columns, ``station, obs_date`` and the four
-    measures, null where blank.  Blank, header, short and malformed lines
-    are dropped; repeated lines stay repeated.  ``prefix`` keeps one station
-    prefix.  Only ``keep`` and ``value`` are read from ``lines``.
+    measures, null where blank.  Blank, header and short lines are dropped;
+    repeated lines stay repeated.  A malformed line is dropped with
+    ``on_error="drop"`` and stops the job with ``on_error="fail"``.
+    ``prefix`` keeps one station prefix (only those lines are checked).
+    Only ``keep`` and ``value`` are read from ``lines``.
     """
-    kept = keep_station_prefix(lines, prefix).select(*keep, "value")
+    if on_error not in ("drop", "fail"):
+        raise ValueError(f"on_error must be 'drop' or 'fail', not {on_error!r}")
+    cols = tuple(keep) if on_error == "drop" else tuple(dict.fromkeys((*keep, "src_file", "line_no")))
+    kept = keep_station_prefix(lines, prefix).select(*cols, "value")
     classified = classify_observation_lines(kept, keep_value=False)
+    if on_error == "fail":
+        classified = refuse_malformed(classified, MALFORMED, "observation")
     return classified.where(F.col("status") == "ok").select(
         *keep, "station", "obs_date", *MEASURE_FIELDS
     )

@@ -115,3 +115,19 @@ def test_null_lines_are_skipped(spark):
     df = spark.createDataFrame([("f", 1, None)], "src_file string, line_no bigint, value string")
     assert [r["status"] for r in classify_observation_lines(df).collect()] == ["skip"]
     assert [r["status"] for r in classify_daily_lines(df).collect()] == ["skip"]
+
+
+def test_on_error_fail_stops_on_malformed_lines(spark):
+    import pytest
+
+    good = lines_frame(spark, [obs_line(mx="20.0"), obs_line(fields=18), "Estacao;x"])
+    assert parse_observations(good, on_error="fail").count() == 1  # short lines are only skipped
+    bad = lines_frame(spark, [obs_line(mx="20.0"), obs_line(mx="18,5")])
+    with pytest.raises(Exception, match="malformed observation line: bad_number in raw/t/obs_test_1.txt line 2"):
+        parse_observations(bad, on_error="fail").collect()
+    daily = lines_frame(spark, ["90417_01/01/2000\t1\t2\t3\t4", "90417_01/01/2000\t1\t2\t3"], "daily/x")
+    with pytest.raises(Exception, match="malformed daily line: short in daily/x line 2"):
+        parse_daily(daily, on_error="fail").collect()
+    assert parse_daily(daily.limit(1), on_error="fail").count() == 1
+    with pytest.raises(ValueError):
+        parse_daily(daily, on_error="ignore")

@@ -55,7 +55,9 @@ def classify_requests(
     return requests.select(
         "*",
         F.when(choice.isin(*DATE_CHOICES), req_date).alias("req_date"),
-        F.when(choice == YEAR_CHOICE, year_num.cast("int")).alias("req_year"),
+        F.when((choice == YEAR_CHOICE) & F.coalesce(in_range, F.lit(False)), year_num.cast("int")).alias(
+            "req_year"
+        ),
         reason.cast("string").alias("reason"),
     ).withColumn("valid", F.col("reason").isNull())
 

@@ -38,6 +38,8 @@ REQUESTS = [
     (24, 4, "2025/1/1", "valid"),
     (25, 3, "2000", "valid"),
     (26, 1, "2000/01/01", "valid"),
+    (27, 3, "99999999999", "year_out_of_range"),
+    (28, 3, "+0001996", "valid"),
 ]
 
 

@@ -103,7 +103,7 @@ def read_word_counts(spark: SparkSession, path: str) -> DataFrame:
     cut = F.instr("value", "\t")
     return text.select(
         F.substr("value", F.lit(1), cut - 1).alias("word"),
-        F.substr("value", cut + 1).cast("long").alias("count"),
+        F.substr("value", cut + 1).try_cast("long").alias("count"),
     )
 
 

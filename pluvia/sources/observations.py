@@ -1,6 +1,6 @@
 """Parsing raw sub-daily observation lines.
 
-A line holds 19 fields separated by ``;`` without quoting.  Five of them are
+A line holds 19 fields separated by ``;`` without quoting.  Six of them are
 used: 0 station, 1 date (``dd/MM/yyyy``), 3 precipitation, 6 maximum,
 7 minimum and 16 mean temperature.  Lines are classified in one pass:
 

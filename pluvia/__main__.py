@@ -1,6 +1,7 @@
 """Command line: ``python -m pluvia <job> ...`` runs one job on a cluster.
 
     clean      raw observation lines -> daily table (Parquet by year or TSV)
+    quarantine unreadable observation or daily lines, with the reason
     report     a lookup, summary or forecast of a daily table, as text
     wordcount  INPUT OUTPUT: word<TAB>count lines (exactly two arguments)
     requests   answer a table of menu requests in bulk
@@ -36,6 +37,11 @@ def _parser() -> argparse.ArgumentParser:
     r.add_argument("--out", required=True)
     r.add_argument("--arg", help="yyyy/MM/dd for date and forecasts, a year for monthly")
 
+    b = sub.add_parser("quarantine", help="set aside unreadable lines, with reasons")
+    b.add_argument("kind", choices=["observations", "daily"])
+    b.add_argument("--lines", required=True)
+    b.add_argument("--out", required=True)
+
     w = sub.add_parser("wordcount", help="count tokens: INPUT OUTPUT")
     w.add_argument("paths", nargs="*")
     w.add_argument("--text", action="store_true", help="input is a folder of text files")
@@ -78,6 +84,8 @@ def main(argv: list[str] | None = None) -> int:
             "forecast-week": lambda: runs.report_forecast_week(spark, args.daily, args.arg, args.out),
         }
         jobs[args.kind]()
+    elif args.job == "quarantine":
+        runs.quarantine_lines(spark, args.lines, args.out, args.kind)
     elif args.job == "wordcount":
         runs.word_count_to_folder(spark, args.paths, text_input=args.text)
     elif args.job == "requests":

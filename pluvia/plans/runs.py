@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pluvia.functions.dates import date_argument, year_argument
 from pluvia.operators import cleaning, forecast, reports, summaries, words
 from pluvia.sinks import (
     write_daily_parquet,
@@ -115,11 +116,22 @@ def read_archived_daily(spark: SparkSession, path: str) -> DataFrame:
     return df
 
 
-# Report runs: one per menu choice, each replacing its output folder --------
+def quarantine_lines(spark: SparkSession, lines_path: str, out_path: str, kind: str = "observations") -> None:
+    """Write the unreadable lines of a raw observation or archived daily table, with reasons."""
+    if kind not in ("observations", "daily"):
+        raise ValueError(f"kind must be 'observations' or 'daily', not {kind!r}")
+    lines = read_table(spark, lines_path, ["src_file", "line_no", "value"])
+    bad = observation_quarantine(lines) if kind == "observations" else daily_source.daily_line_quarantine(lines)
+    write_quarantine(bad, out_path)
+
+
+# Report runs: one per menu choice, each replacing its output folder.  The
+# argument is checked before any data is read.
 
 
 def report_weather_on_date(spark: SparkSession, daily_path: str, date, out_path: str) -> None:
-    rows = summaries.weather_on_date(read_archived_daily(spark, daily_path), date)
+    day = date_argument(date)
+    rows = summaries.weather_on_date(read_archived_daily(spark, daily_path), day)
     write_report(reports.report_date(rows), out_path, ["station", "obs_date"])
 
 
@@ -129,15 +141,18 @@ def report_yearly_summary(spark: SparkSession, daily_path: str, out_path: str) -
 
 
 def report_monthly_summary(spark: SparkSession, daily_path: str, year, out_path: str) -> None:
-    summary = summaries.monthly_summary(read_archived_daily(spark, daily_path), year)
+    checked = year_argument(year)
+    summary = summaries.monthly_summary(read_archived_daily(spark, daily_path), checked)
     write_report(reports.report_monthly(summary), out_path, ["station", "month"])
 
 
 def report_forecast_day(spark: SparkSession, daily_path: str, date, out_path: str) -> None:
-    result = forecast.forecast_day(read_archived_daily(spark, daily_path), date)
+    day = date_argument(date)
+    result = forecast.forecast_day(read_archived_daily(spark, daily_path), day)
     write_report(reports.report_forecast_day(result), out_path, ["station"])
 
 
 def report_forecast_week(spark: SparkSession, daily_path: str, start, out_path: str) -> None:
-    result = forecast.forecast_week(read_archived_daily(spark, daily_path), start)
+    first = date_argument(start)
+    result = forecast.forecast_week(read_archived_daily(spark, daily_path), first)
     write_report(reports.report_forecast_week(result), out_path, ["forecast_date"])

@@ -33,3 +33,10 @@ def test_word_count_needs_two_paths(scratch, data_dir):
     assert not os.path.exists(target)
     assert main(["wordcount", f"{data_dir}/sf0.001/corpus_lines.parquet", target]) == 0
     assert os.path.exists(os.path.join(target, "_SUCCESS"))
+
+
+def test_quarantine_command(spark, scratch, data_dir):
+    out = os.path.join(scratch, "bad_daily")
+    assert main(["quarantine", "daily", "--lines", f"{data_dir}/odd/daily_lines.parquet", "--out", out]) == 0
+    reasons = {r["reason"] for r in spark.read.parquet(out).collect()}
+    assert reasons <= {"short", "bad_key", "bad_number"} and reasons

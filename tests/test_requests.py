@@ -85,3 +85,23 @@ def test_skew_safe_join_equals_plain_join(spark):
     salted = skew_safe_join(many, other, ["k"], spread_by="rid", hot_share=0.1, salts=8, min_rows=1)
     plain = many.join(other, "k")
     assert sorted(salted.select("rid", "k", "v").collect()) == sorted(plain.select("rid", "k", "v").collect())
+
+
+def test_menu_counts_equal_answer_rows_on_the_tables(spark, data_dir):
+    from pluvia.plans import jobs
+
+    root = f"{data_dir}/odd"
+    menu = {r["request_id"]: r for r in jobs.menu_requests(spark, root).collect()}
+    counts = {}
+    for query in (jobs.requested_date_lookups, jobs.requested_day_forecasts,
+                  jobs.requested_week_forecasts, jobs.requested_monthly_summaries):
+        for r in query(spark, root).groupBy("request_id").count().collect():
+            counts[r["request_id"]] = r["count"]
+    checked = 0
+    for rid, row in menu.items():
+        if row["valid"] and row["choice"] in (1, 3, 4, 5):
+            assert row["answer_rows"] == counts.get(rid, 0), rid
+            checked += 1
+    validation = {r["request_id"]: r["reason"] for r in jobs.request_validation(spark, root).collect()}
+    assert {rid: r["reason"] for rid, r in menu.items()} == validation
+    assert checked > 100

@@ -57,6 +57,7 @@ def _parser() -> argparse.ArgumentParser:
     s.add_argument("--checkpoint", required=True)
     s.add_argument("--prefix", help="keep stations whose code starts with this (default: all)")
     s.add_argument("--once", action="store_true", help="process what has arrived, then stop")
+    s.add_argument("--max-files", type=int, help="files per micro-batch, to bound a batch after downtime")
     return p
 
 
@@ -99,7 +100,8 @@ def main(argv: list[str] | None = None) -> int:
         from pluvia.streaming.observations import start_clean_stream
 
         query = start_clean_stream(
-            spark, args.source, args.table, args.checkpoint, args.prefix, available_now=args.once
+            spark, args.source, args.table, args.checkpoint, args.prefix,
+            available_now=args.once, max_files_per_trigger=args.max_files,
         )
         query.awaitTermination()
     return 0

@@ -47,18 +47,22 @@ def table_path(root: str, name: str) -> str:
 
 
 def obs_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The raw observation line table (provenance and text)."""
     return read_table(spark, table_path(root, "obs_lines"), ["src_file", "line_no", "value"])
 
 
 def daily_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The archived daily table's text lines."""
     return read_table(spark, table_path(root, "daily_lines"), ["src_file", "line_no", "value"])
 
 
 def corpus_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The book line table."""
     return read_table(spark, table_path(root, "corpus_lines"), ["src_file", "line_no", "value"])
 
 
 def weather_requests(spark: SparkSession, root: str) -> DataFrame:
+    """The menu request table (id, choice, argument)."""
     return read_table(spark, table_path(root, "weather_requests"), ["request_id", "choice", "arg"])
 
 
@@ -76,28 +80,34 @@ def cleaned_daily(spark: SparkSession, root: str, prefix: str | None = None) ->
 
 
 def clean_observations(spark: SparkSession, root: str, prefix: str = STATION_PREFIX) -> DataFrame:
+    """Daily table of the standard station prefix, cleaned from the raw lines."""
     return cleaned_daily(spark, root, prefix)
 
 
 def clean_all_stations(spark: SparkSession, root: str) -> DataFrame:
+    """Daily table of every station, with station codes kept exactly."""
     return cleaned_daily(spark, root, None)
 
 
 def clean_observations_strict(
     spark: SparkSession, root: str, prefix: str = STATION_PREFIX
 ) -> DataFrame:
+    """Prefix cleaning that fails on the first malformed line of the station."""
     return runs.clean_strict(obs_lines(spark, root), prefix)
 
 
 def parse_observations(spark: SparkSession, root: str) -> DataFrame:
+    """Typed rows of every readable raw line, with its file and line number."""
     return observations.parse_observations(obs_lines(spark, root))
 
 
 def observation_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Short and malformed raw lines, once each, with the reason."""
     return observations.observation_quarantine(obs_lines(spark, root))
 
 
 def station_day_sums(spark: SparkSession, root: str) -> DataFrame:
+    """Summed measures and line count of every station-day, before the validity test."""
     sums = cleaning.station_day_sums(observations.parse_observations(obs_lines(spark, root), keep=()))
     return sums.select(
         "station", "obs_date", "precipitation", "max_temp", "min_temp", "avg_temp", "lines"
@@ -105,10 +115,12 @@ def station_day_sums(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rejected_station_days(spark: SparkSession, root: str, prefix: str = STATION_PREFIX) -> DataFrame:
+    """Station-days of the prefix that the cleaning drops, with the failing sums."""
     return cleaning.rejected_station_days(obs_lines(spark, root), prefix)
 
 
 def repeated_observation_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Readable raw lines whose exact text occurs more than once."""
     return cleaning.repeated_lines(obs_lines(spark, root))
 
 
@@ -129,6 +141,7 @@ def late_line_audit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_station_day_count(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct days and exact readable lines per station."""
     return sketches.approx_station_day_count(obs_lines(spark, root))
 
 
@@ -136,54 +149,67 @@ def approx_station_day_count(spark: SparkSession, root: str) -> DataFrame:
 
 
 def parse_daily_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Typed rows of the archived daily table."""
     return archived_daily(spark, root)
 
 
 def daily_line_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Archived daily lines that cannot be read, with the reason."""
     return daily_source.daily_line_quarantine(daily_lines(spark, root))
 
 
 def weather_on_date(spark: SparkSession, root: str, date=LOOKUP_DATE) -> DataFrame:
+    """Every archived daily row of one date."""
     return summaries.weather_on_date(archived_daily(spark, root), date)
 
 
 def yearly_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Statistics per station and year of the archived daily table."""
     return summaries.yearly_summary(archived_daily(spark, root))
 
 
 def monthly_summary(spark: SparkSession, root: str, year=SUMMARY_YEAR) -> DataFrame:
+    """Statistics per station and month of one year of the archived table."""
     return summaries.monthly_summary(archived_daily(spark, root), year)
 
 
 def monthly_summary_all_years(spark: SparkSession, root: str) -> DataFrame:
+    """Statistics per station, year and month of the archived table."""
     return summaries.monthly_summary_all_years(archived_daily(spark, root))
 
 
 def monthly_rain_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Rainfall per station and month of the archived table."""
     return summaries.monthly_rain_totals(archived_daily(spark, root))
 
 
 def forecast_day(spark: SparkSession, root: str, date=FORECAST_DATE) -> DataFrame:
+    """Per station, the calendar-day mean forecast of one date."""
     return forecast.forecast_day(archived_daily(spark, root), date)
 
 
 def forecast_week(spark: SparkSession, root: str, start=WEEK_START) -> DataFrame:
+    """Seven calendar-day mean forecasts, pooled over stations."""
     return forecast.forecast_week(archived_daily(spark, root), start)
 
 
 def forecast_week_by_station(spark: SparkSession, root: str, start=WEEK_START) -> DataFrame:
+    """Seven calendar-day mean forecasts for each station."""
     return forecast.forecast_week(archived_daily(spark, root), start, by_station=True)
 
 
 def calendar_day_climatology(spark: SparkSession, root: str) -> DataFrame:
+    """Row count and rounded means per station and calendar day."""
     return climate.calendar_day_climatology(archived_daily(spark, root))
 
 
 def daily_temperature_anomaly(spark: SparkSession, root: str) -> DataFrame:
+    """Each daily mean against its station's mean for that calendar day."""
     return climate.daily_temperature_anomaly(archived_daily(spark, root))
 
 
 def forecast_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Mean absolute error of the calendar-day forecast from earlier years."""
     return climate.forecast_backtest(archived_daily(spark, root))
 
 
@@ -191,24 +217,29 @@ def forecast_backtest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def raw_weather_on_date(spark: SparkSession, root: str, date=LOOKUP_DATE) -> DataFrame:
+    """One date's rows of the daily table cleaned from the raw lines."""
     return summaries.weather_on_date(cleaned_daily(spark, root), date)
 
 
 def raw_yearly_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Yearly statistics of every station, cleaned from the raw lines."""
     return summaries.yearly_summary(cleaned_daily(spark, root))
 
 
 def raw_monthly_summary(spark: SparkSession, root: str, year=SUMMARY_YEAR) -> DataFrame:
+    """Monthly statistics of one year, cleaned from the raw lines."""
     return summaries.monthly_summary(cleaned_daily(spark, root), year).select(
         "station", "year", "max_temp", "min_temp", "avg_temp", "rainy_days", "month"
     )
 
 
 def raw_forecast_day(spark: SparkSession, root: str, date=FORECAST_DATE) -> DataFrame:
+    """Per-station forecast of one date, from the cleaned raw lines."""
     return forecast.forecast_day(cleaned_daily(spark, root), date)
 
 
 def raw_forecast_week(spark: SparkSession, root: str, start=WEEK_START) -> DataFrame:
+    """Pooled seven-day forecast, from the cleaned raw lines."""
     return forecast.forecast_week(cleaned_daily(spark, root), start)
 
 
@@ -216,22 +247,27 @@ def raw_forecast_week(spark: SparkSession, root: str, start=WEEK_START) -> DataF
 
 
 def report_date(spark: SparkSession, root: str, date=LOOKUP_DATE) -> DataFrame:
+    """The one-date lookup as labelled text blocks."""
     return reports.report_date(weather_on_date(spark, root, date))
 
 
 def report_yearly(spark: SparkSession, root: str) -> DataFrame:
+    """The yearly summary as one text line per station and year."""
     return reports.report_yearly(yearly_summary(spark, root))
 
 
 def report_monthly(spark: SparkSession, root: str, year=SUMMARY_YEAR) -> DataFrame:
+    """One year's monthly summary as text, titled on January's line."""
     return reports.report_monthly(monthly_summary(spark, root, year))
 
 
 def report_forecast_day(spark: SparkSession, root: str, date=FORECAST_DATE) -> DataFrame:
+    """The one-day forecast as a labelled text block per station."""
     return reports.report_forecast_day(forecast_day(spark, root, date))
 
 
 def report_forecast_week(spark: SparkSession, root: str, start=WEEK_START) -> DataFrame:
+    """The pooled week forecast as one text line per date."""
     return reports.report_forecast_week(forecast_week(spark, root, start))
 
 
@@ -239,28 +275,34 @@ def report_forecast_week(spark: SparkSession, root: str, start=WEEK_START) -> Da
 
 
 def request_validation(spark: SparkSession, root: str) -> DataFrame:
+    """Verdict and reason for every menu request."""
     return requests.request_validation(weather_requests(spark, root))
 
 
 def requested_date_lookups(spark: SparkSession, root: str) -> DataFrame:
+    """Archived daily rows answering every valid date lookup."""
     return requests.requested_date_lookups(weather_requests(spark, root), archived_daily(spark, root))
 
 
 def requested_day_forecasts(spark: SparkSession, root: str) -> DataFrame:
+    """Per-station forecasts answering every valid one-day request."""
     return requests.requested_day_forecasts(weather_requests(spark, root), archived_daily(spark, root))
 
 
 def requested_week_forecasts(spark: SparkSession, root: str) -> DataFrame:
+    """Pooled forecasts answering every valid week request."""
     return requests.requested_week_forecasts(weather_requests(spark, root), archived_daily(spark, root))
 
 
 def requested_monthly_summaries(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly statistics answering every valid monthly request."""
     return requests.requested_monthly_summaries(
         weather_requests(spark, root), archived_daily(spark, root)
     )
 
 
 def menu_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Every request's verdict, the answer serving it and that answer's size."""
     return requests.menu_requests(weather_requests(spark, root), archived_daily(spark, root))
 
 
@@ -268,30 +310,37 @@ def menu_requests(spark: SparkSession, root: str) -> DataFrame:
 
 
 def word_count(spark: SparkSession, root: str) -> DataFrame:
+    """Occurrences of every token of the book lines."""
     return words.word_count(corpus_lines(spark, root))
 
 
 def word_count_by_file(spark: SparkSession, root: str) -> DataFrame:
+    """Occurrences of every token within each book file."""
     return words.word_count_by_file(corpus_lines(spark, root))
 
 
 def word_count_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Token counts as word TAB count text."""
     return words.word_count_lines(word_count(spark, root))
 
 
 def lines_by_file(spark: SparkSession, root: str) -> DataFrame:
+    """Lines, characters and blank lines of each book file."""
     return words.lines_by_file(corpus_lines(spark, root))
 
 
 def approx_vocabulary_size(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct tokens and exact token total of the book lines."""
     return sketches.approx_vocabulary_size(corpus_lines(spark, root))
 
 
 def approx_frequent_words(spark: SparkSession, root: str) -> DataFrame:
+    """Tokens holding at least 0.095 % of all occurrences, with counts."""
     return sketches.approx_frequent_words(corpus_lines(spark, root))
 
 
 def approx_word_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Count-Min estimate of every token's count (never below the truth)."""
     return sketches.approx_word_counts(corpus_lines(spark, root))
 
 
@@ -306,6 +355,7 @@ def word_count_to_folder(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_tsv_lines(spark: SparkSession, root: str, prefix: str = STATION_PREFIX) -> DataFrame:
+    """The prefix cleaning as the archive's text lines."""
     return sinks.daily_tsv_lines(clean_observations(spark, root, prefix))
 
 

@@ -4,9 +4,14 @@ Each micro-batch's updated rows (the new full value of every key that
 changed) are written to ``<table>/changes/batch_id=<n>``.  Writing a batch
 replaces that batch's folder, so a micro-batch that is replayed after a
 failure rewrites the same rows instead of adding them again: the sink is
-exactly-once together with the query's checkpoint.  The current table is
-the newest change of every key; ``compact`` folds the log into a snapshot
-when it grows long.
+exactly-once together with the query's checkpoint.
+
+Every ``snapshot_every`` batches the newest value of every key is written to
+``<table>/snapshots/batch_id=<n>`` and then logged in
+``<table>/snapshot_log/batch_id=<n>``.  The current table is the newest
+logged snapshot overlaid with the changes after it, so reading it costs the
+snapshot plus the recent changes, not the whole history.  A snapshot that
+was not logged (a run stopped while writing it) is never read.
 """
 
 from __future__ import annotations
@@ -15,29 +20,52 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from pluvia.sinks import write_table
 
+SNAPSHOT_EVERY = 50
+
 
-def change_writer(table: str) -> Callable[[DataFrame, int], None]:
+def change_writer(
+    table: str, keys: list[str], snapshot_every: int = SNAPSHOT_EVERY
+) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function appending a batch's changes to ``table``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         write_table(batch, f"{table}/changes/batch_id={batch_id}")
+        if snapshot_every and batch_id > 0 and batch_id % snapshot_every == 0:
+            spark = batch.sparkSession
+            write_table(latest(spark, table, keys, upto=batch_id), f"{table}/snapshots/batch_id={batch_id}")
+            logged = spark.createDataFrame([(batch_id,)], "snapshot long")
+            write_table(logged, f"{table}/snapshot_log/batch_id={batch_id}")
 
     return write
 
 
-def latest(spark: SparkSession, table: str, keys: list[str]) -> DataFrame:
-    """The newest change of every key (one exchange on the keys)."""
+def _newest_snapshot(spark: SparkSession, table: str, upto: int | None) -> int | None:
+    try:
+        log = spark.read.parquet(f"{table}/snapshot_log")
+    except AnalysisException:
+        return None
+    if upto is not None:
+        log = log.where(F.col("batch_id") < upto)
+    return log.agg(F.max("batch_id")).collect()[0][0]
+
+
+def latest(spark: SparkSession, table: str, keys: list[str], upto: int | None = None) -> DataFrame:
+    """The newest value of every key, up to and including batch ``upto`` (one exchange)."""
     changes = spark.read.parquet(f"{table}/changes")
+    if upto is not None:
+        changes = changes.where(F.col("batch_id") <= upto)
+    snapshot = _newest_snapshot(spark, table, upto)
+    if snapshot is not None:
+        base = spark.read.parquet(f"{table}/snapshots/batch_id={snapshot}").withColumn(
+            "batch_id", F.lit(snapshot)
+        )
+        changes = base.unionByName(changes.where(F.col("batch_id") > snapshot))
     values = [c for c in changes.columns if c not in keys and c != "batch_id"]
     newest = changes.groupBy(*keys).agg(
         F.max_by(F.struct(*values), F.col("batch_id")).alias("_v")
     )
     return newest.select(*keys, *[F.col("_v")[c].alias(c) for c in values])
-
-
-def compact(spark: SparkSession, table: str, keys: list[str], snapshot: str) -> None:
-    """Write the current table to ``snapshot`` (a new folder)."""
-    write_table(latest(spark, table, keys), snapshot)

@@ -90,7 +90,7 @@ def start_clean_stream(
     )
     writer = (
         sums.writeStream.outputMode("update")
-        .foreachBatch(change_writer(table))
+        .foreachBatch(change_writer(table, ["station", "obs_date"]))
         .option("checkpointLocation", checkpoint)
     )
     return _trigger(writer, available_now).start()
@@ -222,7 +222,7 @@ def start_yearly_stream(
     )
     writer = (
         stats.writeStream.outputMode("update")
-        .foreachBatch(change_writer(table))
+        .foreachBatch(change_writer(table, ["station", "year"]))
         .option("checkpointLocation", checkpoint)
     )
     return _trigger(writer, available_now).start()

@@ -34,7 +34,7 @@ def start_word_count_stream(
     counts = token_rows(reader.parquet(source)).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
     writer = (
         counts.writeStream.outputMode("update")
-        .foreachBatch(change_writer(table))
+        .foreachBatch(change_writer(table, ["word"]))
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -97,3 +97,25 @@ def test_word_count_stream(spark, scratch):
     got = {r["word"]: r["count"] for r in word_stream.read_word_count_stream(spark, table).collect()}
     want = {r["word"]: r["count"] for r in word_count(spark.createDataFrame(first + second, books)).collect()}
     assert got == want == {"the": 2, "cat": 1, "a": 1, "cat\x0bdog": 1}
+
+
+def test_change_log_snapshots_and_replays(spark, scratch):
+    from pluvia.streaming.changelog import change_writer, latest
+
+    write = change_writer(scratch, ["k"], snapshot_every=2)
+    batches = [
+        [("a", 1), ("b", 1)],
+        [("a", 2)],
+        [("c", 1)],           # batch 2: snapshot of batches 0-2
+        [("b", 5)],
+        [("a", 3)],           # batch 4: snapshot of 0-4
+        [("c", 9)],
+    ]
+    for i, rows in enumerate(batches):
+        write(spark.createDataFrame(rows, "k string, v long"), i)
+    write(spark.createDataFrame(batches[5], "k string, v long"), 5)  # a replayed batch
+    got = {r["k"]: r["v"] for r in latest(spark, scratch, ["k"]).collect()}
+    assert got == {"a": 3, "b": 5, "c": 9}
+    logged = sorted(r["batch_id"] for r in spark.read.parquet(f"{scratch}/snapshot_log").collect())
+    assert logged == [2, 4]
+    assert {r["k"]: r["v"] for r in latest(spark, scratch, ["k"], upto=3).collect()} == {"a": 2, "b": 5, "c": 1}

@@ -100,13 +100,14 @@ def _daily_manifest(spark: SparkSession, store: str) -> tuple[int, set[str], dic
         log = spark.read.parquet(f"{store}/log")
     except AnalysisException:
         return 0, set(), {}
-    # At most one row per year per merged batch: small, and read by the driver.
-    rows = log.select("version", "batch_id", "year", "data_version").collect()
-    if not rows:
+    # One row per merged batch, then the newest version's years: small.
+    merged = log.select("version", "batch_id").distinct().collect()
+    if not merged:
         return 0, set(), {}
-    newest = max(int(r["version"]) for r in rows)
-    years = {int(r["year"]): int(r["data_version"]) for r in rows if r["version"] == newest and r["year"] is not None}
-    return newest, {r["batch_id"] for r in rows}, years
+    newest = max(int(r["version"]) for r in merged)
+    rows = log.where((F.col("version") == newest) & F.col("year").isNotNull())
+    years = {int(r["year"]): int(r["data_version"]) for r in rows.select("year", "data_version").collect()}
+    return newest, {r["batch_id"] for r in merged}, years
 
 
 def _year_paths(store: str, years: dict[int, int], which) -> list[str]:

@@ -30,6 +30,7 @@ def _parser() -> argparse.ArgumentParser:
     c.add_argument("--quarantine", help="where to set aside short and malformed lines")
     c.add_argument("--layout", choices=["parquet", "tsv"], default="parquet")
     c.add_argument("--strict", action="store_true", help="stop on any malformed line")
+    c.add_argument("--text", action="store_true", help="--lines is a folder of raw text files")
 
     r = sub.add_parser("report", help="render a lookup, summary or forecast as text")
     r.add_argument("kind", choices=["date", "yearly", "monthly", "forecast-day", "forecast-week"])
@@ -75,7 +76,9 @@ def main(argv: list[str] | None = None) -> int:
             date_argument(args.arg)
     spark = build_session("pluvia-" + args.job)
     if args.job == "clean":
-        runs.clean_to_table(spark, args.lines, args.out, args.prefix, args.quarantine, args.layout, args.strict)
+        runs.clean_to_table(
+            spark, args.lines, args.out, args.prefix, args.quarantine, args.layout, args.strict, args.text
+        )
     elif args.job == "report":
         jobs = {
             "date": lambda: runs.report_weather_on_date(spark, args.daily, args.arg, args.out),

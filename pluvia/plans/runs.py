@@ -59,17 +59,22 @@ def clean_to_table(
     quarantine_path: str | None = None,
     layout: str = "parquet",
     strict: bool = False,
+    text_input: bool = False,
 ) -> None:
     """Clean a raw line table into a daily table, replacing ``out_path``.
 
     ``layout`` is ``parquet`` (split by year) or ``tsv`` (the archive's text
     layout, sorted).  With ``quarantine_path`` the short and malformed lines
-    of the kept stations are written there too.  ``strict`` stops before
-    writing anything when a kept line is malformed.
+    of the kept stations are written there too.  ``text_input`` reads a
+    folder of raw text files as delivered instead of a line table.
+    ``strict`` stops before writing anything when a kept line is malformed.
     """
     if layout not in ("parquet", "tsv"):
         raise ValueError(f"unknown layout {layout!r}")
-    lines = read_table(spark, lines_path, ["src_file", "line_no", "value"])
+    if text_input:
+        lines = read_lines(spark, lines_path)
+    else:
+        lines = read_table(spark, lines_path, ["src_file", "line_no", "value"])
     daily = clean_strict(lines, prefix) if strict else cleaning.clean_observations(lines, prefix)
     if quarantine_path:
         write_quarantine(observation_quarantine(lines, prefix), quarantine_path)

@@ -88,11 +88,11 @@ def refuse_malformed(classified: DataFrame, malformed: tuple[str, ...], what: st
     pruning cannot remove it and no separate scan is needed to find bad
     lines first.  A job writing the result fails before it commits.
     """
-    where = (
-        F.concat(F.lit(" in "), F.col("src_file"), F.lit(" line "), F.col("line_no").cast("string"))
-        if "src_file" in classified.columns
-        else F.lit("")
-    )
+    where = F.lit("")
+    if "src_file" in classified.columns:
+        where = F.concat(F.lit(" in "), F.col("src_file"))
+    if "line_no" in classified.columns:
+        where = F.concat(where, F.lit(" line "), F.col("line_no").cast("string"))
     message = F.concat(F.lit(f"malformed {what} line: "), F.col("status"), where)
     refuse = F.when(F.col("status").isin(*malformed), F.raise_error(message))
     return classified.where(F.coalesce(refuse.cast("boolean"), F.lit(True)))
@@ -115,7 +115,8 @@ def parse_observations(
     """
     if on_error not in ("drop", "fail"):
         raise ValueError(f"on_error must be 'drop' or 'fail', not {on_error!r}")
-    cols = tuple(keep) if on_error == "drop" else tuple(dict.fromkeys((*keep, "src_file", "line_no")))
+    provenance = [c for c in ("src_file", "line_no") if c in lines.columns] if on_error == "fail" else []
+    cols = tuple(dict.fromkeys((*keep, *provenance)))
     kept = keep_station_prefix(lines, prefix).select(*cols, "value")
     classified = classify_observation_lines(kept, keep_value=False)
     if on_error == "fail":
@@ -131,6 +132,13 @@ def observation_quarantine(lines: DataFrame, prefix: str | None = None) -> DataF
     A file loaded twice gives identical rows; they are set aside once.  Only
     the few bad lines reach the shuffle that removes the copies.
     """
+    if "line_no" not in lines.columns:
+        # Lines read straight from text files carry no line number, and no
+        # two of them are copies of each other.
+        lines = lines.withColumn("line_no", F.lit(None).cast("long"))
+        classified = classify_observation_lines(keep_station_prefix(lines, prefix))
+        bad = classified.where(F.col("status").isin("short", "bad_date", "bad_number"))
+        return bad.select("src_file", "line_no", F.col("status").alias("reason"), "value")
     classified = classify_observation_lines(keep_station_prefix(lines, prefix))
     bad = classified.where(F.col("status").isin("short", "bad_date", "bad_number"))
     return bad.select(

@@ -40,3 +40,25 @@ def test_quarantine_command(spark, scratch, data_dir):
     assert main(["quarantine", "daily", "--lines", f"{data_dir}/odd/daily_lines.parquet", "--out", out]) == 0
     reasons = {r["reason"] for r in spark.read.parquet(out).collect()}
     assert reasons <= {"short", "bad_key", "bad_number"} and reasons
+
+
+def test_clean_raw_text_files(spark, scratch):
+    from pluvia.operators.cleaning import clean_observations
+    from tests.helpers import lines_frame, obs_line
+
+    # Made-up delivered files: one with CRLF line ends, one with a bad line.
+    a = ["Estacao;x", obs_line(date="01/01/2000", mx="28.0", avg="20.0"), obs_line(date="01/01/2000", mn="15.0")]
+    b = [obs_line(date="02/01/2000", mx="30.0", mn="16.0", avg="22.0"), obs_line(date="03/01/2000", mx="NaN")]
+    folder = os.path.join(scratch, "raw")
+    os.mkdir(folder)
+    with open(os.path.join(folder, "a.txt"), "w", newline="") as fh:
+        fh.write("\r\n".join(a) + "\r\n")
+    with open(os.path.join(folder, "b.txt"), "w", newline="") as fh:
+        fh.write("\n".join(b) + "\n")
+    out, bad = os.path.join(scratch, "daily"), os.path.join(scratch, "bad")
+    assert main(["clean", "--text", "--lines", folder, "--out", out, "--quarantine", bad]) == 0
+    got = sorted(spark.read.parquet(out).drop("year").collect())
+    assert got == sorted(clean_observations(lines_frame(spark, a + b)).collect())
+    assert [r["reason"] for r in spark.read.parquet(bad).collect()] == ["bad_number"]
+    with pytest.raises(Exception, match="malformed observation line: bad_number in .*b.txt"):
+        main(["clean", "--text", "--strict", "--lines", folder, "--out", os.path.join(scratch, "strict")])

@@ -28,6 +28,7 @@ from pluvia.operators import (
     words,
 )
 from pluvia import sinks
+from pluvia.functions.dates import date_argument, year_argument
 from pluvia.plans import incremental, runs
 from pluvia.session import new_work_dir
 from pluvia.sources import daily as daily_source
@@ -160,7 +161,8 @@ def daily_line_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 def weather_on_date(spark: SparkSession, root: str, date=LOOKUP_DATE) -> DataFrame:
     """Every archived daily row of one date."""
-    return summaries.weather_on_date(archived_daily(spark, root), date)
+    day = date_argument(date)
+    return summaries.weather_on_date(archived_daily(spark, root), day)
 
 
 def yearly_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -170,7 +172,8 @@ def yearly_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def monthly_summary(spark: SparkSession, root: str, year=SUMMARY_YEAR) -> DataFrame:
     """Statistics per station and month of one year of the archived table."""
-    return summaries.monthly_summary(archived_daily(spark, root), year)
+    checked = year_argument(year)
+    return summaries.monthly_summary(archived_daily(spark, root), checked)
 
 
 def monthly_summary_all_years(spark: SparkSession, root: str) -> DataFrame:
@@ -185,17 +188,20 @@ def monthly_rain_totals(spark: SparkSession, root: str) -> DataFrame:
 
 def forecast_day(spark: SparkSession, root: str, date=FORECAST_DATE) -> DataFrame:
     """Per station, the calendar-day mean forecast of one date."""
-    return forecast.forecast_day(archived_daily(spark, root), date)
+    day = date_argument(date)
+    return forecast.forecast_day(archived_daily(spark, root), day)
 
 
 def forecast_week(spark: SparkSession, root: str, start=WEEK_START) -> DataFrame:
     """Seven calendar-day mean forecasts, pooled over stations."""
-    return forecast.forecast_week(archived_daily(spark, root), start)
+    first = date_argument(start)
+    return forecast.forecast_week(archived_daily(spark, root), first)
 
 
 def forecast_week_by_station(spark: SparkSession, root: str, start=WEEK_START) -> DataFrame:
     """Seven calendar-day mean forecasts for each station."""
-    return forecast.forecast_week(archived_daily(spark, root), start, by_station=True)
+    first = date_argument(start)
+    return forecast.forecast_week(archived_daily(spark, root), first, by_station=True)
 
 
 def calendar_day_climatology(spark: SparkSession, root: str) -> DataFrame:
@@ -218,7 +224,8 @@ def forecast_backtest(spark: SparkSession, root: str) -> DataFrame:
 
 def raw_weather_on_date(spark: SparkSession, root: str, date=LOOKUP_DATE) -> DataFrame:
     """One date's rows of the daily table cleaned from the raw lines."""
-    return summaries.weather_on_date(cleaned_daily(spark, root), date)
+    day = date_argument(date)
+    return summaries.weather_on_date(cleaned_daily(spark, root), day)
 
 
 def raw_yearly_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -228,19 +235,22 @@ def raw_yearly_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def raw_monthly_summary(spark: SparkSession, root: str, year=SUMMARY_YEAR) -> DataFrame:
     """Monthly statistics of one year, cleaned from the raw lines."""
-    return summaries.monthly_summary(cleaned_daily(spark, root), year).select(
+    checked = year_argument(year)
+    return summaries.monthly_summary(cleaned_daily(spark, root), checked).select(
         "station", "year", "max_temp", "min_temp", "avg_temp", "rainy_days", "month"
     )
 
 
 def raw_forecast_day(spark: SparkSession, root: str, date=FORECAST_DATE) -> DataFrame:
     """Per-station forecast of one date, from the cleaned raw lines."""
-    return forecast.forecast_day(cleaned_daily(spark, root), date)
+    day = date_argument(date)
+    return forecast.forecast_day(cleaned_daily(spark, root), day)
 
 
 def raw_forecast_week(spark: SparkSession, root: str, start=WEEK_START) -> DataFrame:
     """Pooled seven-day forecast, from the cleaned raw lines."""
-    return forecast.forecast_week(cleaned_daily(spark, root), start)
+    first = date_argument(start)
+    return forecast.forecast_week(cleaned_daily(spark, root), first)
 
 
 # Reports ------------------------------------------------------------------

@@ -198,3 +198,16 @@ def test_week_and_day_forecasts_agree_on_one_station(daily):
         )
         # Precipitation is rounded to one place for the week, two for a day.
         assert abs(row["precipitation"] - day["precipitation"]) <= 0.05 + 1e-9
+
+
+@pytest.mark.parametrize(
+    "job, arg",
+    [("weather_on_date", "2001/02/29"), ("forecast_day", "x"), ("forecast_week", "2019/13/01"),
+     ("monthly_summary", 2020), ("raw_weather_on_date", "1996-02-29"), ("raw_monthly_summary", "19x6")],
+)
+def test_jobs_reject_arguments_before_reading(job, arg):
+    from pluvia.plans import jobs
+
+    # No session and no folder: the argument must fail before anything is read.
+    with pytest.raises(ValueError):
+        getattr(jobs, job)(None, "/nowhere", arg)

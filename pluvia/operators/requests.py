@@ -110,7 +110,7 @@ def requested_day_forecasts(requests: DataFrame, daily: DataFrame) -> DataFrame:
         "request_id", F.col("req_date").alias("forecast_date"),
         month_day_key(F.col("req_date")).alias("md"),
     )
-    days = wanted.select("md").distinct()
+    days = wanted.select("md").distinct()  # at most 366 calendar days: safe to broadcast
     clim = _calendar_sums(
         daily.withColumn("md", month_day_key(F.col("obs_date"))).join(
             F.broadcast(days), "md", "left_semi"
@@ -136,7 +136,7 @@ def requested_week_forecasts(requests: DataFrame, daily: DataFrame) -> DataFrame
     ).withColumn("md", month_day_key(F.col("forecast_date")))
     pooled = _calendar_sums(
         daily.withColumn("md", month_day_key(F.col("obs_date"))), ["md"]
-    ).select("md", *_rounded(1))
+    ).select("md", *_rounded(1))  # one row per calendar day: at most 366 rows
     joined = wanted.join(F.broadcast(pooled), "md", "inner")
     return joined.select("request_id", "forecast_date", *REPORT_MEASURES)
 
@@ -149,7 +149,7 @@ def requested_monthly_summaries(requests: DataFrame, daily: DataFrame) -> DataFr
     the 58 accepted years).
     """
     wanted = _valid(requests, 3).select("request_id", F.col("req_year").alias("year"))
-    years = wanted.select("year").distinct()
+    years = wanted.select("year").distinct()  # valid years only: at most 58 rows
     summary = monthly_summary_all_years(
         daily.withColumn("year", F.year("obs_date"))
         .join(F.broadcast(years), "year", "left_semi")
@@ -209,6 +209,7 @@ def menu_requests(requests: DataFrame, daily: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("answer_rows"))
         .select(F.lit("yearly").alias("answer"), "answer_rows")
     )
+    # Valid years (at most 58) and calendar days (at most 366) are broadcast.
     years = valid.where(F.col("choice") == 3).select(F.col("req_year").alias("year")).distinct()
     by_year = (
         dated.withColumn("year", F.year("obs_date"))

@@ -131,6 +131,7 @@ def approx_word_counts(
         "word", F.posexplode(sketch_cells(F.col("word"), depth, width)).alias("row", "cell")
     )
     return (
+        # The sketch has at most depth * width rows, fixed by the parameters.
         lookups.join(F.broadcast(cells), ["row", "cell"], "inner")
         .groupBy("word")
         .agg(F.min("n").alias("est_count"))

@@ -32,33 +32,3 @@ DAILY = T.StructType(
     ]
     + [T.StructField(m, T.DoubleType()) for m in MEASURES]
 )
-
-# Parsed observation lines: the daily columns with nullable measures and the
-# line they came from.
-OBSERVATIONS = T.StructType(
-    [T.StructField("src_file", T.StringType()), T.StructField("line_no", T.LongType())]
-    + DAILY.fields
-)
-
-# Lines set aside with the reason.
-QUARANTINE = T.StructType(
-    [
-        T.StructField("src_file", T.StringType()),
-        T.StructField("line_no", T.LongType()),
-        T.StructField("reason", T.StringType()),
-        T.StructField("value", T.StringType()),
-    ]
-)
-
-WORD_COUNTS = T.StructType(
-    [T.StructField("word", T.StringType()), T.StructField("count", T.LongType())]
-)
-
-REQUESTS = T.StructType(
-    [
-        T.StructField("request_id", T.LongType()),
-        T.StructField("choice", T.IntegerType()),
-        T.StructField("arg", T.StringType()),
-        T.StructField("submitted_at", T.TimestampNTZType()),
-    ]
-)

@@ -59,6 +59,7 @@ def _parser() -> argparse.ArgumentParser:
     s.add_argument("--prefix", help="keep stations whose code starts with this (default: all)")
     s.add_argument("--once", action="store_true", help="process what has arrived, then stop")
     s.add_argument("--max-files", type=int, help="files per micro-batch, to bound a batch after downtime")
+    s.add_argument("--state-partitions", type=int, help="state partitions, fixed at the first start")
     return p
 
 
@@ -105,6 +106,7 @@ def main(argv: list[str] | None = None) -> int:
         query = start_clean_stream(
             spark, args.source, args.table, args.checkpoint, args.prefix,
             available_now=args.once, max_files_per_trigger=args.max_files,
+            state_partitions=args.state_partitions,
         )
         query.awaitTermination()
     return 0

@@ -20,6 +20,7 @@ repeating a line.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pandas as pd
@@ -49,6 +50,27 @@ EVENT_TIME_OFFSET_YEARS = 1000
 MICRO = 1_000_000
 
 
+@contextmanager
+def state_partitions_for_start(spark: SparkSession, partitions: int | None):
+    """Start a stream with ``partitions`` shuffle (and state) partitions.
+
+    A stream fixes its number of state partitions when it first starts and
+    keeps it across restarts, so size it to the state, not to whatever the
+    session happens to use.  The running query works on its own copy of the
+    session settings, so the setting is restored as soon as it has started.
+    """
+    if not partitions:
+        yield
+        return
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(partitions))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, previous)
+
+
 def use_rocksdb_state(spark: SparkSession) -> None:
     """Select the RocksDB state store unless the session already chose one."""
     key = "spark.sql.streaming.stateStore.providerClass"
@@ -67,8 +89,10 @@ def read_observation_stream(
     return reader.parquet(source)
 
 
-def _trigger(writer, available_now: bool):
-    return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+def _start(spark: SparkSession, writer, available_now: bool, state_partitions: int | None) -> StreamingQuery:
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    with state_partitions_for_start(spark, state_partitions):
+        return writer.start()
 
 
 def start_clean_stream(
@@ -79,6 +103,7 @@ def start_clean_stream(
     prefix: str | None = None,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start the continuous cleaning of one station prefix into ``table``."""
     use_rocksdb_state(spark)
@@ -93,7 +118,7 @@ def start_clean_stream(
         .foreachBatch(change_writer(table, ["station", "obs_date"]))
         .option("checkpointLocation", checkpoint)
     )
-    return _trigger(writer, available_now).start()
+    return _start(spark, writer, available_now, state_partitions)
 
 
 def read_clean_stream(spark: SparkSession, table: str) -> DataFrame:
@@ -111,6 +136,7 @@ def start_quarantine_stream(
     checkpoint: str,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start appending short and malformed lines to the Parquet table ``table``."""
     use_rocksdb_state(spark)
@@ -132,7 +158,7 @@ def start_quarantine_stream(
         .option("path", table)
         .option("checkpointLocation", checkpoint)
     )
-    return _trigger(writer, available_now).start()
+    return _start(spark, writer, available_now, state_partitions)
 
 
 def read_quarantine_stream(spark: SparkSession, table: str) -> DataFrame:
@@ -202,6 +228,7 @@ def start_yearly_stream(
     checkpoint: str,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start keeping every station's yearly statistics current in ``table``."""
     use_rocksdb_state(spark)
@@ -225,7 +252,7 @@ def start_yearly_stream(
         .foreachBatch(change_writer(table, ["station", "year"]))
         .option("checkpointLocation", checkpoint)
     )
-    return _trigger(writer, available_now).start()
+    return _start(spark, writer, available_now, state_partitions)
 
 
 def read_yearly_stream(spark: SparkSession, table: str) -> DataFrame:

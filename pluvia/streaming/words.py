@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pluvia.operators.words import token_rows
 from pluvia.schema import LINES
 from pluvia.streaming.changelog import change_writer, latest
-from pluvia.streaming.observations import use_rocksdb_state
+from pluvia.streaming.observations import state_partitions_for_start, use_rocksdb_state
 
 
 def start_word_count_stream(
@@ -25,6 +25,7 @@ def start_word_count_stream(
     checkpoint: str,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start keeping token counts of the line files under ``source`` current."""
     use_rocksdb_state(spark)
@@ -38,7 +39,8 @@ def start_word_count_stream(
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    with state_partitions_for_start(spark, state_partitions):
+        return writer.start()
 
 
 def read_word_count_stream(spark: SparkSession, table: str) -> DataFrame:

@@ -11,6 +11,15 @@ from pyspark.sql import functions as F
 TOKEN_PATTERN = r"[^ \t\n\r\f]+"
 
 
+# The separators: runs of space, tab, line feed, carriage return, form feed.
+SEPARATOR_PATTERN = r"[ \t\n\r\f]+"
+
+
 def tokens(c: Column) -> Column:
-    """Array of the tokens of a line, in order; empty for a blank line."""
-    return F.regexp_extract_all(c, F.lit(TOKEN_PATTERN), 0)
+    """Array of the tokens of a line, in order; empty for a blank line.
+
+    Splitting on separator runs leaves an empty string where a line starts
+    or ends with a separator; those are dropped.  This yields exactly the
+    matches of ``TOKEN_PATTERN`` and is cheaper than extracting them.
+    """
+    return F.filter(F.split(c, SEPARATOR_PATTERN), lambda t: t != "")

@@ -137,27 +137,29 @@ def quarantine_lines(spark: SparkSession, lines_path: str, out_path: str, kind:
 def report_weather_on_date(spark: SparkSession, daily_path: str, date, out_path: str) -> None:
     day = date_argument(date)
     rows = summaries.weather_on_date(read_archived_daily(spark, daily_path), day)
-    write_report(reports.report_date(rows), out_path, ["station", "obs_date"])
+    write_report(reports.render_report(rows, "date"), out_path, reports.REPORT_ORDER["date"])
 
 
 def report_yearly_summary(spark: SparkSession, daily_path: str, out_path: str) -> None:
     summary = summaries.yearly_summary(read_archived_daily(spark, daily_path))
-    write_report(reports.report_yearly(summary), out_path, ["station", "year"])
+    write_report(reports.render_report(summary, "yearly"), out_path, reports.REPORT_ORDER["yearly"])
 
 
 def report_monthly_summary(spark: SparkSession, daily_path: str, year, out_path: str) -> None:
     checked = year_argument(year)
     summary = summaries.monthly_summary(read_archived_daily(spark, daily_path), checked)
-    write_report(reports.report_monthly(summary), out_path, ["station", "month"])
+    write_report(reports.render_report(summary, "monthly"), out_path, reports.REPORT_ORDER["monthly"])
 
 
 def report_forecast_day(spark: SparkSession, daily_path: str, date, out_path: str) -> None:
     day = date_argument(date)
     result = forecast.forecast_day(read_archived_daily(spark, daily_path), day)
-    write_report(reports.report_forecast_day(result), out_path, ["station"])
+    write_report(reports.render_report(result, "forecast_day"), out_path, reports.REPORT_ORDER["forecast_day"])
 
 
 def report_forecast_week(spark: SparkSession, daily_path: str, start, out_path: str) -> None:
     first = date_argument(start)
     result = forecast.forecast_week(read_archived_daily(spark, daily_path), first)
-    write_report(reports.report_forecast_week(result), out_path, ["forecast_date"])
+    write_report(
+        reports.render_report(result, "forecast_week"), out_path, reports.REPORT_ORDER["forecast_week"]
+    )

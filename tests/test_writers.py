@@ -107,3 +107,15 @@ def test_date_and_day_forecast_blocks(spark):
     )
     fc = report_forecast_day(forecast_day(daily, "2025/01/01")).collect()[0]["line"]
     assert fc == "2025/01/01预测数据:\n\t最高温度\t最低温度\t平均温度\t降雨量\n\t28.5°C\t17.4°C\t22.6°C\t2.65mm"
+
+
+def test_render_report_by_kind(spark):
+    import pytest as _pytest
+
+    from pluvia.operators.reports import REPORT_ORDER, render_report
+
+    daily = spark.createDataFrame(DAILY, SCHEMA)
+    lines = render_report(yearly_summary(daily), "yearly").orderBy(*REPORT_ORDER["yearly"]).collect()
+    assert [r["line"].split("\t")[0] for r in lines] == ["1999", "2000", "2001"]
+    with _pytest.raises(ValueError):
+        render_report(daily, "weekly")

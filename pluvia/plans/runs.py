@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 from pluvia.functions.dates import date_argument, year_argument
 from pluvia.operators import cleaning, forecast, reports, summaries, words
 from pluvia.sinks import (
-    write_daily_parquet,
-    write_daily_tsv,
+    write_daily,
     write_quarantine,
     write_report,
     write_word_counts,
@@ -79,10 +78,7 @@ def clean_to_table(
     if quarantine_path:
         write_quarantine(observation_quarantine(lines, prefix), quarantine_path)
     try:
-        if layout == "parquet":
-            write_daily_parquet(daily, out_path)
-        else:
-            write_daily_tsv(daily, out_path)
+        write_daily(daily, out_path, layout)
     except Exception as exc:
         _raise_malformed(exc)
 

@@ -9,6 +9,7 @@ complete, and the next run in ``overwrite`` mode replaces the whole folder.
 from pluvia.sinks.writers import (
     daily_tsv_lines,
     read_daily_parquet,
+    write_daily,
     write_daily_parquet,
     write_daily_tsv,
     write_quarantine,
@@ -21,6 +22,7 @@ from pluvia.sinks.writers import (
 __all__ = [
     "daily_tsv_lines",
     "read_daily_parquet",
+    "write_daily",
     "write_daily_parquet",
     "write_daily_tsv",
     "write_quarantine",

@@ -65,6 +65,16 @@ def write_daily_parquet(daily: DataFrame, path: str) -> None:
     write_table(with_year.hint("rebalance", "year"), path, partition_by=["year"])
 
 
+def write_daily(daily: DataFrame, path: str, format: str = "parquet") -> None:
+    """Write the daily table as Parquet split by year, or as the archive's sorted TSV."""
+    if format == "parquet":
+        write_daily_parquet(daily, path)
+    elif format == "tsv":
+        write_daily_tsv(daily, path)
+    else:
+        raise ValueError(f"format must be 'parquet' or 'tsv', not {format!r}")
+
+
 def read_daily_parquet(spark: SparkSession, path: str) -> DataFrame:
     """Read a daily table written by ``write_daily_parquet`` (with ``year``)."""
     return spark.read.parquet(path).select("station", "obs_date", *MEASURES, "year")

@@ -11,24 +11,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+# Inputs scanning as fewer partitions than this (and than the cores) are
+# spread; anything larger is already parallel enough.
+SPREAD_PARTITIONS = 64
+
+
 def read_table(
     spark: SparkSession, path: str, columns: list[str] | None = None, spread: bool = True
 ) -> DataFrame:
     """Read a Parquet table, keeping only ``columns`` when given.
 
-    With ``spread``, a table that scans as fewer partitions than the cluster
-    has cores (one small file with a single row group) is dealt round-robin
-    over the cores, so the parse that follows runs in parallel.  A large
-    table already scans as many partitions and is left as it is; filters
-    still reach the scan below the exchange.
+    With ``spread``, a table that scans as only a few partitions (a small
+    file with a single row group) is dealt round-robin over up to
+    ``SPREAD_PARTITIONS`` cores, so the parse that follows runs in parallel.
+    A table that already scans as that many partitions is left as it is, so
+    a large table never pays a shuffle of its raw text; filters still reach
+    the scan below the exchange.
     """
     df = spark.read.parquet(path)
     if columns:
         df = df.select(*columns)
     if spread:
-        cores = _cores(spark)
-        if cores and df.rdd.getNumPartitions() < cores:
-            df = df.repartition(cores)
+        target = min(_cores(spark) or 0, SPREAD_PARTITIONS)
+        if target and df.rdd.getNumPartitions() < target:
+            df = df.repartition(target)
     return df
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
@@ -62,3 +63,29 @@ def test_clean_raw_text_files(spark, scratch):
     assert [r["reason"] for r in spark.read.parquet(bad).collect()] == ["bad_number"]
     with pytest.raises(Exception, match="malformed observation line: bad_number in .*b.txt"):
         main(["clean", "--text", "--strict", "--lines", folder, "--out", os.path.join(scratch, "strict")])
+
+
+def test_requests_command(spark, scratch, data_dir):
+    out = os.path.join(scratch, "answers")
+    root = f"{data_dir}/sf0.001"
+    assert main(["requests", "--requests", f"{root}/weather_requests.parquet",
+                 "--daily", f"{root}/daily_lines.parquet", "--out", out]) == 0
+    written = spark.read.parquet(out)
+    assert written.count() == spark.read.parquet(f"{root}/weather_requests.parquet").count()
+    assert set(written.columns) >= {"request_id", "valid", "reason", "answer", "answer_rows"}
+
+
+def test_stream_command_once(spark, scratch):
+    from tests.helpers import obs_line
+
+    rows = [("raw/a.txt", 1, obs_line(date="01/01/2000", mx="20.0", mn="10.0", avg="15.0"),
+             dt.datetime(2000, 1, 2))]
+    incoming = os.path.join(scratch, "incoming")
+    spark.createDataFrame(rows, "src_file string, line_no bigint, value string, arrived_at timestamp_ntz") \
+        .write.parquet(os.path.join(incoming, "d1"))
+    table, ckpt = os.path.join(scratch, "table"), os.path.join(scratch, "ckpt")
+    assert main(["stream", "--source", f"{incoming}/*", "--table", table, "--checkpoint", ckpt,
+                 "--once", "--state-partitions", "2"]) == 0
+    from pluvia.streaming.observations import read_clean_stream
+
+    assert [r["max_temp"] for r in read_clean_stream(spark, table).collect()] == [20.0]

@@ -105,3 +105,13 @@ def test_menu_counts_equal_answer_rows_on_the_tables(spark, data_dir):
     validation = {r["request_id"]: r["reason"] for r in jobs.request_validation(spark, root).collect()}
     assert {rid: r["reason"] for rid, r in menu.items()} == validation
     assert checked > 100
+
+
+def test_skew_safe_join_on_two_keys(spark):
+    many = spark.range(3000).select(
+        F.col("id").alias("rid"), (F.col("id") % 2).alias("a"), (F.col("id") % 3 == 0).cast("long").alias("b")
+    )
+    other = spark.createDataFrame([(0, 1, "x"), (1, 0, "y"), (1, 1, "z"), (0, 0, "w")], "a long, b long, v string")
+    salted = skew_safe_join(many, other, ["a", "b"], spread_by="rid", hot_share=0.2, salts=4, min_rows=1)
+    plain = many.join(other, ["a", "b"])
+    assert sorted(salted.select("rid", "v").collect()) == sorted(plain.select("rid", "v").collect())

@@ -27,8 +27,11 @@ FIELD_COUNT = 5
 SEPARATOR = "\t"
 
 
-def classify_daily_lines(lines: DataFrame) -> DataFrame:
-    """Add ``status``, ``station``, ``obs_date`` and the four measures to each line."""
+def classify_daily_lines(lines: DataFrame, keep_value: bool = True) -> DataFrame:
+    """Add ``status``, ``station``, ``obs_date`` and the four measures to each line.
+
+    Other input columns are kept (``value`` only with ``keep_value``).
+    """
     staged = lines.withColumn("_f", F.split(F.col("value"), SEPARATOR, FIELD_COUNT))
     key = F.get(F.col("_f"), 0)
     cut = F.instr(key, "_")
@@ -46,7 +49,8 @@ def classify_daily_lines(lines: DataFrame) -> DataFrame:
         .when(F.greatest(*[F.col(m).isNull() for m in MEASURES]), "bad_number")
         .otherwise("ok")
     )
-    return evaluate_once(checked.withColumn("status", status).drop("_f", *["_v_" + m for m in MEASURES]))
+    helpers = ["_f", *["_v_" + m for m in MEASURES]] + ([] if keep_value else ["value"])
+    return evaluate_once(checked.withColumn("status", status).drop(*helpers))
 
 
 def parse_daily(lines: DataFrame, on_error: str = "drop") -> DataFrame:
@@ -59,7 +63,7 @@ def parse_daily(lines: DataFrame, on_error: str = "drop") -> DataFrame:
     if on_error not in ("drop", "fail"):
         raise ValueError(f"on_error must be 'drop' or 'fail', not {on_error!r}")
     provenance = [c for c in ("src_file", "line_no") if c in lines.columns] if on_error == "fail" else []
-    classified = classify_daily_lines(lines.select(*provenance, "value"))
+    classified = classify_daily_lines(lines.select(*provenance, "value"), keep_value=False)
     if on_error == "fail":
         classified = refuse_malformed(classified, ("short", "bad_key", "bad_number"), "daily")
     return classified.where(F.col("status") == "ok").select("station", "obs_date", *MEASURES)

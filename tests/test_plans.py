@@ -42,3 +42,13 @@ def test_year_partitions_are_pruned(spark, data_dir, scratch):
     for df in (weather_on_date(daily, "1996/02/29"), monthly_summary(daily, 1996)):
         text = plan(df)
         assert "PartitionFilters: [isnotnull(year" in text and "(year#" in text
+
+
+@pytest.mark.parametrize(
+    "name, exchanges",
+    [("clean_observations", 1), ("clean_all_stations", 1), ("yearly_summary", 1), ("forecast_week", 1),
+     ("word_count", 1), ("calendar_day_climatology", 1), ("raw_yearly_summary", 2)],
+)
+def test_one_hash_exchange_per_aggregation(spark, data_dir, name, exchanges):
+    text = plan(getattr(jobs, name)(spark, f"{data_dir}/sf0.001"))
+    assert text.count("Exchange hashpartitioning") == exchanges

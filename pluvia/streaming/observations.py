@@ -108,7 +108,9 @@ def start_clean_stream(
     """Start the continuous cleaning of one station prefix into ``table``."""
     use_rocksdb_state(spark)
     lines = read_observation_stream(spark, source, max_files_per_trigger)
-    ok = classify_observation_lines(keep_station_prefix(lines, prefix)).where(F.col("status") == "ok")
+    ok = classify_observation_lines(keep_station_prefix(lines, prefix), keep_value=False).where(
+        F.col("status") == "ok"
+    )
     sums = ok.groupBy("station", "obs_date").agg(
         *[F.sum(F.coalesce(F.col(m), F.lit(0.0)).cast("decimal(24,6)")).alias(m) for m in MEASURES],
         F.count(F.lit(1)).alias("lines"),
@@ -233,7 +235,7 @@ def start_yearly_stream(
     """Start keeping every station's yearly statistics current in ``table``."""
     use_rocksdb_state(spark)
     lines = read_observation_stream(spark, source, max_files_per_trigger)
-    ok = classify_observation_lines(lines).where(F.col("status") == "ok")
+    ok = classify_observation_lines(lines, keep_value=False).where(F.col("status") == "ok")
     micro = [
         F.round(F.coalesce(F.col(m), F.lit(0.0)).cast("decimal(24,6)") * MICRO).cast("long").alias(m)
         for m in MEASURES

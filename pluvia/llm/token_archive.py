@@ -84,12 +84,14 @@ def decode_block(data: memoryview, table: Table, first: int = 0) -> tuple[np.nda
     ``first`` on are returned.  The checksum is compared where the whole block is decoded.
     """
     n, n_words, lanes, checksum = _HEAD.unpack_from(data)
+    if not n:
+        return np.empty(0, np.uint32), _HEAD.size
     point = 8 + 8 * lanes
     body = _HEAD.size + point * -(-n // SEGMENT)
     words = np.frombuffer(data, "<u4", n_words, body).astype(np.uint64)
     mark = first // SEGMENT
-    at = struct.unpack_from("<Q", data, _HEAD.size + mark * point)[0] if n else 0
-    state = np.frombuffer(data, "<u8", lanes if n else 0, _HEAD.size + mark * point + 8).astype(np.uint64)
+    at = struct.unpack_from("<Q", data, _HEAD.size + mark * point)[0]
+    state = np.frombuffer(data, "<u8", lanes, _HEAD.size + mark * point + 8).astype(np.uint64)
     begin = mark * SEGMENT
     out = np.empty(n - begin, np.uint32)
     for start in range(0, len(out), lanes):

@@ -9,6 +9,8 @@ from the cache.  Texts in which white space meets white space are encoded whole.
 
 from __future__ import annotations
 
+import re
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,10 +22,23 @@ import pyarrow.compute as pc
 _WHOLE = r"[\x00-\x09\x0b-\x1f\x7f\x{85}\x{a0}\x{1680}\x{2000}-\x{200f}\x{2028}-\x{202f}\x{205f}\x{3000}\x{feff}]|  | \n|\n |\n\n|^[ \n]|[ \n]$"
 
 
+# A Latin word with the punctuation after it: most units look like this, and every
+# tokenizer that cuts by kinds of characters cuts it in these two.
+_WORD = re.compile(r"( ?)([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@[-`{-~]*)")
+_SAMPLES = (" word", "Word", " Été,", " straße***", "a.")
+
+
+def _byte_letters() -> dict[int, str]:
+    """How byte-level vocabularies write a byte: visible ones as themselves, others from U+0100 on."""
+    visible = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = [b for b in range(256) if b not in visible]
+    return {b: chr(b) for b in visible} | {b: chr(256 + i) for i, b in enumerate(others)}
+
+
 class UnitEncoder:
     """Encode texts with a tokenizer file of the ``tokenizers`` library."""
 
-    def __init__(self, path: str, max_cached: int = 800_000, slice_bytes: int = 4_000_000):
+    def __init__(self, path: str, max_cached: int = 1_000_000, slice_bytes: int = 8_000_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
@@ -31,17 +46,51 @@ class UnitEncoder:
         self.dtype = np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32
         self.max_cached, self.slice_bytes = max_cached, slice_bytes
         self.cache: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+        self.letters = _byte_letters()
+        normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        self.lowers = bool(normalizer) and normalizer.normalize_str("A") == "a"
+        pieces = splitter.pre_tokenize_str(" a") if splitter else []
+        self.space = pieces[0][0][:-1] if len(pieces) == 1 else ""
+        # Words go straight to the merges where that gives the same ids as the whole tokenizer.
+        self.direct = all(self._word(*_WORD.fullmatch(u).groups()) == self._whole([u])[0] for u in _SAMPLES)
+
+    def _whole(self, units: list[str]) -> list[bytes]:
+        coded = self.tokenizer.encode_batch_fast(units, add_special_tokens=False)
+        return [np.array(e.ids, self.dtype).tobytes() for e in coded]
+
+    def _word(self, space: str, word: str, tail: str) -> bytes:
+        """The ids of a Latin word and the punctuation after it."""
+        if tail:
+            if (end := self.cache.get(tail)) is None:
+                end = self.cache[tail] = self._whole([tail])[0]
+            stem = self.cache.get(space + word) or self.older.get(space + word)
+            return (stem or self._word(space, word, "")) + end
+        text = word.lower() if self.lowers else word
+        if not text.isascii():
+            text = text.encode().decode("latin-1").translate(self.letters)
+        tokens = self.tokenizer.model.tokenize((self.space if space else "") + text)
+        ids = array(np.dtype(self.dtype).char, [t.id for t in tokens]).tobytes()
+        self.cache[space + word] = ids
+        return ids
 
     def _pieces(self, units: list[str]) -> list[bytes]:
         """The ids of each unit, as bytes."""
-        if len(self.cache) > self.max_cached:
-            self.cache.clear()
-        new = [u for u in units if u not in self.cache]
-        for i in range(0, len(new), 20_000):
-            part = new[i : i + 20_000]
-            coded = self.tokenizer.encode_batch_fast(part, add_special_tokens=False)
-            self.cache.update(zip(part, (np.array(e.ids, self.dtype).tobytes() for e in coded)))
-        return [self.cache[u] for u in units]
+        if len(self.cache) > self.max_cached // 2:  # units not used since the last time are forgotten
+            self.older, self.cache = self.cache, {}
+        cache, older = self.cache, self.older
+        rest = []
+        for unit in units:
+            if unit not in cache:
+                if (ids := older.get(unit)) is not None:
+                    cache[unit] = ids
+                elif self.direct and (m := _WORD.fullmatch(unit)):
+                    cache[unit] = self._word(*m.groups())
+                else:
+                    rest.append(unit)
+        for i in range(0, len(rest), 20_000):
+            cache.update(zip(rest[i : i + 20_000], self._whole(rest[i : i + 20_000])))
+        return [cache[u] for u in units]
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text, in order; a null text has none."""
@@ -60,13 +109,14 @@ class UnitEncoder:
         lists = pc.split_pattern(pc.replace_substring(plain, " ", "\x1f "), "\x1f")
         codes = lists.flatten().dictionary_encode()
         pieces = self._pieces(codes.dictionary.to_pylist())
-        width = np.dtype(self.dtype).itemsize
-        length = np.fromiter(map(len, pieces), np.int64, len(pieces)) // width
         flat = np.frombuffer(b"".join(pieces), self.dtype)
+        length = np.fromiter(map(len, pieces), np.int32, len(pieces)) // flat.itemsize
         at = codes.indices.to_numpy()
         count = length[at]
-        ends = np.cumsum(count)
-        ids = flat[np.repeat((np.cumsum(length) - length)[at] - (ends - count), count) + np.arange(count.sum())]
+        ends = np.cumsum(count, dtype=np.int32)
+        places = np.repeat((np.cumsum(length, dtype=np.int32) - length)[at] - (ends - count), count)
+        places += np.arange(len(places), dtype=np.int32)
+        ids = flat[places]
         cuts = np.concatenate(([0], ends))[lists.offsets.to_numpy() - lists.offsets[0].as_py()]
         for i, odd in enumerate(whole.to_pylist()):
             if odd:

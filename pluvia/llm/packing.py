@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pluvia.llm.storage import staged
-from pluvia.llm.tokens import UnitEncoder
+from pluvia.llm.tokens import shared_encoder
 
 BUCKETS = 256
 
@@ -65,7 +65,7 @@ def tokenised(docs: DataFrame, tokenizer: str, end_id: int, id_col: str = "doc_i
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = UnitEncoder(tokenizer)
+        encoder = shared_encoder(tokenizer)
         end = np.array([end_id], encoder.dtype)
         for batch in batches:
             ids, counts = [], np.zeros((batch.num_rows if keys else 0, BUCKETS), np.float32)
@@ -127,7 +127,7 @@ def pack_documents(
     ``size``, at a power of two.  A null or empty text has the end id alone; rows with a repeated
     or null id are packed like any other, and other columns are ignored.
     """
-    dtype = UnitEncoder(tokenizer).dtype
+    dtype = shared_encoder(tokenizer).dtype
     names = [c.split()[0] for c in PIECES.split(", ")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

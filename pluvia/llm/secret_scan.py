@@ -10,6 +10,7 @@ from __future__ import annotations
 import base64
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -35,8 +36,9 @@ _HARMLESS = re.compile(
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+@lru_cache(maxsize=1)
 def load_vocabulary(path: str):
-    """A tiktoken encoding from a file of token ranks."""
+    """A tiktoken encoding from a file of token ranks, kept for the next tasks of the worker."""
     import tiktoken
 
     with open(path, "rb") as lines:

@@ -25,12 +25,13 @@ from pyspark.sql import functions as F
 
 from pluvia.llm.packing import tokenised
 from pluvia.llm.storage import read_binary_files, staged, write_binary_files
-from pluvia.llm.tokens import UnitEncoder
+from pluvia.llm.tokens import shared_encoder
 
 SCALE_BITS = 20  # frequencies add up to 2**SCALE_BITS
 LOW = np.uint64(1 << 31)  # states lie in [2**31, 2**63) between two ids
 WORD = np.uint64(32)
-LANES, BLOCK, SEGMENT = 1024, 1 << 20, 1 << 18
+LANES, BLOCK, SEGMENT = 2048, 1 << 20, 1 << 18
+BROADCAST_FILES = 1_000_000
 MAGIC, ENDING = b"PLVTOK01", b"PLVTOKEN"
 _FILE = struct.Struct(">QQQ")  # number, ids, size of the directory
 _HEAD = struct.Struct("<QQQL")  # ids, words, lanes, checksum
@@ -157,7 +158,7 @@ def write_token_archive(
     Rows without an id come first, and rows that repeat one stand next to each other.  Other
     columns are ignored.  The folder holds the frequencies and files of about ``file_ids`` ids.
     """
-    dtype = UnitEncoder(tokenizer).dtype
+    dtype = shared_encoder(tokenizer).dtype
     ids = staged(tokenised(docs, tokenizer, end_id, id_col, text_col).select("doc_id", "ids"), "tokens")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -202,7 +203,8 @@ def read_token_archive(spark: SparkSession, path: str) -> DataFrame:
     """``doc_id, start, n_tokens, ids`` of every document of an archive.
 
     ``start`` counts the ids of all documents before it, and ``ids`` are little-endian 32-bit
-    integers.  The running total over files has a row of two numbers for each file.
+    integers.  The running total over files has a row of two numbers for each file; it is sent
+    to all tasks for up to ``BROADCAST_FILES`` files, and joined by a shuffle beyond.
     """
     table = spark.sparkContext.broadcast(_load_table(spark, path))
     files = read_binary_files(spark, f"{path}/tokens")
@@ -225,4 +227,6 @@ def read_token_archive(spark: SparkSession, path: str) -> DataFrame:
     heads = files.select(number(9).alias("file"), number(17).alias("n"))
     before = W.orderBy("file").rowsBetween(W.unboundedPreceding, -1)
     starts = heads.select("file", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
+    if heads.count() <= BROADCAST_FILES:
+        starts = F.broadcast(starts)
     return rows.join(starts, "file").select("doc_id", (F.col("before") + F.col("place")).alias("start"), "n_tokens", "ids")

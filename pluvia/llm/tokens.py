@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -123,3 +124,9 @@ class UnitEncoder:
                 yield np.array(self.tokenizer.encode(texts[i].as_py(), add_special_tokens=False).ids, self.dtype)
             else:
                 yield ids[cuts[i] : cuts[i + 1]]
+
+
+@lru_cache(maxsize=1)
+def shared_encoder(path: str) -> UnitEncoder:
+    """The encoder of a file, kept with its cache for the next tasks of the same worker."""
+    return UnitEncoder(path)

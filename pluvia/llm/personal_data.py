@@ -167,12 +167,9 @@ def train_span_classifier(docs: DataFrame, text_col: str = "text") -> dict[str,
     truth = estimate_truth(counts.filter("feature = 'all'"))
     yes, no = F.sum(F.col("n") * F.col("p")), F.sum(F.col("n") * (1 - F.col("p")))
     sums = counts.join(truth, "votes").groupBy("feature").agg(yes.alias("yes"), no.alias("no"))
-    every = sums.filter("feature = 'all'").select(F.col("yes").alias("all_yes"), F.col("no").alias("all_no"))
+    odds = {r[0]: r[1] for r in sums.select("feature", F.log((F.col("yes") + 1) / (F.col("no") + 1))).collect()}
     # Of the total the prior odds remain, of each feature its likelihood ratio.
-    ratio = F.log((F.col("yes") + 1) / (F.col("no") + 1))
-    prior = F.log((F.col("all_yes") + 1) / (F.col("all_no") + 1))
-    weight = F.when(F.col("feature") == "all", ratio).otherwise(ratio - prior)
-    return {r[0]: r[1] for r in sums.join(F.broadcast(every)).select("feature", weight).collect()}
+    return {name: x if name == "all" else x - odds["all"] for name, x in odds.items()}
 
 
 def find_personal_data(docs: DataFrame, weights: dict[str, float], id_col: str = "doc_id", text_col: str = "text", threshold: float = 0.95) -> DataFrame:

@@ -67,7 +67,7 @@ def test_blocks_decode_from_the_start_and_from_checkpoints(n):
         assert (token_archive.decode_block(memoryview(data), table, first)[0] == ids[first:]).all()
     if n > 2000:
         damaged = bytearray(data)
-        damaged[40] ^= 1  # in the state of the first lane
+        damaged[38] ^= 8  # in the state of the first lane
         with pytest.raises(ValueError):
             token_archive.decode_block(memoryview(bytes(damaged)), table)
 

@@ -19,7 +19,6 @@ from pluvia.functions.numbers import (
     parse_decimal,
     parse_finite_decimal,
     rounded_mean,
-    sum_input,
     trim_ws,
 )
 from pluvia.functions.text import TOKEN_PATTERN, tokens
@@ -41,7 +40,6 @@ __all__ = [
     "parse_finite_decimal",
     "parse_ymd",
     "rounded_mean",
-    "sum_input",
     "tokens",
     "trim_ws",
     "year_argument",

@@ -27,6 +27,9 @@ MEAN_INPUT_TYPE = "decimal(18,4)"
 # order in which partitions are added.
 SUM_INPUT_TYPE = "decimal(24,6)"
 
+# Type of sums that are kept and added to later.
+RUNNING_SUM_TYPE = "decimal(38,6)"
+
 
 def trim_ws(c: Column) -> Column:
     """Strip white space (including tabs and carriage returns) at both ends."""
@@ -34,8 +37,8 @@ def trim_ws(c: Column) -> Column:
 
 
 def is_blank(c: Column) -> Column:
-    """True when the text is empty or white space only."""
-    return trim_ws(c) == F.lit("")
+    """True when the text is empty or white space only, of any kind but no-break spaces."""
+    return c.rlike(r"^\p{javaWhitespace}*$")
 
 
 def parse_decimal(c: Column) -> Column:
@@ -72,9 +75,50 @@ def mean_input(c: Column) -> Column:
     return c.cast(MEAN_INPUT_TYPE)
 
 
-def sum_input(c: Column) -> Column:
-    """A measure as an exact decimal for order-independent sums."""
-    return c.cast(SUM_INPUT_TYPE)
+def running_total(c: Column) -> Column:
+    """Aggregate a measure to a struct: its ``exact`` decimal sum and its ``approx`` double sum.
+
+    ``exact`` is null when a value is too large or too fine for the decimal
+    type; ``total_value`` then takes the double sum, so every finite number
+    can be summed.
+    """
+    exact = c.try_cast(SUM_INPUT_TYPE)
+    misfit = c.isNotNull() & ~F.coalesce(exact.cast("double") == c, F.lit(False))
+    return F.struct(
+        F.when(F.count_if(misfit) == 0, F.sum(exact)).cast(RUNNING_SUM_TYPE).alias("exact"), F.sum(c).alias("approx")
+    )
+
+
+def combined_total(t: Column) -> Column:
+    """Aggregate running totals to one."""
+    every = F.count(t["exact"]) == F.count(F.lit(1))
+    return F.struct(
+        F.when(every, F.sum(t["exact"])).cast(RUNNING_SUM_TYPE).alias("exact"), F.sum(t["approx"]).alias("approx")
+    )
+
+
+def total_value(t: Column) -> Column:
+    """The value of a running total as a double."""
+    return F.coalesce(t["exact"].cast("double"), t["approx"])
+
+
+def sum_over(c: Column, window) -> Column:
+    """The sum of a measure over a window, exact where every value allows it, as a double."""
+    exact = c.try_cast(SUM_INPUT_TYPE)
+    misfit = c.isNotNull() & ~F.coalesce(exact.cast("double") == c, F.lit(False))
+    fits = F.count_if(misfit).over(window) == 0
+    return F.when(fits, F.sum(exact).over(window).cast("double")).otherwise(F.sum(c).over(window))
+
+
+def mean_total(c: Column) -> Column:
+    """Aggregate a measure for ``mean_of_total``: as ``running_total``, of values rounded to four places."""
+    exact = c.try_cast(MEAN_INPUT_TYPE)
+    return F.struct(F.when(F.count(exact) == F.count(c), F.sum(exact)).alias("exact"), F.sum(c).alias("approx"))
+
+
+def mean_of_total(t: Column, n: Column, places: int) -> Column:
+    """The mean of a ``mean_total``, rounded half away from zero to ``places`` decimals."""
+    return F.coalesce(rounded_mean(t["exact"], n, places), F.round(t["approx"] / F.nullif(n, F.lit(0)), places))
 
 
 def rounded_mean(total: Column, n: Column, places: int) -> Column:
@@ -96,8 +140,8 @@ def rounded_mean(total: Column, n: Column, places: int) -> Column:
 
 
 def exact_mean(total: Column, n: Column) -> Column:
-    """Unrounded mean of a decimal sum, as a double."""
-    return F.when(n > 0, (total / n).cast("double"))
+    """Unrounded mean of a sum, as a double."""
+    return F.when(n > 0, total.cast("double") / n)
 
 
 def double_text(c: Column) -> Column:

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pluvia.functions.numbers import sum_input
+from pluvia.functions.numbers import combined_total, running_total, total_value
 from pluvia.schema import MEASURES, TEMPERATURES
 from pluvia.sources.observations import (
     classify_observation_lines,
@@ -33,19 +33,11 @@ def station_day_sums(observations: DataFrame) -> DataFrame:
     ``missing_max``, ``missing_min``, ``missing_avg``.  No validity filter.
     """
     sums = observations.groupBy("station", "obs_date").agg(
-        *[F.sum(sum_input(F.coalesce(F.col(m), F.lit(0.0)))).alias(m) for m in MEASURES],
+        *[total_value(running_total(F.coalesce(F.col(m), F.lit(0.0)))).alias(m) for m in MEASURES],
         F.count(F.lit(1)).alias("lines"),
         *[(F.count(m) == 0).alias("missing_" + m.split("_")[0]) for m in TEMPERATURES],
     )
-    return sums.select(
-        "station",
-        "obs_date",
-        *[F.col(m).cast("double").alias(m) for m in MEASURES],
-        "lines",
-        "missing_max",
-        "missing_min",
-        "missing_avg",
-    )
+    return sums
 
 
 def valid_day(temp_floor: float = 0.0):
@@ -57,11 +49,19 @@ def valid_day(temp_floor: float = 0.0):
     return cond
 
 
+def has_readings():
+    """Predicate: every temperature was read at least once on the day."""
+    return ~(F.col("missing_max") | F.col("missing_min") | F.col("missing_avg"))
+
+
 def merge_days(observations: DataFrame, temp_floor: float = 0.0) -> DataFrame:
-    """Daily table from typed observation rows: sums per station-day, valid days only."""
+    """Daily table from typed observation rows: sums per station-day, valid days only.
+
+    A day needs a reading of every temperature, whatever the floor.
+    """
     return (
         station_day_sums(observations)
-        .where(valid_day(temp_floor))
+        .where(valid_day(temp_floor) & has_readings())
         .select("station", "obs_date", *MEASURES)
     )
 
@@ -89,7 +89,7 @@ def rejected_station_days(
     the day carried that measure.
     """
     sums = station_day_sums(parse_observations(lines, prefix, keep=()))
-    return sums.where(~valid_day(temp_floor)).select(
+    return sums.where(~(valid_day(temp_floor) & has_readings())).select(
         "station", "obs_date", *TEMPERATURES, "missing_max", "missing_min", "missing_avg"
     )
 
@@ -104,7 +104,10 @@ def repeated_lines(lines: DataFrame) -> DataFrame:
     ok = classify_observation_lines(lines.select("src_file", "value")).where(
         F.col("status") == "ok"
     )
-    per_file = ok.groupBy("value", "src_file").agg(F.count(F.lit(1)).alias("n"))
+    # Texts are counted by their hash first, so that only possible repeats are shuffled whole.
+    hashed = ok.select("value", "src_file", F.xxhash64("value").alias("_h"))
+    again = hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("_h")
+    per_file = hashed.join(again, "_h", "left_semi").groupBy("value", "src_file").agg(F.count(F.lit(1)).alias("n"))
     return (
         per_file.groupBy("value")
         .agg(F.sum("n").alias("occurrences"), F.count(F.lit(1)).alias("files"))
@@ -129,14 +132,14 @@ def late_line_audit(lines: DataFrame, prefix: str | None = None, temp_floor: flo
     kept = keep_station_prefix(lines, prefix).select("value", "arrived_at")
     obs = classify_observation_lines(kept, keep_value=False).where(F.col("status") == "ok")
     per_delivery = obs.groupBy("station", "obs_date", "arrived_at").agg(
-        *[F.sum(sum_input(F.coalesce(F.col(t), F.lit(0.0)))).alias(t) for t in TEMPERATURES]
+        *[running_total(F.coalesce(F.col(t), F.lit(0.0))).alias(t) for t in TEMPERATURES]
     )
     per_day = per_delivery.groupBy("station", "obs_date").agg(
         F.count(F.lit(1)).alias("deliveries"),
         F.min("arrived_at").alias("first_arrival"),
         F.max("arrived_at").alias("last_arrival"),
         F.min_by(F.struct(*TEMPERATURES), F.col("arrived_at")).alias("_first"),
-        *[F.sum(t).alias(t) for t in TEMPERATURES],
+        *[combined_total(F.col(t)).alias(t) for t in TEMPERATURES],
     )
     floor = F.lit(temp_floor)
     late = per_day.where(F.col("deliveries") > 1).select(
@@ -145,8 +148,8 @@ def late_line_audit(lines: DataFrame, prefix: str | None = None, temp_floor: flo
         "deliveries",
         "first_arrival",
         "last_arrival",
-        *[F.col("_first")[t].cast("double").alias("first_" + t.split("_")[0]) for t in TEMPERATURES],
-        *[F.col(t).cast("double").alias(t) for t in TEMPERATURES],
+        *[total_value(F.col("_first")[t]).alias("first_" + t.split("_")[0]) for t in TEMPERATURES],
+        *[total_value(F.col(t)).alias(t) for t in TEMPERATURES],
     )
     first_ok = (F.col("first_max") > floor) & (F.col("first_min") > floor) & (F.col("first_avg") > floor)
     return late.withColumn("valid_first", first_ok).withColumn("valid_final", valid_day(temp_floor))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pluvia.functions.numbers import exact_mean, mean_input, rounded_mean, sum_input
+from pluvia.functions.numbers import exact_mean, mean_of_total, mean_total, sum_over
 from pluvia.schema import REPORT_MEASURES
 
 
@@ -32,7 +32,7 @@ def calendar_day_climatology(daily: DataFrame) -> DataFrame:
         )
         .agg(
             F.count(F.lit(1)).alias("years"),
-            *[F.sum(mean_input(F.col(m))).alias("_s_" + m) for m in REPORT_MEASURES],
+            *[mean_total(F.col(m)).alias("_s_" + m) for m in REPORT_MEASURES],
         )
         .select(
             "station",
@@ -40,7 +40,7 @@ def calendar_day_climatology(daily: DataFrame) -> DataFrame:
             "day",
             "years",
             *[
-                rounded_mean(F.col("_s_" + m), F.col("years"), places.get(m, 1)).alias(m)
+                mean_of_total(F.col("_s_" + m), F.col("years"), places.get(m, 1)).alias(m)
                 for m in REPORT_MEASURES
             ],
         )
@@ -55,7 +55,7 @@ def daily_temperature_anomaly(daily: DataFrame) -> DataFrame:
     ``(station, month, day)`` computes it with one exchange and no join.
     """
     w = Window.partitionBy("station", F.month("obs_date"), F.dayofmonth("obs_date"))
-    clim = exact_mean(F.sum(sum_input(F.col("avg_temp"))).over(w), F.count(F.lit(1)).over(w))
+    clim = exact_mean(sum_over(F.col("avg_temp"), w), F.count(F.lit(1)).over(w))
     return (
         daily.select("station", "obs_date", "avg_temp")
         .withColumn("clim_avg", clim)
@@ -81,7 +81,7 @@ def forecast_backtest(daily: DataFrame) -> DataFrame:
     )
     earlier_n = F.count(F.lit(1)).over(w)
     forecasts = [
-        exact_mean(F.sum(sum_input(F.col(m))).over(w), earlier_n).alias("_f_" + m)
+        exact_mean(sum_over(F.col(m), w), earlier_n).alias("_f_" + m)
         for m in REPORT_MEASURES
     ]
     scored = daily.select("station", *REPORT_MEASURES, *forecasts).where(

@@ -2,78 +2,22 @@
 
 A request table can ask for one date far more often than others.  Joined on
 that key, every matching pair would meet in one task.  ``skew_safe_join``
-finds the hot keys of the many side with one small aggregation (at most
-``1 / hot_share`` keys can be hot, so the list brought back is bounded
-whatever the data size), spreads their rows over ``salts`` buckets, and
-copies only the hot keys' rows of the other side into each bucket.  Cold
-keys join as usual.
+spreads the rows of every key over a fixed number of buckets and copies the
+other side, which has a bounded number of rows for each key, into all of them.
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def hot_keys(
-    df: DataFrame, keys: list[str], hot_share: float = 0.01, min_rows: int = 100_000
-) -> list[tuple]:
-    """Key values with at least ``hot_share`` of the rows and ``min_rows`` rows.
-
-    At most ``1 / hot_share`` values qualify, so collecting them is bounded.
-    """
-    total = df.count()
-    threshold = max(min_rows, math.ceil(hot_share * total), 1)
-    if total < threshold:
-        return []
-    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    hot = counts.where(F.col("_n") >= threshold).select(*keys)
-    return [tuple(r) for r in hot.limit(int(1 / hot_share) + 1).collect()]
-
-
-def _is_hot(keys: list[str], values: list[tuple]) -> Column:
-    if not values:
-        return F.lit(False)
-    if len(keys) == 1:
-        return F.col(keys[0]).isin([v[0] for v in values])
-    cond = F.lit(False)
-    for v in values:
-        match = F.lit(True)
-        for k, x in zip(keys, v):
-            match = match & (F.col(k) == F.lit(x))
-        cond = cond | match
-    return cond
-
-
-def skew_safe_join(
-    many: DataFrame,
-    other: DataFrame,
-    keys: list[str],
-    spread_by: str,
-    hot_share: float = 0.01,
-    salts: int = 32,
-    min_rows: int = 100_000,
-) -> DataFrame:
-    """Inner join of ``many`` and ``other`` on ``keys``, splitting hot keys.
+def skew_safe_join(many: DataFrame, other: DataFrame, keys: list[str], spread_by: str, salts: int = 8) -> DataFrame:
+    """Inner join of ``many`` and ``other`` on ``keys``, with each key split into ``salts`` buckets.
 
     ``spread_by`` is a column of ``many`` that varies within a key (such as a
-    request id); its hash picks the bucket of a hot row.  Without hot keys
-    this is a plain join, left to adaptive execution.
+    request id); its hash picks a row's bucket.
     """
-    hot = hot_keys(many, keys, hot_share, min_rows)
-    if not hot:
-        return many.join(other, keys, "inner")
-    is_hot = _is_hot(keys, hot)
-    left = many.withColumn(
-        "_salt",
-        F.when(is_hot, F.pmod(F.xxhash64(F.col(spread_by)), F.lit(salts))).otherwise(F.lit(0)),
-    )
-    right = other.withColumn(
-        "_salt",
-        F.explode(
-            F.when(is_hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
-        ),
-    )
+    left = many.withColumn("_salt", F.pmod(F.xxhash64(F.col(spread_by)), F.lit(salts)).cast("int"))
+    right = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return left.join(right, [*keys, "_salt"], "inner").drop("_salt")

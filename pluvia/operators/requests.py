@@ -15,12 +15,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pluvia.functions.dates import DEFAULT_YEAR_RANGE, YEAR_PATTERN, month_day_key, parse_ymd
-from pluvia.functions.numbers import mean_input, rounded_mean, trim_ws
+from pluvia.functions.numbers import mean_of_total, mean_total, trim_ws
 from pluvia.operators.forecast import WEEK_DAYS
 from pluvia.operators.joins import skew_safe_join
-from pluvia.operators.summaries import monthly_summary_all_years
+from pluvia.operators.summaries import monthly_summary_all_years, yearly_summary
 from pluvia.schema import REPORT_MEASURES
-from pluvia.session import checkpoint_reliably
 
 DATE_CHOICES = (1, 4, 5)
 YEAR_CHOICE = 3
@@ -86,7 +85,7 @@ def requested_date_lookups(requests: DataFrame, daily: DataFrame) -> DataFrame:
 
 def _calendar_sums(daily: DataFrame, keys: list) -> DataFrame:
     return daily.groupBy(*keys).agg(
-        *[F.sum(mean_input(F.col(m))).alias("_s_" + m) for m in REPORT_MEASURES],
+        *[mean_total(F.col(m)).alias("_s_" + m) for m in REPORT_MEASURES],
         F.count(F.lit(1)).alias("_n"),
     )
 
@@ -94,7 +93,7 @@ def _calendar_sums(daily: DataFrame, keys: list) -> DataFrame:
 def _rounded(precipitation_places: int) -> list:
     places = {"precipitation": precipitation_places}
     return [
-        rounded_mean(F.col("_s_" + m), F.col("_n"), places.get(m, 1)).alias(m)
+        mean_of_total(F.col("_s_" + m), F.col("_n"), places.get(m, 1)).alias(m)
         for m in REPORT_MEASURES
     ]
 
@@ -166,19 +165,13 @@ def _key_text(c):
     return F.date_format(c, "yyyy/MM/dd")
 
 
-def menu_requests(requests: DataFrame, daily: DataFrame) -> DataFrame:
-    """Serve every menu request: its verdict and the answer it gets.
-
-    Returns ``request_id, choice, valid, reason, answer, answer_rows``.
-    ``answer`` names the result that serves the request (``date
-    2000/01/01``, ``yearly``, ``year 1996``, ``forecast 2027/01/01``, ``week
-    2026/12/29``) and ``answer_rows`` is the number of rows that result has
-    (0 when there is no data, null for an invalid request).  Each distinct
-    answer is computed once, however many requests share it, and requests
-    are matched to answers with a join on a table of at most one row per
-    distinct argument, so a popular argument costs no more than a rare one.
+def request_answers(requests: DataFrame) -> DataFrame:
+    """``request_id, choice, valid, reason, answer``: the answer that serves each request.
+
+    ``answer`` is a key of ``menu_requests`` (``date 2000/01/01``, ``yearly``,
+    ``year 1996``, ``forecast 2027/01/01``, ``week 2026/12/29``), null for an
+    invalid request.
     """
-    classified = classify_requests(requests)
     key = (
         F.when(~F.col("valid"), F.lit(None))
         .when(F.col("choice") == 1, F.concat(F.lit("date "), _key_text(F.col("req_date"))))
@@ -187,73 +180,33 @@ def menu_requests(requests: DataFrame, daily: DataFrame) -> DataFrame:
         .when(F.col("choice") == 4, F.concat(F.lit("forecast "), _key_text(F.col("req_date"))))
         .when(F.col("choice") == 5, F.concat(F.lit("week "), _key_text(F.col("req_date"))))
     )
-    served = classified.withColumn("answer", key)
-    valid = served.where(F.col("valid"))
-    # One pass over the daily table: rows per station and day, read by every
-    # kind of answer below.
-    per_day = checkpoint_reliably(
-        daily.groupBy("station", "obs_date").agg(F.count(F.lit(1)).alias("rows"))
-    )
-    dated = per_day.select("station", "obs_date", "rows", month_day_key(F.col("obs_date")).alias("md"))
-
-    dates = valid.where(F.col("choice") == 1).select(F.col("req_date").alias("obs_date")).distinct()
-    by_date = (
-        dated.join(dates, "obs_date", "left_semi")
-        .groupBy("obs_date")
-        .agg(F.sum("rows").alias("answer_rows"))
-        .select(F.concat(F.lit("date "), _key_text(F.col("obs_date"))).alias("answer"), "answer_rows")
-    )
-    yearly = (
-        dated.select("station", F.year("obs_date").alias("year"))
-        .distinct()
-        .agg(F.count(F.lit(1)).alias("answer_rows"))
-        .select(F.lit("yearly").alias("answer"), "answer_rows")
-    )
-    # Valid years (at most 58) and calendar days (at most 366) are broadcast.
-    years = valid.where(F.col("choice") == 3).select(F.col("req_year").alias("year")).distinct()
-    by_year = (
-        dated.withColumn("year", F.year("obs_date"))
-        .join(F.broadcast(years), "year", "left_semi")
-        .select("station", "year", F.month("obs_date").alias("month"))
-        .distinct()
-        .groupBy("year")
-        .agg(F.count(F.lit(1)).alias("answer_rows"))
-        .select(F.concat(F.lit("year "), F.col("year").cast("string")).alias("answer"), "answer_rows")
-    )
-    days = valid.where(F.col("choice") == 4).select(
-        "req_date", month_day_key(F.col("req_date")).alias("md")
-    ).distinct()
-    stations_by_md = (
-        dated.join(F.broadcast(days.select("md").distinct()), "md", "left_semi")
-        .select("station", "md")
-        .distinct()
-        .groupBy("md")
-        .agg(F.count(F.lit(1)).alias("answer_rows"))
-    )
-    by_day = days.join(F.broadcast(stations_by_md), "md", "inner").select(
-        F.concat(F.lit("forecast "), _key_text(F.col("req_date"))).alias("answer"), "answer_rows"
-    )
-    history = dated.select("md").distinct()
-    starts = valid.where(F.col("choice") == 5).select("req_date").distinct()
-    by_week = (
-        starts.select(
-            "req_date",
-            F.explode(
-                F.sequence(F.col("req_date"), F.date_add(F.col("req_date"), WEEK_DAYS - 1))
-            ).alias("target"),
-        )
-        .select("req_date", month_day_key(F.col("target")).alias("md"))
-        .join(F.broadcast(history), "md", "left_semi")
-        .groupBy("req_date")
-        .agg(F.count(F.lit(1)).alias("answer_rows"))
-        .select(F.concat(F.lit("week "), _key_text(F.col("req_date"))).alias("answer"), "answer_rows")
-    )
-    answers = by_date.unionByName(yearly).unionByName(by_year).unionByName(by_day).unionByName(by_week)
-    return served.join(answers, "answer", "left").select(
-        "request_id",
-        "choice",
-        "valid",
-        "reason",
-        "answer",
-        F.when(F.col("valid"), F.coalesce(F.col("answer_rows"), F.lit(0))).alias("answer_rows"),
+    return classify_requests(requests).select("request_id", "choice", "valid", "reason", key.alias("answer"))
+
+
+def menu_requests(requests: DataFrame, daily: DataFrame) -> DataFrame:
+    """The rows of every answer that the menu requests ask for, each answer once.
+
+    Returns ``answer, station, day, year, month, max_temp, min_temp, avg_temp,
+    precipitation, rainy_days``; columns that a kind of answer does not have are
+    null.  ``request_answers`` gives the answer of each request, so an answer
+    that is asked for a million times is neither computed nor stored again.
+    """
+    valid = request_answers(requests).where("valid").select("answer", "choice").distinct()
+    # The distinct answers, written as requests, are served by the same jobs.
+    asked = valid.select(F.col("answer").alias("request_id"), "choice", F.element_at(F.split("answer", " "), -1).alias("arg"))
+    wanted = asked.where("choice = 2").select("request_id")  # one row at most
+    yearly = yearly_summary(daily).withColumn("request_id", F.lit("yearly")).join(wanted, "request_id", "left_semi")
+    parts = [
+        requested_date_lookups(asked, daily).withColumnRenamed("obs_date", "day"),
+        yearly,
+        requested_monthly_summaries(asked, daily),
+        requested_day_forecasts(asked, daily).withColumnRenamed("forecast_date", "day"),
+        requested_week_forecasts(asked, daily).withColumnRenamed("forecast_date", "day"),
+    ]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part, allowMissingColumns=True)
+    return out.select(
+        F.col("request_id").alias("answer"),
+        "station", "day", "year", "month", "max_temp", "min_temp", "avg_temp", "precipitation", "rainy_days",
     )

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pluvia.functions.dates import DEFAULT_YEAR_RANGE, date_argument, year_argument
-from pluvia.functions.numbers import mean_input, rounded_mean, sum_input
+from pluvia.functions.numbers import mean_of_total, mean_total, running_total, total_value
 from pluvia.schema import REPORT_MEASURES
 
 
@@ -23,7 +23,7 @@ def _stat_aggregates() -> list[Column]:
     return [
         F.max("max_temp").alias("max_temp"),
         F.min("min_temp").alias("min_temp"),
-        F.sum(mean_input(F.col("avg_temp"))).alias("_avg_sum"),
+        mean_total(F.col("avg_temp")).alias("_avg_sum"),
         F.count("avg_temp").alias("_n"),
         F.count_if(F.col("precipitation") > 0).alias("rainy_days"),
     ]
@@ -33,7 +33,7 @@ def _stat_columns() -> list[Column]:
     return [
         "max_temp",
         "min_temp",
-        rounded_mean(F.col("_avg_sum"), F.col("_n"), 1).alias("avg_temp"),
+        mean_of_total(F.col("_avg_sum"), F.col("_n"), 1).alias("avg_temp"),
         "rainy_days",
     ]
 
@@ -146,7 +146,7 @@ def monthly_rain_totals(daily: DataFrame) -> DataFrame:
     return daily.groupBy(
         "station", F.year("obs_date").alias("year"), F.month("obs_date").alias("month")
     ).agg(
-        F.sum(sum_input(F.col("precipitation"))).cast("double").alias("total_precipitation"),
+        total_value(running_total(F.col("precipitation"))).alias("total_precipitation"),
         F.max("precipitation").alias("wettest_day"),
         F.count_if(F.col("precipitation") > 0).alias("rainy_days"),
         F.count(F.lit(1)).alias("days"),

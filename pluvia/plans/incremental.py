@@ -29,58 +29,66 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
+from pluvia.functions.numbers import combined_total, running_total, total_value
 from pluvia.operators import words
 from pluvia.operators.cleaning import valid_day
 from pluvia.schema import DAILY, MEASURES
+from pluvia.session import checkpoint_reliably
 from pluvia.sinks import write_table
 from pluvia.sources.observations import parse_observations
+from pluvia.sources.tables import read_if_exists
 
-# Exact type of the running sums.
-RUNNING_SUM_TYPE = "decimal(38,6)"
 
 
-def _current(spark: SparkSession, store: str) -> tuple[int, set[str]]:
-    """Newest logged version and the batch ids merged into it (0 and {} if none)."""
-    try:
-        log = spark.read.parquet(f"{store}/log")
-    except AnalysisException:
-        return 0, set()
-    rows = log.select("version", "batch_id").collect()  # one small row per merged batch
-    if not rows:
-        return 0, set()
-    return max(int(r["version"]) for r in rows), {r["batch_id"] for r in rows}
+def _complete_log(spark: SparkSession, store: str) -> DataFrame | None:
+    """The log rows of all versions whose log is complete, or None for a new store.
 
+    Every row tells how many its version has; a version that lacks some was
+    interrupted or damaged and does not count.
+    """
+    log = read_if_exists(spark, f"{store}/log")
+    if log is None:
+        return None
+    whole = log.groupBy("version").agg(F.count(F.lit(1)).alias("n"), F.max("entries").alias("all")).where("n = all")
+    return log.join(whole.select("version"), "version", "left_semi")
 
-def _read_version(spark: SparkSession, store: str, version: int) -> DataFrame:
-    return spark.read.parquet(f"{store}/data/version={version}")
+
+def _write_log(spark: SparkSession, store: str, version: int, rows: list[tuple]) -> None:
+    """Write a version's log as one file, which is there as a whole or not at all."""
+    log = spark.createDataFrame([(*r, len(rows)) for r in rows], "batch_id string, year int, data_version int, entries long")
+    write_table(log.coalesce(1), f"{store}/log/version={version}")
+
+
+def _newest(log: DataFrame | None) -> int:
+    return int(log.agg(F.max("version")).first()[0] or 0) if log is not None else 0
 
 
-def _commit(spark: SparkSession, store: str, version: int, table: DataFrame, batch_id: str) -> None:
-    write_table(table, f"{store}/data/version={version}")
-    log = spark.createDataFrame([(batch_id,)], "batch_id string")
-    write_table(log, f"{store}/log/version={version}")
+def _is_merged(log: DataFrame | None, batch_id: str) -> bool:
+    return log is not None and not log.where(F.col("batch_id") == batch_id).isEmpty()
+
+
+def _read_version(spark: SparkSession, store: str, version: int) -> DataFrame:
+    return spark.read.parquet(f"{store}/data/version={version}")
 
 
 def _merge(
     spark: SparkSession, store: str, batch: DataFrame, batch_id: str, combine
 ) -> bool:
-    version, ids = _current(spark, store)
-    if batch_id in ids:
+    log = _complete_log(spark, store)
+    if _is_merged(log, batch_id):
         return False
+    version = _newest(log)
     merged = batch if version == 0 else combine(_read_version(spark, store, version), batch)
-    _commit(spark, store, version + 1, merged, batch_id)
+    write_table(merged, f"{store}/data/version={version + 1}")
+    _write_log(spark, store, version + 1, [(batch_id, None, None)])
     return True
 
 
 def _day_sums(lines: DataFrame, prefix: str | None) -> DataFrame:
     obs = parse_observations(lines, prefix, keep=())
     return obs.groupBy("station", "obs_date").agg(
-        *[
-            F.sum(F.coalesce(F.col(m), F.lit(0.0)).cast(RUNNING_SUM_TYPE)).cast(RUNNING_SUM_TYPE).alias(m)
-            for m in MEASURES
-        ],
+        *[running_total(F.coalesce(F.col(m), F.lit(0.0))).alias(m) for m in MEASURES],
         F.count(F.lit(1)).alias("lines"),
     )
 
@@ -90,24 +98,16 @@ def _add_day_sums(stored: DataFrame, new: DataFrame) -> DataFrame:
         stored.select("station", "obs_date", *MEASURES, "lines")
         .unionByName(new)
         .groupBy("station", "obs_date")
-        .agg(*[F.sum(m).cast(RUNNING_SUM_TYPE).alias(m) for m in MEASURES], F.sum("lines").alias("lines"))
+        .agg(*[combined_total(F.col(m)).alias(m) for m in MEASURES], F.sum("lines").alias("lines"))
     )
 
 
-def _daily_manifest(spark: SparkSession, store: str) -> tuple[int, set[str], dict[int, int]]:
-    """Newest logged version, merged batch ids, and year -> data version."""
-    try:
-        log = spark.read.parquet(f"{store}/log")
-    except AnalysisException:
-        return 0, set(), {}
-    # One row per merged batch, then the newest version's years: small.
-    merged = log.select("version", "batch_id").distinct().collect()
-    if not merged:
-        return 0, set(), {}
-    newest = max(int(r["version"]) for r in merged)
-    rows = log.where((F.col("version") == newest) & F.col("year").isNotNull())
-    years = {int(r["year"]): int(r["data_version"]) for r in rows.select("year", "data_version").collect()}
-    return newest, {r["batch_id"] for r in merged}, years
+def _data_versions(log: DataFrame | None) -> dict[int, int]:
+    """For each calendar year the version that holds it, by the newest log."""
+    if log is None:
+        return {}
+    rows = log.where((F.col("version") == _newest(log)) & F.col("year").isNotNull())
+    return {int(r["year"]): int(r["data_version"]) for r in rows.select("year", "data_version").collect()}
 
 
 def _year_paths(store: str, years: dict[int, int], which) -> list[str]:
@@ -122,10 +122,11 @@ def upsert_daily_batch(
     Only the years the batch touches are read and rewritten.  Returns False
     when the batch was merged before (nothing is done).
     """
-    version, ids, years = _daily_manifest(spark, store)
-    if batch_id in ids:
+    log = _complete_log(spark, store)
+    if _is_merged(log, batch_id):
         return False
-    batch = _day_sums(lines, prefix)
+    version, years = _newest(log), _data_versions(log)
+    batch = checkpoint_reliably(_day_sums(lines, prefix))  # read for its years and again for the merge
     # Calendar years touched by the batch: a short list whatever the data size.
     touched = {r[0] for r in batch.select(F.year("obs_date")).distinct().collect()}
     merged = batch
@@ -140,22 +141,21 @@ def upsert_daily_batch(
             partition_by=["year"],
         )
     manifest = {**years, **{y: new_version for y in touched}}
-    log_rows = [(batch_id, y, v) for y, v in sorted(manifest.items())] or [(batch_id, None, None)]
-    log = spark.createDataFrame(log_rows, "batch_id string, year int, data_version int")
-    write_table(log, f"{store}/log/version={new_version}")
+    _write_log(spark, store, new_version, [(batch_id, y, v) for y, v in sorted(manifest.items())] or [(batch_id, None, None)])
     return True
 
 
 def read_daily_store(spark: SparkSession, store: str) -> DataFrame:
     """The current daily table: qualifying station-days of the newest version."""
-    version, _, years = _daily_manifest(spark, store)
-    if version == 0:
+    log = _complete_log(spark, store)
+    years = _data_versions(log)
+    if _newest(log) == 0:
         raise FileNotFoundError(f"no daily store at {store}")
     paths = _year_paths(store, years, years)
     if not paths:
         return spark.createDataFrame([], DAILY)
     sums = spark.read.parquet(*paths).select(
-        "station", "obs_date", *[F.col(m).cast("double").alias(m) for m in MEASURES]
+        "station", "obs_date", *[total_value(F.col(m)).alias(m) for m in MEASURES]
     )
     return sums.where(valid_day()).select("station", "obs_date", *MEASURES)
 
@@ -167,7 +167,7 @@ def merge_word_count_batch(spark: SparkSession, store: str, lines: DataFrame, ba
 
 def read_word_count_store(spark: SparkSession, store: str) -> DataFrame:
     """The current ``word, count`` table."""
-    version, _ = _current(spark, store)
+    version = _newest(_complete_log(spark, store))
     if version == 0:
         raise FileNotFoundError(f"no word-count store at {store}")
     return _read_version(spark, store, version).select("word", "count")

@@ -8,6 +8,8 @@ result.  Arguments are checked before any data is read.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -75,12 +77,12 @@ def clean_to_table(
     else:
         lines = read_table(spark, lines_path, ["src_file", "line_no", "value"])
     daily = clean_strict(lines, prefix) if strict else cleaning.clean_observations(lines, prefix)
-    if quarantine_path:
-        write_quarantine(observation_quarantine(lines, prefix), quarantine_path)
     try:
         write_daily(daily, out_path, layout)
     except Exception as exc:
         _raise_malformed(exc)
+    if quarantine_path:  # after the table, so that a refused strict run writes nothing
+        write_quarantine(observation_quarantine(lines, prefix), quarantine_path)
 
 
 def word_count_to_folder(spark: SparkSession, args: list[str], text_input: bool = False) -> DataFrame | None:
@@ -110,8 +112,13 @@ def read_word_counts(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_archived_daily(spark: SparkSession, path: str) -> DataFrame:
-    """Daily rows from either a text archive or a table split by year."""
-    df = spark.read.parquet(path)
+    """Daily rows from a line table, a table split by year, or a folder of text lines."""
+    try:
+        df = spark.read.parquet(path)
+    except Exception as exc:
+        if not re.search("is not a Parquet file|CANNOT_READ_FILE_FOOTER|UNABLE_TO_INFER_SCHEMA", str(exc)):
+            raise
+        df = spark.read.text(path)
     if "value" in df.columns:
         return daily_source.parse_daily(df.select("value"))
     return df

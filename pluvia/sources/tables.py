@@ -9,40 +9,30 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-
-# Inputs scanning as fewer partitions than this (and than the cores) are
-# spread; anything larger is already parallel enough.
-SPREAD_PARTITIONS = 64
+from pyspark.sql.utils import AnalysisException
 
 
 def read_table(
-    spark: SparkSession, path: str, columns: list[str] | None = None, spread: bool = True
+    spark: SparkSession, path: str, columns: list[str] | None = None, partitions: int | None = None
 ) -> DataFrame:
     """Read a Parquet table, keeping only ``columns`` when given.
 
-    With ``spread``, a table that scans as only a few partitions (a small
-    file with a single row group) is dealt round-robin over up to
-    ``SPREAD_PARTITIONS`` cores, so the parse that follows runs in parallel.
-    A table that already scans as that many partitions is left as it is, so
-    a large table never pays a shuffle of its raw text; filters still reach
-    the scan below the exchange.
+    With ``partitions``, rows are dealt over that many tasks first, which
+    helps where a table is one small file and the work on its rows is heavy.
     """
     df = spark.read.parquet(path)
     if columns:
         df = df.select(*columns)
-    if spread:
-        target = min(_cores(spark) or 0, SPREAD_PARTITIONS)
-        if target and df.rdd.getNumPartitions() < target:
-            df = df.repartition(target)
-    return df
+    return df.repartition(partitions) if partitions else df
 
 
-def _cores(spark: SparkSession) -> int | None:
-    """Default parallelism of the cluster, or None where it is not exposed."""
+def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
+    """Read a Parquet folder, or None if there is none; any other error is raised."""
     try:
-        return spark.sparkContext.defaultParallelism
-    except Exception:  # sessions without a local SparkContext do not expose it
+        return spark.read.parquet(path)
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 

@@ -9,9 +9,8 @@ The input is a folder that receives Parquet files of observation lines
   ``read_clean_stream`` gives the current daily table.
 * ``start_quarantine_stream`` appends short and malformed lines to a table,
   once per ``(src_file, line_no)`` even when a file is delivered twice.
-* ``start_yearly_stream`` keeps per-station, per-year statistics current
-  with a custom stateful operator: the state of a (station, year) is its at
-  most 366 day sums, so updating a year touches only that year.
+* ``start_yearly_stream`` keeps the day sums of all stations in the same way;
+  ``read_yearly_stream`` summarises the current daily table by year.
 
 All three resume from their checkpoint after a stop, without losing or
 repeating a line.
@@ -19,17 +18,15 @@ repeating a line.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from contextlib import contextmanager
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from pluvia.functions.numbers import running_total, total_value
 from pluvia.operators.cleaning import valid_day
+from pluvia.operators.summaries import yearly_summary
 from pluvia.schema import MEASURES, OBS_LINES
 from pluvia.sources.observations import classify_observation_lines, keep_station_prefix
 from pluvia.streaming.changelog import change_writer, latest
@@ -37,18 +34,6 @@ from pluvia.streaming.changelog import change_writer, latest
 # Large state (one entry per station-day) belongs in RocksDB, off the heap.
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-# Copies of a delivered file carry the same arrival time; they are dropped
-# while the watermark is within this delay of it.
-DUPLICATE_DELAY = "7 days"
-
-# A stream's first watermark is the epoch, so event times before 1970 would
-# count as late and be dropped.  The event time is the arrival time moved
-# forward by a fixed offset: order and equality are unchanged.
-EVENT_TIME_OFFSET_YEARS = 1000
-
-# Running sums are kept in millionths, as exact integers.
-MICRO = 1_000_000
-
 
 @contextmanager
 def state_partitions_for_start(spark: SparkSession, partitions: int | None):
@@ -112,7 +97,7 @@ def start_clean_stream(
         F.col("status") == "ok"
     )
     sums = ok.groupBy("station", "obs_date").agg(
-        *[F.sum(F.coalesce(F.col(m), F.lit(0.0)).cast("decimal(24,6)")).alias(m) for m in MEASURES],
+        *[running_total(F.coalesce(F.col(m), F.lit(0.0))).alias(m) for m in MEASURES],
         F.count(F.lit(1)).alias("lines"),
     )
     writer = (
@@ -126,7 +111,7 @@ def start_clean_stream(
 def read_clean_stream(spark: SparkSession, table: str) -> DataFrame:
     """The current daily table kept by ``start_clean_stream``."""
     days = latest(spark, table, ["station", "obs_date"]).select(
-        "station", "obs_date", *[F.col(m).cast("double").alias(m) for m in MEASURES]
+        "station", "obs_date", *[total_value(F.col(m)).alias(m) for m in MEASURES]
     )
     return days.where(valid_day()).select("station", "obs_date", *MEASURES)
 
@@ -139,19 +124,19 @@ def start_quarantine_stream(
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
     state_partitions: int | None = None,
+    prefix: str | None = None,
 ) -> StreamingQuery:
-    """Start appending short and malformed lines to the Parquet table ``table``."""
+    """Start appending short and malformed lines of one station prefix to the Parquet table ``table``.
+
+    Each line is remembered by its file and number for good, so a file that is
+    delivered again years later adds nothing; the state grows with bad lines only.
+    """
     use_rocksdb_state(spark)
-    lines = read_observation_stream(spark, source, max_files_per_trigger)
+    lines = keep_station_prefix(read_observation_stream(spark, source, max_files_per_trigger), prefix)
     bad = (
         classify_observation_lines(lines)
         .where(F.col("status").isin("short", "bad_date", "bad_number"))
-        .withColumn(
-            "arrival",
-            F.timestamp_add("YEAR", F.lit(EVENT_TIME_OFFSET_YEARS), F.col("arrived_at").cast("timestamp")),
-        )
-        .withWatermark("arrival", DUPLICATE_DELAY)
-        .dropDuplicatesWithinWatermark(["src_file", "line_no"])
+        .dropDuplicates(["src_file", "line_no"])
         .select("src_file", "line_no", F.col("status").alias("reason"), "value")
     )
     writer = (
@@ -168,61 +153,6 @@ def read_quarantine_stream(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.parquet(table).select("src_file", "line_no", "reason", "value")
 
 
-YEAR_STATE = (
-    "days array<int>, precipitation array<long>, max_temp array<long>, "
-    "min_temp array<long>, avg_temp array<long>"
-)
-YEAR_OUTPUT = (
-    "station string, year int, max_temp double, min_temp double, avg_temp double, "
-    "rainy_days bigint, has_days boolean"
-)
-
-
-def _year_statistics(
-    key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """Fold a batch of lines into a (station, year)'s day sums and emit its statistics.
-
-    Sums are exact integers in millionths.  The yearly mean follows the
-    batch jobs' rule: day means rounded half up to four places, averaged
-    exactly, rounded half away from zero to one place.
-    """
-    station, year = key
-    if state.exists:
-        days, *cols = state.get
-        sums = {d: [c[i] for c in cols] for i, d in enumerate(days)}
-    else:
-        sums = {}
-    for pdf in batches:
-        days, where = np.unique(pdf["day"].to_numpy(), return_inverse=True)
-        part = np.zeros((len(days), 4), dtype=np.int64)
-        np.add.at(part, where, pdf[list(MEASURES)].to_numpy(dtype=np.int64))
-        for day, row in zip(days.tolist(), part.tolist()):
-            acc = sums.setdefault(int(day), [0, 0, 0, 0])
-            for i in range(4):
-                acc[i] += row[i]
-    order = sorted(sums)
-    state.update((order, *[[sums[d][i] for d in order] for i in range(4)]))
-    valid = [sums[d] for d in order if sums[d][1] > 0 and sums[d][2] > 0 and sums[d][3] > 0]
-    if not valid:
-        out = (station, int(year), None, None, None, 0, False)
-    else:
-        four_places = [(abs(v[3]) + 50) // 100 * (1 if v[3] >= 0 else -1) for v in valid]
-        total, n = sum(four_places), len(four_places)
-        q = (2 * 10 * abs(total) + n * 10_000) // (2 * n * 10_000)
-        mean = (-1 if total < 0 else 1) * q / 10.0
-        out = (
-            station,
-            int(year),
-            max(v[1] for v in valid) / MICRO,
-            min(v[2] for v in valid) / MICRO,
-            mean,
-            sum(1 for v in valid if v[0] > 0),
-            True,
-        )
-    yield pd.DataFrame([out], columns=["station", "year", "max_temp", "min_temp", "avg_temp", "rainy_days", "has_days"])
-
-
 def start_yearly_stream(
     spark: SparkSession,
     source: str,
@@ -232,37 +162,15 @@ def start_yearly_stream(
     max_files_per_trigger: int | None = None,
     state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Start keeping every station's yearly statistics current in ``table``."""
-    use_rocksdb_state(spark)
-    lines = read_observation_stream(spark, source, max_files_per_trigger)
-    ok = classify_observation_lines(lines, keep_value=False).where(F.col("status") == "ok")
-    micro = [
-        F.round(F.coalesce(F.col(m), F.lit(0.0)).cast("decimal(24,6)") * MICRO).cast("long").alias(m)
-        for m in MEASURES
-    ]
-    rows = ok.select(
-        "station",
-        F.year("obs_date").alias("year"),
-        F.dayofyear("obs_date").alias("day"),
-        *micro,
-    )
-    stats = rows.groupBy("station", "year").applyInPandasWithState(
-        _year_statistics, YEAR_OUTPUT, YEAR_STATE, "update", GroupStateTimeout.NoTimeout
+    """Start keeping the day sums of every station, from which the yearly statistics are read."""
+    return start_clean_stream(
+        spark, source, table, checkpoint, None, available_now, max_files_per_trigger, state_partitions
     )
-    writer = (
-        stats.writeStream.outputMode("update")
-        .foreachBatch(change_writer(table, ["station", "year"]))
-        .option("checkpointLocation", checkpoint)
-    )
-    return _start(spark, writer, available_now, state_partitions)
 
 
 def read_yearly_stream(spark: SparkSession, table: str) -> DataFrame:
     """Current yearly statistics: ``station, year, max_temp, min_temp, avg_temp, rainy_days``."""
-    current = latest(spark, table, ["station", "year"])
-    return current.where(F.col("has_days")).select(
-        "station", "year", "max_temp", "min_temp", "avg_temp", "rainy_days"
-    )
+    return yearly_summary(read_clean_stream(spark, table))
 
 
 __all__ = [

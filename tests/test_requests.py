@@ -67,44 +67,43 @@ def test_answers(spark):
     assert months == [(25, 1, 22.2), (25, 2, 20.0)]
 
 
-def test_menu_counts_match_answers(spark):
+def test_menu_gives_the_answer_of_every_choice(spark):
     requests = _requests(spark)
-    daily = spark.createDataFrame(DAILY, SCHEMA)
-    menu = {r["request_id"]: r for r in req.menu_requests(requests, daily).collect()}
-    assert len(menu) == len(REQUESTS)
-    assert (menu[1]["answer"], menu[1]["answer_rows"]) == ("date 2000/01/01", 1)
-    assert (menu[2]["answer"], menu[2]["answer_rows"]) == ("date 1996/02/09", 0)
-    assert (menu[9]["answer"], menu[9]["answer_rows"]) == ("yearly", 3)
-    assert menu[23]["answer_rows"] == 3 and menu[24]["answer_rows"] == 1 and menu[25]["answer_rows"] == 2
-    assert menu[3]["answer"] is None and menu[3]["answer_rows"] is None
+    keys = {r["request_id"]: r["answer"] for r in req.request_answers(requests).collect()}
+    assert len(keys) == len(REQUESTS) and keys[3] is None
+    answers = {}
+    for r in req.menu_requests(requests, spark.createDataFrame(DAILY, SCHEMA)).collect():
+        answers.setdefault(r["answer"], []).append(r)
+    assert [r["max_temp"] for r in answers[keys[1]]] == [28.4]
+    assert keys[2] not in answers  # no data on that date
+    assert sorted((r["year"], r["rainy_days"]) for r in answers[keys[9]]) == [(1999, 0), (2000, 2), (2001, 2)]
+    assert sorted((r["month"], r["avg_temp"]) for r in answers[keys[25]]) == [(1, 22.2), (2, 20.0)]
+    assert [(r["day"], r["precipitation"]) for r in answers[keys[24]]] == [(dt.date(2025, 1, 1), 2.65)]
+    assert sorted(r["precipitation"] for r in answers[keys[23]]) == [0.0, 0.0, 2.7]
 
 
 def test_skew_safe_join_equals_plain_join(spark):
     many = spark.range(5000).select(F.col("id").alias("rid"), (F.col("id") % 7 == 0).cast("int").alias("k"))
     other = spark.createDataFrame([(0, "a"), (1, "b"), (1, "c"), (2, "d")], "k int, v string")
-    salted = skew_safe_join(many, other, ["k"], spread_by="rid", hot_share=0.1, salts=8, min_rows=1)
+    salted = skew_safe_join(many, other, ["k"], spread_by="rid", salts=8)
     plain = many.join(other, "k")
     assert sorted(salted.select("rid", "k", "v").collect()) == sorted(plain.select("rid", "k", "v").collect())
 
 
-def test_menu_counts_equal_answer_rows_on_the_tables(spark, data_dir):
+def test_menu_answers_equal_the_bulk_answers_on_the_tables(spark, data_dir):
     from pluvia.plans import jobs
 
     root = f"{data_dir}/odd"
-    menu = {r["request_id"]: r for r in jobs.menu_requests(spark, root).collect()}
+    requests = spark.read.parquet(f"{root}/weather_requests.parquet")
+    sizes = {r["answer"]: r["count"] for r in jobs.menu_requests(spark, root).groupBy("answer").count().collect()}
     counts = {}
     for query in (jobs.requested_date_lookups, jobs.requested_day_forecasts,
                   jobs.requested_week_forecasts, jobs.requested_monthly_summaries):
         for r in query(spark, root).groupBy("request_id").count().collect():
             counts[r["request_id"]] = r["count"]
-    checked = 0
-    for rid, row in menu.items():
-        if row["valid"] and row["choice"] in (1, 3, 4, 5):
-            assert row["answer_rows"] == counts.get(rid, 0), rid
-            checked += 1
-    validation = {r["request_id"]: r["reason"] for r in jobs.request_validation(spark, root).collect()}
-    assert {rid: r["reason"] for rid, r in menu.items()} == validation
-    assert checked > 100
+    served = [r for r in req.request_answers(requests).collect() if r["valid"] and r["choice"] != 2]
+    assert len(served) > 100
+    assert all(sizes.get(r["answer"], 0) == counts.get(r["request_id"], 0) for r in served)
 
 
 def test_skew_safe_join_on_two_keys(spark):
@@ -112,6 +111,6 @@ def test_skew_safe_join_on_two_keys(spark):
         F.col("id").alias("rid"), (F.col("id") % 2).alias("a"), (F.col("id") % 3 == 0).cast("long").alias("b")
     )
     other = spark.createDataFrame([(0, 1, "x"), (1, 0, "y"), (1, 1, "z"), (0, 0, "w")], "a long, b long, v string")
-    salted = skew_safe_join(many, other, ["a", "b"], spread_by="rid", hot_share=0.2, salts=4, min_rows=1)
+    salted = skew_safe_join(many, other, ["a", "b"], spread_by="rid", salts=4)
     plain = many.join(other, ["a", "b"])
     assert sorted(salted.select("rid", "v").collect()) == sorted(plain.select("rid", "v").collect())

@@ -94,12 +94,14 @@ def main(argv: list[str] | None = None) -> int:
     elif args.job == "wordcount":
         runs.word_count_to_folder(spark, args.paths, text_input=args.text)
     elif args.job == "requests":
-        from pluvia.operators.requests import menu_requests
+        from pluvia.operators.requests import menu_requests, request_answers
         from pluvia.sinks import write_table
         from pluvia.sources.tables import read_table
 
         daily = runs.read_archived_daily(spark, args.daily)
-        write_table(menu_requests(read_table(spark, args.requests), daily), args.out)
+        requests = read_table(spark, args.requests)
+        write_table(request_answers(requests), f"{args.out}/requests")
+        write_table(menu_requests(requests, daily), f"{args.out}/answers")
     elif args.job == "stream":
         from pluvia.streaming.observations import start_clean_stream
 

@@ -75,6 +75,12 @@ def mean_input(c: Column) -> Column:
     return c.cast(MEAN_INPUT_TYPE)
 
 
+def _misfit(c: Column) -> Column:
+    """Whether a number is too large for the exact sum, or has more than six places (beyond a double's noise)."""
+    millionths = c * F.lit(1e6)
+    return (F.abs(c) >= F.lit(1e17)) | (F.abs(millionths - F.rint(millionths)) > F.abs(c) * F.lit(1e-7))
+
+
 def running_total(c: Column) -> Column:
     """Aggregate a measure to a struct: its ``exact`` decimal sum and its ``approx`` double sum.
 
@@ -83,9 +89,8 @@ def running_total(c: Column) -> Column:
     can be summed.
     """
     exact = c.try_cast(SUM_INPUT_TYPE)
-    misfit = c.isNotNull() & ~F.coalesce(exact.cast("double") == c, F.lit(False))
     return F.struct(
-        F.when(F.count_if(misfit) == 0, F.sum(exact)).cast(RUNNING_SUM_TYPE).alias("exact"), F.sum(c).alias("approx")
+        F.when(F.count_if(_misfit(c)) == 0, F.sum(exact)).cast(RUNNING_SUM_TYPE).alias("exact"), F.sum(c).alias("approx")
     )
 
 
@@ -105,8 +110,7 @@ def total_value(t: Column) -> Column:
 def sum_over(c: Column, window) -> Column:
     """The sum of a measure over a window, exact where every value allows it, as a double."""
     exact = c.try_cast(SUM_INPUT_TYPE)
-    misfit = c.isNotNull() & ~F.coalesce(exact.cast("double") == c, F.lit(False))
-    fits = F.count_if(misfit).over(window) == 0
+    fits = F.count_if(_misfit(c)).over(window) == 0
     return F.when(fits, F.sum(exact).over(window).cast("double")).otherwise(F.sum(c).over(window))
 
 

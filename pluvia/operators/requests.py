@@ -20,6 +20,7 @@ from pluvia.operators.forecast import WEEK_DAYS
 from pluvia.operators.joins import skew_safe_join
 from pluvia.operators.summaries import monthly_summary_all_years, yearly_summary
 from pluvia.schema import REPORT_MEASURES
+from pluvia.session import checkpoint_reliably
 
 DATE_CHOICES = (1, 4, 5)
 YEAR_CHOICE = 3
@@ -193,7 +194,10 @@ def menu_requests(requests: DataFrame, daily: DataFrame) -> DataFrame:
     """
     valid = request_answers(requests).where("valid").select("answer", "choice").distinct()
     # The distinct answers, written as requests, are served by the same jobs.
-    asked = valid.select(F.col("answer").alias("request_id"), "choice", F.element_at(F.split("answer", " "), -1).alias("arg"))
+    # They and the daily rows are read by every kind of answer, so both are materialised once.
+    arg = F.element_at(F.split("answer", " "), -1).alias("arg")
+    asked = checkpoint_reliably(valid.select(F.col("answer").alias("request_id"), "choice", arg))
+    daily = checkpoint_reliably(daily.select("station", "obs_date", *REPORT_MEASURES))
     wanted = asked.where("choice = 2").select("request_id")  # one row at most
     yearly = yearly_summary(daily).withColumn("request_id", F.lit("yearly")).join(wanted, "request_id", "left_semi")
     parts = [

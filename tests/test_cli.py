@@ -70,9 +70,10 @@ def test_requests_command(spark, scratch, data_dir):
     root = f"{data_dir}/sf0.001"
     assert main(["requests", "--requests", f"{root}/weather_requests.parquet",
                  "--daily", f"{root}/daily_lines.parquet", "--out", out]) == 0
-    written = spark.read.parquet(out)
-    assert written.count() == spark.read.parquet(f"{root}/weather_requests.parquet").count()
-    assert set(written.columns) >= {"request_id", "valid", "reason", "answer", "answer_rows"}
+    served = spark.read.parquet(f"{out}/requests")
+    assert served.count() == spark.read.parquet(f"{root}/weather_requests.parquet").count()
+    answers = spark.read.parquet(f"{out}/answers")
+    assert answers.join(served, "answer", "left_anti").isEmpty() and not answers.isEmpty()
 
 
 def test_stream_command_once(spark, scratch):

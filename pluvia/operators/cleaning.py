@@ -153,3 +153,18 @@ def late_line_audit(lines: DataFrame, prefix: str | None = None, temp_floor: flo
     )
     first_ok = (F.col("first_max") > floor) & (F.col("first_min") > floor) & (F.col("first_avg") > floor)
     return late.withColumn("valid_first", first_ok).withColumn("valid_final", valid_day(temp_floor))
+
+
+def refresh_daily(fresh: DataFrame, archived: DataFrame) -> DataFrame:
+    """An archived daily table brought up to date with freshly cleaned days.
+
+    ``fresh`` has one row per station and day; ``archived`` may have several, with ``src_file``
+    and ``line_no``, of which the last one stands.  Returns the daily columns and ``change``:
+    ``added`` (fresh only), ``replaced`` (a fresh day in place of an archived one, even if
+    equal) or ``kept`` (archived only).
+    """
+    key = ["station", "obs_date"]
+    last = archived.groupBy(*key).agg(F.max_by(F.struct(*MEASURES), F.struct("src_file", "line_no")).alias("old"))
+    both = fresh.select(*key, F.struct(*MEASURES).alias("new")).join(last, key, "full_outer")
+    change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "kept").otherwise("replaced")
+    return both.select(*key, F.coalesce("new", "old").alias("day"), change.alias("change")).select(*key, "day.*", "change")

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from pluvia.functions.numbers import exact_mean, mean_of_total, mean_total, sum_over
 from pluvia.schema import REPORT_MEASURES
 
+DECADE_DAYS = 3652.5
+
 
 def calendar_day_climatology(daily: DataFrame) -> DataFrame:
     """Per station, month and day: row count and the four rounded means.
@@ -134,3 +136,40 @@ def dry_spells(daily: DataFrame) -> DataFrame:
         F.col("_best.start").alias("spell_start"),
         F.col("_best.end").alias("spell_end"),
     )
+
+
+def temperature_trend(daily: DataFrame) -> DataFrame:
+    """How fast each station warms, in degrees per decade, with the trend's standard error.
+
+    The trend is the least-squares slope of the anomalies against the date; an anomaly is a
+    daily mean less the station's mean of that calendar month over all years.  Returns
+    ``station, days, trend, std_error``.  The trend is null if all rows have one date, and the
+    error also with fewer than three rows.
+
+    Anomalies sum to 0 within a month, so the moments of each calendar month give the slope:
+    rows are read once, and only twelve rows per station go on from the first aggregation.
+    """
+    x, y, n = F.unix_date("obs_date").cast("double"), F.col("avg_temp"), F.count(F.lit(1))
+    months = daily.groupBy("station", F.month("obs_date").alias("month")).agg(
+        n.alias("n"),
+        F.avg(x).alias("x"),
+        (n * F.var_pop(x)).alias("xx"),
+        (n * F.covar_pop(x, y)).alias("xy"),
+        (n * F.var_pop(y)).alias("yy"),
+    )
+    stations = months.groupBy("station").agg(
+        F.sum("n").alias("days"),
+        (F.sum(F.col("n") * F.col("x")) / F.sum("n")).alias("centre"),
+        F.collect_list(F.struct("n", "x")).alias("months"),
+        *[F.sum(c).alias(c) for c in ("xx", "xy", "yy")],
+    )
+    between = F.aggregate("months", F.lit(0.0), lambda s, m: s + m["n"] * (m["x"] - F.col("centre")) * (m["x"] - F.col("centre")))
+    fitted = stations.select("station", "days", "xy", "yy", F.nullif(F.col("xx") + between, F.lit(0.0)).alias("xx"))
+    slope = F.col("xy") / F.col("xx")
+    variance = F.greatest(F.lit(0.0), F.col("yy") - slope * F.col("xy")) / F.nullif(F.col("days") - 2, F.lit(0)) / F.col("xx")
+    return fitted.select(
+        "station",
+        "days",
+        (slope * DECADE_DAYS).alias("trend"),
+        F.when(F.col("days") > 2, F.sqrt(variance) * DECADE_DAYS).alias("std_error"),
+    )

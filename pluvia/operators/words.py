@@ -9,10 +9,11 @@ frequent word crosses the shuffle once per partition, not once per use.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pluvia.functions.text import tokens
+from pluvia.session import checkpoint_reliably
 
 
 def token_rows(lines: DataFrame, column: str = "value", keep: tuple[str, ...] = ()) -> DataFrame:
@@ -70,3 +71,21 @@ def lines_by_file(lines: DataFrame) -> DataFrame:
         F.sum("chars").cast("long").alias("chars"),
         F.count_if(F.col("blank")).alias("blank_lines"),
     )
+
+
+def book_keywords(lines: DataFrame, top: int = 10) -> DataFrame:
+    """The words that set each file apart: frequent in it, and found in few other files.
+
+    A word's score is its count in the file times the logarithm of (files with words / files
+    with this word), rounded to six places; ties go by the word's bytes.  Rows that repeat a
+    ``(src_file, line_no)`` count once.  Returns ``src_file, rank, word, occurrences, score``.
+
+    The counts are written once to the shared folder, since three steps read them.
+    """
+    counts = checkpoint_reliably(word_count_by_file(lines.dropDuplicates(["src_file", "line_no"])))
+    books = counts.select("src_file").distinct().count()
+    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("books"))
+    score = F.round(F.col("count") * F.log(F.lit(float(books)) / F.col("books")), 6)
+    scored = counts.join(spread, "word").select("src_file", "word", F.col("count").alias("occurrences"), score.alias("score"))
+    rank = F.row_number().over(Window.partitionBy("src_file").orderBy(F.desc("score"), "word"))
+    return scored.withColumn("rank", rank).where(F.col("rank") <= top).select("src_file", "rank", "word", "occurrences", "score")

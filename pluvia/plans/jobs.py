@@ -23,8 +23,10 @@ from pluvia.operators import (
     cleaning,
     climate,
     forecast,
+    rainfall,
     reports,
     requests,
+    seasonal,
     sketches,
     summaries,
     words,
@@ -40,6 +42,7 @@ LOOKUP_DATE = dt.date(2020, 12, 17)
 SUMMARY_YEAR = 2004
 FORECAST_DATE = dt.date(2027, 1, 1)
 WEEK_START = dt.date(2026, 12, 29)
+MODEL_CUTOFF = dt.date(2001, 1, 1)
 
 
 def table_path(root: str, name: str) -> str:
@@ -135,6 +138,11 @@ def dry_spells(spark: SparkSession, root: str) -> DataFrame:
     return climate.dry_spells(cleaned_daily(spark, root))
 
 
+def heaviest_rain_24h(spark: SparkSession, root: str) -> DataFrame:
+    """Heaviest rainfall of 24 hours per station and year, from the sub-daily readings."""
+    return rainfall.heaviest_rain_24h(read_table(spark, table_path(root, "obs_lines"), ["value"]))
+
+
 def late_line_audit(spark: SparkSession, root: str) -> DataFrame:
     """Station-days whose lines came in more than one delivery, before and after."""
     lines = read_table(spark, table_path(root, "obs_lines"), ["value", "arrived_at"])
@@ -219,6 +227,19 @@ def forecast_backtest(spark: SparkSession, root: str) -> DataFrame:
     return climate.forecast_backtest(archived_daily(spark, root))
 
 
+def temperature_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Warming or cooling of each station per decade, with its standard error."""
+    return climate.temperature_trend(archived_daily(spark, root))
+
+
+def seasonal_forecast_model(spark: SparkSession, root: str, cutoff=MODEL_CUTOFF) -> DataFrame:
+    """Train and save the seasonal model on rows before ``cutoff``, and forecast the later ones with it."""
+    path = new_work_dir(spark, "seasonal-model")
+    runs.train_temperature_model(spark, table_path(root, "daily_lines"), cutoff, path)
+    later = archived_daily(spark, root).where(F.col("obs_date") >= F.lit(cutoff))
+    return seasonal.forecast_temperatures(later.drop("precipitation"), spark.read.parquet(path))
+
+
 # Queries straight from raw observation lines (all stations) --------------
 
 
@@ -281,6 +302,14 @@ def report_forecast_week(spark: SparkSession, root: str, start=WEEK_START) -> Da
     return reports.report_forecast_week(forecast_week(spark, root, start))
 
 
+def raw_to_text_reports(spark: SparkSession, root: str, start=WEEK_START) -> DataFrame:
+    """Clean all raw lines to text, write the yearly and week-ahead reports from it, and return them."""
+    out = new_work_dir(spark, "text-reports")
+    runs.text_reports(spark, table_path(root, "obs_lines"), out, start)
+    parts = [spark.read.parquet(f"{out}/{kind}").select(F.lit(kind).alias("report"), "*") for kind in ("yearly", "week")]
+    return parts[0].unionByName(parts[1])
+
+
 # Requests typed at the menu ------------------------------------------------
 
 
@@ -339,6 +368,11 @@ def lines_by_file(spark: SparkSession, root: str) -> DataFrame:
     return words.lines_by_file(corpus_lines(spark, root))
 
 
+def book_keywords(spark: SparkSession, root: str) -> DataFrame:
+    """The ten words that set each book apart from the others."""
+    return words.book_keywords(corpus_lines(spark, root))
+
+
 def approx_vocabulary_size(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct tokens and exact token total of the book lines."""
     return sketches.approx_vocabulary_size(corpus_lines(spark, root))
@@ -377,6 +411,13 @@ def daily_parquet_by_year(spark: SparkSession, root: str, prefix: str = STATION_
     return sinks.read_daily_parquet(spark, out)
 
 
+def refresh_daily_archive(spark: SparkSession, root: str) -> DataFrame:
+    """The archived daily table brought up to date with all raw lines, and what changed."""
+    out = new_work_dir(spark, "daily-archive")
+    runs.refresh_daily_archive(spark, table_path(root, "obs_lines"), table_path(root, "daily_lines"), out)
+    return spark.read.parquet(out)
+
+
 def incremental_word_count_merge(spark: SparkSession, root: str, split: str = "books/m") -> DataFrame:
     """Store counts of the books sorting before ``split``, merge the rest, read back."""
     lines = corpus_lines(spark, root)

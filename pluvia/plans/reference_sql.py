@@ -25,7 +25,7 @@ from pluvia.operators.reports import (
 )
 from pluvia.plans.jobs import FORECAST_DATE, LOOKUP_DATE, STATION_PREFIX, SUMMARY_YEAR, WEEK_START
 from pluvia.sources.daily import DAILY_PARSED_SQL
-from pluvia.sources.observations import OBS_PARSED_SQL, SQL_WS, sql_trim
+from pluvia.sources.observations import OBS_PARSED_SQL, SQL_WS, sql_dmy, sql_number, sql_trim
 
 
 def _q(text: str) -> str:
@@ -415,7 +415,82 @@ SELECT src_file, CAST(count(*) AS BIGINT) AS lines, CAST(sum(length(value)) AS B
 FROM (SELECT DISTINCT src_file, line_no, value FROM corpus_lines)
 GROUP BY src_file"""
 
+HEAVIEST_RAIN_24H_SQL = f"""
+WITH fields AS (
+  SELECT string_split(value, ';') AS f FROM (SELECT DISTINCT value FROM obs_lines)
+), readings AS (
+  SELECT f[1] AS station, {sql_dmy('f[2]')} + to_minutes(60 * TRY_CAST(f[3][1:2] AS BIGINT) + TRY_CAST(f[3][3:4] AS BIGINT)) AS ended_at,
+    {sql_number('f[4]')} AS rain
+  FROM fields WHERE len(f) >= 19 AND regexp_full_match(f[3], '([01][0-9]|2[0-3])[0-5][0-9]')
+), sums AS (
+  SELECT station, ended_at, CAST(sum(CAST(rain AS DECIMAL(24,6))) OVER (
+    PARTITION BY station ORDER BY ended_at RANGE BETWEEN INTERVAL 1439 MINUTES PRECEDING AND CURRENT ROW) AS DOUBLE) AS rain
+  FROM readings WHERE ended_at IS NOT NULL AND rain IS NOT NULL
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY station, year(ended_at) ORDER BY rain DESC, ended_at) AS rank FROM sums
+)
+SELECT station, CAST(year(ended_at) AS INTEGER) AS year, rain AS rain_24h, ended_at FROM ranked WHERE rank = 1"""
+
+TEMPERATURE_TREND_SQL = ARCHIVED_DAILY + """
+, anomalies AS (
+  SELECT station, obs_date - DATE '2000-01-01' AS x, avg_temp - avg(avg_temp) OVER (PARTITION BY station, month(obs_date)) AS y
+  FROM daily
+), lines AS (
+  SELECT *, regr_slope(y, x) OVER s AS slope, avg(x) OVER s AS mean_x, avg(y) OVER s AS mean_y
+  FROM anomalies WINDOW s AS (PARTITION BY station)
+)
+SELECT station, CAST(count(*) AS BIGINT) AS days,
+  CASE WHEN min(x) < max(x) THEN 3652.5 * any_value(slope) END AS trend,
+  CASE WHEN min(x) < max(x) AND count(*) > 2
+    THEN 3652.5 * sqrt(sum((y - mean_y - slope * (x - mean_x)) ** 2) / (count(*) - 2) / sum((x - mean_x) ** 2)) END AS std_error
+FROM lines GROUP BY station"""
+
+REFRESH_DAILY_ARCHIVE_SQL = (
+    _clean(None)
+    + ", "
+    + DAILY_PARSED_SQL.strip().removeprefix("WITH ")
+    + """, archived AS (
+  SELECT * FROM daily_parsed WHERE status = 'ok'
+  QUALIFY row_number() OVER (PARTITION BY station, obs_date ORDER BY src_file DESC, line_no DESC) = 1
+)
+SELECT station, obs_date, precipitation, max_temp, min_temp, avg_temp,
+  CASE WHEN EXISTS (SELECT 1 FROM archived a WHERE a.station = d.station AND a.obs_date = d.obs_date) THEN 'replaced' ELSE 'added' END AS change
+FROM daily d
+UNION ALL
+SELECT station, obs_date, precipitation, max_temp, min_temp, avg_temp, 'kept'
+FROM archived ANTI JOIN daily USING (station, obs_date)"""
+)
+
+RAW_TO_TEXT_REPORTS_SQL = _clean(None) + f"""
+SELECT 'yearly' AS report, station, make_date(year, 1, 1) AS day,
+  CAST(year AS VARCHAR){TAB}{_deg(_text('max_temp'))}{TAB}{_deg(_text('min_temp'))}
+  {TAB}{_deg(_fixed('avg_temp', 1))}{TAB}CAST(rainy_days AS VARCHAR) || '天' AS line
+FROM ({YEARLY})
+UNION ALL
+SELECT 'week', NULL, forecast_date, {_slash('forecast_date')}{TAB}{_deg(_fixed('max_temp', 1))}{TAB}{_deg(_fixed('min_temp', 1))}
+  {TAB}{_deg(_fixed('avg_temp', 1))}{TAB}{_fixed('precipitation', 1)} || 'mm'
+FROM (WITH week_daily AS (SELECT * FROM daily){_forecast_week(WEEK_START, by_station=False)})"""
+
+BOOK_KEYWORDS_SQL = """
+WITH lines AS (SELECT DISTINCT src_file, line_no, value FROM corpus_lines),
+counts AS (
+  SELECT src_file, word, count(*) AS n
+  FROM (SELECT src_file, unnest(regexp_extract_all(value, '[^ \\t\\n\\r\\f]+')) AS word FROM lines) GROUP BY src_file, word
+), scored AS (
+  SELECT src_file, word, n,
+    round(n * ln((SELECT count(DISTINCT src_file) FROM counts) / count(*) OVER (PARTITION BY word)), 6) AS score
+  FROM counts
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY src_file ORDER BY score DESC, encode(word)) AS rank FROM scored
+)
+SELECT src_file, CAST(rank AS INTEGER) AS rank, word, CAST(n AS BIGINT) AS occurrences, score FROM ranked WHERE rank <= 10"""
+
 REFERENCE_SQL: dict[str, str] = {
+    "heaviest_rain_24h": HEAVIEST_RAIN_24H_SQL,
+    "temperature_trend": TEMPERATURE_TREND_SQL,
+    "refresh_daily_archive": REFRESH_DAILY_ARCHIVE_SQL,
+    "raw_to_text_reports": RAW_TO_TEXT_REPORTS_SQL,
+    "book_keywords": BOOK_KEYWORDS_SQL,
     "clean_observations": CLEAN_OBSERVATIONS_SQL,
     "clean_all_stations": CLEAN_ALL_STATIONS_SQL,
     "clean_observations_strict": CLEAN_OBSERVATIONS_SQL,

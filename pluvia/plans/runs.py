@@ -14,13 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pluvia.functions.dates import date_argument, year_argument
-from pluvia.operators import cleaning, forecast, reports, summaries, words
+from pluvia.operators import cleaning, forecast, reports, seasonal, summaries, words
 from pluvia.sinks import (
     write_daily,
     write_quarantine,
     write_report,
+    write_table,
     write_word_counts,
 )
+from pluvia.session import new_work_dir
 from pluvia.sources import daily as daily_source
 from pluvia.sources.observations import observation_quarantine, parse_observations
 from pluvia.sources.tables import read_lines, read_table
@@ -166,3 +168,37 @@ def report_forecast_week(spark: SparkSession, daily_path: str, start, out_path:
     write_report(
         reports.render_report(result, "forecast_week"), out_path, reports.REPORT_ORDER["forecast_week"]
     )
+
+
+def text_reports(spark: SparkSession, lines_path: str, out_path: str, start) -> None:
+    """Clean all raw lines into a text daily table, and report on that text.
+
+    Writes the folders ``daily`` (the table), ``yearly`` and ``week`` (the reports, ordered by
+    station and day) below ``out_path``, replacing earlier ones.
+    """
+    first = date_argument(start)
+    clean_to_table(spark, lines_path, f"{out_path}/daily", layout="tsv")
+    text = spark.read.option("lineSep", "\n").text(f"{out_path}/daily")
+    for kind, report in reports.standing_reports(daily_source.parse_written_daily(text), first).items():
+        write_table(report.orderBy("station", "day"), f"{out_path}/{kind}")
+
+
+def refresh_daily_archive(spark: SparkSession, lines_path: str, archive_path: str, out_path: str) -> None:
+    """Bring an archived daily table up to date with a cleaning of all raw lines.
+
+    ``archive_path`` is a table of text lines.  The refreshed table, with a ``change`` column,
+    replaces ``out_path``.  It is complete in the shared folder before the old table is touched,
+    so a run that stops while replacing loses nothing.
+    """
+    lines = read_table(spark, lines_path, ["value"])
+    archived = daily_source.classify_daily_lines(read_table(spark, archive_path, ["src_file", "line_no", "value"]), keep_value=False)
+    refreshed = cleaning.refresh_daily(cleaning.clean_observations(lines), archived.where("status = 'ok'"))
+    staged = new_work_dir(spark, "refreshed-daily")
+    write_table(refreshed, staged)
+    write_table(spark.read.parquet(staged), out_path)
+
+
+def train_temperature_model(spark: SparkSession, daily_path: str, before, model_path: str) -> None:
+    """Train the seasonal temperature model on the daily rows before a date, and save it."""
+    past = read_archived_daily(spark, daily_path).where(F.col("obs_date") < F.lit(date_argument(before)))
+    write_table(seasonal.train_seasonal_model(past), model_path)

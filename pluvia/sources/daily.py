@@ -69,6 +69,19 @@ def parse_daily(lines: DataFrame, on_error: str = "drop") -> DataFrame:
     return classified.where(F.col("status") == "ok").select("station", "obs_date", *MEASURES)
 
 
+def parse_written_daily(lines: DataFrame) -> DataFrame:
+    """Daily rows from text lines that this library wrote: the exact inverse of the text layout.
+
+    The date and the numbers are taken from the end of the line, so a station code may hold
+    underscores and tabs, which ``parse_daily`` takes for separators.
+    """
+    pattern = r"(?s)^(.*)_([0-9]{2}/[0-9]{2}/[0-9]{4})" + r"\t([^\t]*)" * len(MEASURES) + r"\z"
+    part = lambda i: F.regexp_extract("value", pattern, i)
+    return lines.select(
+        part(1).alias("station"), parse_dmy(part(2)).alias("obs_date"), *[part(i + 3).cast("double").alias(m) for i, m in enumerate(MEASURES)]
+    )
+
+
 def daily_line_quarantine(lines: DataFrame) -> DataFrame:
     """Non-blank daily lines that cannot be parsed, with the reason."""
     classified = classify_daily_lines(lines.select("src_file", "line_no", "value"))

@@ -11,14 +11,13 @@
   falls below the true count.  With ``width = ceil(e / eps)`` a row
   overestimates by more than ``eps * N`` with probability at most ``1/e``,
   and all ``depth`` rows do so with probability at most ``e^-depth``.
+* Frequent tokens use Spark's frequent-items sketch (``approx_top_k``).
 """
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -54,22 +53,6 @@ def approx_station_day_count(lines: DataFrame) -> DataFrame:
     )
 
 
-@dataclass(frozen=True)
-class CountMinSketch:
-    """A Count-Min sketch held as a ``depth x width`` array of counts."""
-
-    table: np.ndarray
-    total: int
-
-    @property
-    def depth(self) -> int:
-        return self.table.shape[0]
-
-    @property
-    def width(self) -> int:
-        return self.table.shape[1]
-
-
 def sketch_width(eps: float) -> int:
     """Counters per row so that one row's overestimate is at most ``eps * N`` w.p. 1 - 1/e."""
     return math.ceil(math.e / eps)
@@ -98,18 +81,6 @@ def count_min_cells(words: DataFrame, depth: int, width: int) -> DataFrame:
     )
 
 
-def build_count_min_sketch(words: DataFrame, depth: int, width: int) -> CountMinSketch:
-    """Aggregate a ``word`` column into a Count-Min sketch held by the driver.
-
-    At most ``depth * width`` rows reach the driver, whatever the data size.
-    """
-    table = np.zeros((depth, width), dtype=np.int64)
-    for r in count_min_cells(words, depth, width).collect():
-        table[r["row"], r["cell"]] = r["n"]
-    total = int(table[0].sum()) if depth else 0
-    return CountMinSketch(table, total)
-
-
 def approx_word_counts(
     lines: DataFrame, column: str = "value", eps: float = 1e-4, delta: float = 0.01
 ) -> DataFrame:
@@ -138,36 +109,15 @@ def approx_word_counts(
     )
 
 
-def approx_frequent_words(
-    lines: DataFrame,
-    column: str = "value",
-    share: float = 0.00095,
-    eps: float = 1e-4,
-    delta: float = 0.01,
-) -> DataFrame:
-    """Tokens holding at least ``share`` of all occurrences, with their counts.
-
-    First pass: a Count-Min sketch.  A token at or above the threshold has
-    every one of its cells at or above it, and at most ``1 / share`` cells
-    per row can be, so those cells form short constant lists.  Second pass:
-    only tokens whose cells are all heavy are counted, exactly, and kept
-    when at or above the threshold.  Nothing is missed (the sketch never
-    undercounts) and the reported counts are exact.
+def approx_frequent_words(lines: DataFrame, column: str = "value", share: float = 0.00095, eps: float = 5e-5) -> DataFrame:
+    """Tokens holding about ``share`` of all occurrences or more, with estimated counts.
+
+    One pass with Spark's frequent-items sketch, of a size that ``eps`` sets.  An estimate is
+    never below the true count, and above it by ``eps`` of all occurrences at most.  So every
+    token with at least ``share`` is returned, and none with less than ``share - eps``.
     Returns ``word, est_count``.
     """
-    words = token_rows(lines, column)
-    depth, width = sketch_depth(delta), sketch_width(eps)
-    sketch = build_count_min_sketch(words, depth, width)
-    threshold = max(1, math.ceil(share * sketch.total))
-    cells = sketch_cells(F.col("word"), depth, width)
-    candidate = F.lit(True)
-    for i in range(depth):
-        heavy = [int(c) for c in np.nonzero(sketch.table[i] >= threshold)[0]]
-        candidate = candidate & F.get(cells, i).isin(heavy)
-    return (
-        words.where(candidate)
-        .groupBy("word")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .where(F.col("n") >= threshold)
-        .select("word", F.col("n").cast("double").alias("est_count"))
-    )
+    tracked = math.ceil(3.5 / eps)  # the sketch errs by at most 3.5 / (places it has)
+    top = F.call_function("approx_top_k", F.col("word"), F.lit(math.ceil(1 / (share - eps))), F.lit(tracked))
+    found = token_rows(lines, column).agg(top.alias("top"), F.count(F.lit(1)).alias("n"))
+    return found.select("n", F.inline("top").alias("word", "est")).where(F.col("est") >= share * F.col("n")).select("word", F.col("est").cast("double").alias("est_count"))

@@ -44,10 +44,21 @@ def test_frequent_words_bounds(corpus, exact):
     assert all(abs(got[w] - exact[w]) <= 1e-4 * n for w in got)
 
 
-def test_sketch_cells_are_stable(spark):
+def test_frequent_words_bounds_with_more_words_than_places(spark):
+    """200,000 different words, one occurrence each, among words near the threshold."""
+    rare = spark.range(200_000).select(F.concat(F.lit("w"), "id").alias("value"))
+    shares = {f"often{i}": 170 + 4 * i for i in range(20)}
+    often = spark.createDataFrame([(" ".join([w] * n),) for w, n in shares.items()], "value string")
+    n = 200_000 + sum(shares.values())
+    got = {r.word: r.est_count for r in sketches.approx_frequent_words(rare.unionByName(often).repartition(7)).collect()}
+    assert {w for w, c in shares.items() if c >= 0.001 * n} <= set(got)
+    assert all(shares[w] >= 0.0009 * n and 0 <= e - shares[w] <= 1e-4 * n for w, e in got.items())
+
+
+def test_every_word_adds_to_one_cell_of_each_row(spark):
     words = spark.createDataFrame([("a",), ("b",), ("a",)], "word string")
-    sketch = sketches.build_count_min_sketch(words, depth=3, width=5)
-    assert sketch.total == 3 and (sketch.table.sum(axis=1) == 3).all()
+    sums = sketches.count_min_cells(words, depth=3, width=5).groupBy("row").agg(F.sum("n").alias("n")).collect()
+    assert sorted(tuple(r) for r in sums) == [(0, 3), (1, 3), (2, 3)]
 
 
 def test_station_days_within_two_percent(spark, data_dir):

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pluvia.functions.numbers import double_text
 from pluvia.operators.words import word_count_lines
-from pluvia.schema import MEASURES
+from pluvia.schema import DAILY, MEASURES
 
 
 def write_table(
@@ -77,7 +78,8 @@ def write_daily(daily: DataFrame, path: str, format: str = "parquet") -> None:
 
 def read_daily_parquet(spark: SparkSession, path: str) -> DataFrame:
     """Read a daily table written by ``write_daily_parquet`` (with ``year``)."""
-    return spark.read.parquet(path).select("station", "obs_date", *MEASURES, "year")
+    schema = T.StructType([*DAILY.fields, T.StructField("year", T.IntegerType())])  # an empty table has no files to tell it
+    return spark.read.schema(schema).parquet(path)
 
 
 def write_word_counts(counts: DataFrame, path: str) -> None:

@@ -1,22 +1,24 @@
 """Quality rules whose cutoffs carry a guarantee against rejecting good documents.
 
-Each rule rejects documents in which a measure exceeds a cutoff.  A cutoff is used only if
-the labelled good documents prove, by an exact binomial test, that it rejects at most a set
+Each rule rejects documents in which a measure exceeds a cutoff.  Cutoffs are used only if
+the labelled good documents prove, by an exact binomial test, that they reject at most a set
 share of good documents; this is done for each stratum (a language, say), and the level of the
-tests is divided by their number.  Where labels are too few to prove anything, no rule applies.
+tests is divided by the number of strata.  Where labels are too few to prove anything, no rule
+applies.
 Everything is done by Spark's own expressions.
 """
 
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pluvia.llm.expressions import SPACE, let, words
 
-# Cutoffs that are tried for each measure, from the strictest on.
+# Cutoffs that are tried for each measure, the strictest first.  Measures are tried in this order.
 CUTOFFS = {
     "symbols_per_word": (0.1, 0.25, 0.5, 1.0),
     "exclamations_per_word": (0.25, 0.5, 1.0),
@@ -89,26 +91,46 @@ def binomial_tail(k: Column, n: Column, p: float) -> Column:
     return F.when(k >= n * p, 1.0).otherwise(F.exp(F.aggregate(steps, first, add, lambda s: s["sum"])))
 
 
+def nested_cutoffs() -> list[dict[str, float]]:
+    """All measures' cutoffs, measure by measure from the loosest to the strictest, each step with all before it."""
+    steps: list[dict[str, float]] = [{}]
+    for name, cuts in CUTOFFS.items():
+        steps += [steps[-1] | {name: cut} for cut in reversed(cuts)]
+    return steps[1:]
+
+
 def controlled_cutoffs(good: DataFrame, limit: float = 0.02, risk: float = 0.05) -> dict[str | None, dict[str, float]]:
-    """For each stratum the strictest proven cutoff of each measure.
+    """For each stratum the strictest proven cutoffs.
 
     ``good`` has the columns ``stratum`` and ``m`` (measures) of good documents held out for
     this test.  With probability 1 - ``risk`` all cutoffs together reject at most the share
-    ``limit`` of the good documents of every stratum.  A stratum has cutoffs only if it has
-    some thousand good documents, so the result is far smaller than the labels.
+    ``limit`` of the good documents of every stratum.
+
+    Nested cutoffs are tested from the loosest to the strictest up to the first that isn't
+    proven, so their number doesn't lower the level of the tests.  Half of a stratum's risk
+    goes to the joint rejection by all measures, which needs some hundred good documents.
+    The other half goes to each measure by itself, with its part of the limit: this needs
+    some thousand, but a measure that is common in good documents doesn't hold up the others.
+    The stricter outcome of the two counts.  Strata too small to prove anything are left out
+    beforehand, so the result is far smaller than the labels.
     """
-    tries = [(name, cut) for name, cuts in CUTOFFS.items() for cut in cuts]
-    hits = [F.count_if(F.col("m")[name] > cut).alias(f"t{i}") for i, (name, cut) in enumerate(tries)]
-    tested = good.groupBy("stratum").agg(F.count("*").alias("n"), *hits)
-    tests = max(1, tested.count()) * len(tries)
-    proven = F.array(*[binomial_tail(F.col(f"t{i}"), F.col("n"), limit / len(CUTOFFS)) <= risk / tests for i in range(len(tries))])
-    rows = tested.select("stratum", proven.alias("proven")).filter(F.exists("proven", lambda x: x)).collect()
+    alone = [[{name: cut} for cut in reversed(cuts)] for name, cuts in CUTOFFS.items()]
+    chains = [(nested_cutoffs(), limit, risk / 2)] + [(steps, limit / len(alone), risk / 2 / len(alone)) for steps in alone]
+    exceeds = lambda step: reduce(Column.__or__, [F.col("m")[name] > cut for name, cut in step.items()])
+    hits = [F.count_if(exceeds(step)).alias(f"t{i}_{j}") for i, (steps, _, _) in enumerate(chains) for j, step in enumerate(steps)]
+    tested = good.groupBy("stratum").agg(F.count("*").alias("n"), *hits).filter(F.col("n") * math.log(1 - limit) <= math.log(risk))
+    strata = max(1, tested.count())
+    proven = [
+        F.array(*[binomial_tail(F.col(f"t{i}_{j}"), F.col("n"), share) <= level / strata for j in range(len(steps))])
+        for i, (steps, share, level) in enumerate(chains)
+    ]
     out: dict = {}
-    for stratum, passed in rows:
-        out[stratum] = {}
-        for (name, cut), ok in zip(tries, passed):
-            if ok:
-                out[stratum].setdefault(name, cut)
+    for stratum, *passed in tested.select("stratum", *proven).collect():
+        last = [([{}] + steps)[(ok + [False]).index(False)] for (steps, _, _), ok in zip(chains, passed)]
+        single = {name: cut for step in last[1:] for name, cut in step.items()}
+        strictness = lambda step: sum(len(CUTOFFS[name]) - CUTOFFS[name].index(cut) for name, cut in step.items())
+        if best := max(last[0], single, key=strictness):
+            out[stratum] = best
     return out
 
 

@@ -24,13 +24,17 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
 _CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}")
 # Known forms that are no secrets: digests in hexadecimal, UUIDs, numbers and dates,
-# and names made of words and short numbers.
+# and names made of words and short numbers.  A word of 20 letters or more may be a key.
 _HARMLESS = re.compile(
     r"(?:[0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{56}|[0-9a-fA-F]{64}|[0-9a-fA-F]{96}|[0-9a-fA-F]{128}"
     r"|[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"
     r"|[0-9+/_=-]+"
-    r"|(?:[A-Z]?[a-z]+|[A-Z]+|[0-9]{1,8})(?:[+/_=-]+(?:[A-Z]?[a-z]+|[A-Z]+|[0-9]{1,8}))*[+/_=-]*)"
+    r"|(?:[A-Z]?[a-z]{1,18}|[A-Z]{1,19}|[0-9]{1,8})(?:[+/_=-]+(?:[A-Z]?[a-z]{1,18}|[A-Z]{1,19}|[0-9]{1,8}))*[+/_=-]*)"
 )
+# Long compounds of some languages take nearly as many tokens as a key, so what is written like
+# a word needs a ratio this much lower.
+_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_WORD_SHARE = 0.95
 
 # How the .tiktoken vocabulary splits a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -57,9 +61,9 @@ def find_secrets(text: str, count_tokens, max_ratio: float) -> list[tuple[str, i
     known = list(found)
     for m in _CANDIDATE.finditer(text):
         word = m[0]
-        if word.isalpha() or _HARMLESS.fullmatch(word) or any(a < m.end() and m.start() < b for _, a, b in known):
+        if _HARMLESS.fullmatch(word) or any(a < m.end() and m.start() < b for _, a, b in known):
             continue
-        if any(c.isdigit() for c in word) and len(word) < max_ratio * count_tokens(word):
+        if len(word) < max_ratio * (_WORD_SHARE if _WORD.fullmatch(word) else 1) * count_tokens(word):
             found.append(("opaque", *m.span()))
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
@@ -84,10 +88,10 @@ def secret_spans(
     """One row for each document: ``doc_id, spans``, an array of ``kind, start, stop``.
 
     Kinds: ``assign`` (a value given to a name such as password), ``access`` (a cloud access
-    key), ``hex`` (24 or more hexadecimal digits) and ``opaque`` (20 or more characters with a
-    digit that take more than one token of ``vocabulary`` per ``max_ratio`` characters).  Places
-    are code points, the end exclusive.  Null and empty texts have no spans, rows are never
-    merged or dropped, and other columns are ignored.
+    key), ``hex`` (24 or more hexadecimal digits) and ``opaque`` (20 or more characters that
+    take more than one token of ``vocabulary`` per ``max_ratio`` characters, or per a little
+    fewer if written like a word).  Places are code points, the end exclusive.  Null and empty
+    texts have no spans, rows are never merged or dropped, and other columns are ignored.
     """
     kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("stop", pa.int64())]))
 

@@ -5,7 +5,7 @@ numbers.  Other strings that may be personal (local phone numbers, written-out a
 account numbers) are candidates on which several labelers vote: patterns, word lists and
 the words before the candidate.  Expectation-maximisation estimates from the votes alone how
 far each labeler can be trusted, and so how probable each candidate is.  These probabilities
-train a classifier on the candidates' form and context, which makes the decision.
+train a classifier on the candidates' form, context and votes, which makes the decision.
 Everything is done by Spark's own expressions.
 """
 
@@ -27,7 +27,7 @@ PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 _BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 CANDIDATE = (
     r"(?<![\w.+/=-])[(0-9][0-9()./\x20-]{5,40}[0-9](?![\w=])"
-    r"|(?<![\w.%+-])[\w.%+-]{2,64}\x20?(?:@|\(at\)|\[at\]|\x20at\x20)\x20?[\w-]{2,64}(?:\.|\x20?(?:\(dot\)|\[dot\]|\x20dot\x20)\x20?)[A-Za-z]{2,24}"
+    r"|(?<![\w.%+-])[\w.%+-]{2,64}\x20?(?:@|\(at\)|\[at\]|\x20at\x20)\x20?[\w-]{2,64}(?:(?:\.|\x20?(?:\(dot\)|\[dot\]|\x20dot\x20)\x20?)[\w-]{1,64}){0,4}(?:\.|\x20?(?:\(dot\)|\[dot\]|\x20dot\x20)\x20?)[A-Za-z]{2,24}"
 )
 
 # Words before a candidate that announce personal data, and words that announce something else.
@@ -102,22 +102,27 @@ def votes(c: Column) -> Column:
     """The labelers' votes on a candidate: 2 personal, 0 not personal, 1 no opinion."""
     x, before, n = c["found"], c["before"], F.length(_digits(c["found"]))
     vote = lambda yes, no: F.when(yes, 2).when(no, 0).otherwise(1)
-    never = F.lit(False)
+    number = ~x.rlike(r"\p{L}")
     return F.array(
         vote(x.rlike(r"^\(?[2-9][0-9]{2}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4}$|^0[0-9]{1,4}[\x20/-][0-9\x20-]{5,}$|^[0-9]{3}-[0-9]{2}-[0-9]{4}$"), x.rlike(r"^[0-9]{1,4}([./-])[0-9]{1,2}\1[0-9]{1,4}$")),
-        vote(x.rlike(rf"(?i)(?:@|\bat\b).*\b(?:{DOMAINS})$"), never),
+        vote(x.rlike(rf"(?i)(?:@|[(\[]at[)\]]|\x20at\x20.*\bdot\b).*\b(?:{DOMAINS})$"), x.rlike(r"\x20at\x20[\w.-]+$")),
         vote(before.rlike(rf"(?:^|\W)(?:{PERSONAL_WORDS})\W{{0,3}}$"), before.rlike(rf"(?:^|\W)(?:{OTHER_WORDS})\W{{0,3}}$")),
-        vote(n.between(9, 15) & x.rlike(r"[0-9][\x20().-]+[0-9]"), n.between(1, 6) | (n > 19)),
+        vote(number & n.between(9, 15) & x.rlike(r"[0-9][\x20().-]+[0-9]"), number & (n.between(1, 6) | (n > 19))),
         vote(x.rlike(rf"{EMAIL}$"), x.rlike(r"^[0-9]+(?:\.[0-9]+)?$")),
     )
 
 
 def features(c: Column) -> Column:
-    """What the classifier sees of a candidate: its form, its length and the word before it."""
+    """What the classifier sees of a candidate: its form, its length, the word before it and the votes.
+
+    Rare forms have the votes in common with frequent ones.
+    """
     form = F.regexp_replace(F.regexp_replace(F.regexp_replace(c["found"], "[0-9]+", "9"), r"[^\W0-9_]+", "a"), r"\x20+", "_")
     word = F.regexp_extract(c["before"], r"(\w*)\W*$", 1)
     hashed = lambda name, value, n: F.concat(F.lit(name), F.pmod(F.xxhash64(value), F.lit(n)).cast("string"))
-    return F.array(hashed("form", form, 256), hashed("word", word, 256), F.concat(F.lit("digits"), F.least(F.length(_digits(c["found"])), F.lit(20)).cast("string")))
+    own = F.array(hashed("form", form, 256), hashed("word", word, 256), F.concat(F.lit("digits"), F.least(F.length(_digits(c["found"])), F.lit(20)).cast("string")))
+    cast = F.transform(votes(c), lambda v, k: F.when(v != 1, F.concat_ws("_", F.lit("vote"), k.cast("string"), v.cast("string"))))
+    return F.concat(own, F.array_compact(cast))
 
 
 def estimate_truth(patterns: DataFrame, rounds: int = 25) -> DataFrame:
@@ -125,24 +130,25 @@ def estimate_truth(patterns: DataFrame, rounds: int = 25) -> DataFrame:
 
     ``patterns`` has ``votes`` and their number ``n``, a few hundred rows at most.  Each round
     of expectation-maximisation takes the labelers' reliabilities from the probabilities and
-    the probabilities from the reliabilities; it starts from the mean vote.
+    the probabilities from the reliabilities; it starts from the mean vote.  Having no opinion
+    says nothing, or kinds of candidates would be told apart instead of personal ones.
     """
     total = lambda a, value: F.aggregate(a, F.lit(0.0), lambda s, x: s + value(x))
     sigmoid = lambda x: 1 / (1 + F.exp(-x))
 
     def improve(rows: Column) -> Column:
         def with_sums(sums: Column) -> Column:
-            def ratio(labeler: Column, vote: Column) -> Column:
-                own = F.filter(rows, lambda r: F.get(r["votes"], labeler) == vote)
-                yes, no = total(own, lambda r: r["n"] * r["p"]), total(own, lambda r: r["n"] * (1 - r["p"]))
-                return F.log((yes + 1) / (sums["yes"] + 3)) - F.log((no + 1) / (sums["no"] + 3))
+            def trust(labeler: Column) -> Column:
+                own = lambda r: (F.get(r["votes"], labeler) - 1) * r["n"]  # 0 without an opinion
+                right = total(rows, lambda r: F.when(own(r) > 0, own(r) * r["p"]).otherwise(-own(r) * (1 - r["p"])))
+                wrong = total(rows, lambda r: F.when(own(r) > 0, own(r) * (1 - r["p"])).otherwise(-own(r) * r["p"]))
+                return F.log((right + 1) / (wrong + 1))
 
             labelers = F.sequence(F.lit(0), F.size(F.get(rows, F.lit(0))["votes"]) - 1)
-            table = F.transform(labelers, lambda k: F.transform(F.array(F.lit(0), F.lit(1), F.lit(2)), lambda v: ratio(k, v)))
-            prior = F.log((sums["yes"] + 1) / (sums["no"] + 1))
+            table = F.transform(labelers, trust)
 
             def updated(t: Column) -> Column:
-                score = lambda r: prior + total(F.transform(r["votes"], lambda v, k: F.get(F.get(t, k), v)), lambda x: x)
+                score = lambda r: total(F.transform(r["votes"], lambda v, k: (v - 1) * F.get(t, k)), lambda x: x)
                 return F.transform(rows, lambda r: F.struct(r["votes"].alias("votes"), r["n"].alias("n"), sigmoid(score(r)).alias("p")))
 
             return let(table, updated)

@@ -118,21 +118,23 @@ class ByteNetwork:
 def train_language_model(
     labelled: DataFrame, text_col: str = "text", label_col: str = "lang", rows_per_label: int = 1500, window: int = 128, epochs: int = 6
 ) -> ByteNetwork:
-    """Train on about ``rows_per_label`` rows of each label, chosen by a hash of their text.
+    """Train on about ``rows_per_label`` distinct texts of each label, chosen by their hash.
 
-    Rows without a label or without a letter are not used.  From each chosen row the network
-    sees the window in the middle.  The sample is the only thing the driver receives.
+    Copies of a text count once.  Rows without a label or without a letter are not used.  From
+    each chosen text the network sees the window in the middle.  The sample is the only thing
+    the driver receives.
     """
     text = F.lower(F.col(text_col).cast("string"))
     rows = labelled.select(text.alias("text"), F.col(label_col).cast("string").alias("label")).filter(r"label is not null and text rlike '\\p{L}'")
-    sizes = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
+    rows = rows.withColumn("hash", F.xxhash64("text"))
+    sizes = {r["label"]: r["count"] for r in rows.select("label", "hash").distinct().groupBy("label").count().collect()}
     labels = sorted(sizes)
     if not labels:
         return ByteNetwork(["und"])
     share = F.create_map(*[F.lit(x) for k in labels for x in (k, min(1.0, rows_per_label / sizes[k]))])
     middle = F.greatest(F.lit(1), (F.length("text") / 2 - window / 2).cast("int"))
-    chosen = rows.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share[F.col("label")] * 1_000_000)
-    sample = chosen.select(F.substring("text", middle, F.lit(window)).alias("text"), "label").toArrow()
+    chosen = rows.filter(F.pmod("hash", F.lit(1_000_000)) < share[F.col("label")] * 1_000_000)
+    sample = chosen.select(F.substring("text", middle, F.lit(window)).alias("text"), "label", "hash").distinct().toArrow()
     sample = sample.sort_by([("text", "ascending"), ("label", "ascending")]).combine_chunks()
     network = ByteNetwork(labels)
     if len(sample):

@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pluvia.llm import decontamination, extraction, language, packing, personal_data, quality, secret_scan, simhash, token_archive, warc
+from pluvia.llm import byte_pairs, decontamination, extraction, fill_in_middle, language, packing, personal_data, quality, secret_scan, simhash
+from pluvia.llm import token_archive, warc, whitening
 from pluvia.llm.storage import staged
 from pluvia.session import new_work_dir
 
@@ -109,3 +110,47 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
         "record_type",
         "refers_to",
     )
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The token ids of every document, and the bytes they decode to, as digests."""
+    ranks = tokenizer_file("byte_bpe_50k.tiktoken")
+    coded = byte_pairs.decode_documents(byte_pairs.encode_documents(_table(spark, folder, "documents"), ranks), ranks)
+    ids = F.array_join(F.col("ids").cast("array<string>"), " ")
+    return coded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
+    )
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding in up to 32 uncorrelated components of variance 1, a row for each component."""
+    table = _table(spark, folder, "embeddings")
+    fitted = whitening.fit_whitening(table)
+    white = whitening.whiten(table, fitted)
+    error = whitening.identity_error(white, fitted)
+    explained = F.array(*map(F.lit, fitted.explained if fitted else [])).cast("array<double>")
+    rows = white.select("vec_id", F.col("deviation").cast("long").alias("deviation"), F.posexplode("whitened").alias("place", "whitened"))
+    return rows.select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(fitted.n if fitted else 0).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(explained, F.col("place")).alias("explained"),
+        F.lit(error).alias("identity_error"),
+    )
+
+
+def fill_in_middle_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as a fill-in-the-middle example, and the text rebuilt from it, as digests."""
+    examples = fill_in_middle.fill_in_middle(_table(spark, folder, "documents"))
+    length = lambda part: F.length(part).cast("long").alias(f"{part}_chars")
+    return examples.select(
+        "doc_id",
+        "n",
+        "form",
+        length("prefix"),
+        length("middle"),
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(fill_in_middle.original_text(), 256).alias("restored_sha256"),
+    )

@@ -89,3 +89,59 @@ def book_keywords(lines: DataFrame, top: int = 10) -> DataFrame:
     scored = counts.join(spread, "word").select("src_file", "word", F.col("count").alias("occurrences"), score.alias("score"))
     rank = F.row_number().over(Window.partitionBy("src_file").orderBy(F.desc("score"), "word"))
     return scored.withColumn("rank", rank).where(F.col("rank") <= top).select("src_file", "rank", "word", "occurrences", "score")
+
+
+def neighbouring_words(lines: DataFrame, part_lines: int = 65_536) -> DataFrame:
+    """``first_word, second_word`` for every two words that follow each other in a file.
+
+    Words are neighbours across line ends and blank lines too, but not across files.  Rows that
+    repeat a ``(src_file, line_no)`` count once.
+
+    Pairs inside a line need no other line.  For the others only each line's first and last word
+    are sorted, in parts of ``part_lines`` lines; then only the parts' own ends are sorted by file.
+    So no task gets a whole book, and none gets its text.
+    """
+    once = lines.select("src_file", "line_no", "value").dropDuplicates(["src_file", "line_no"])
+    words = once.select("src_file", "line_no", tokens(F.col("value")).alias("w")).where(F.size("w") > 0)
+    words = checkpoint_reliably(words)
+    n = F.size("w")
+    inside = words.where(n > 1).select(F.inline(F.arrays_zip(F.slice("w", F.lit(1), n - 1).alias("a"), F.slice("w", F.lit(2), n - 1).alias("b"))))
+    ends = words.select(
+        "src_file",
+        F.floor(F.col("line_no") / part_lines).alias("part"),
+        F.col("line_no").alias("place"),
+        F.get("w", F.lit(0)).alias("first"),
+        F.element_at("w", -1).alias("last"),
+    )
+    parts = ends.groupBy("src_file", F.col("part").alias("place")).agg(F.min_by("first", "place").alias("first"), F.max_by("last", "place").alias("last"))
+
+    def across(rows: DataFrame, keys: list[str]) -> DataFrame:
+        before = F.lag("last").over(Window.partitionBy(*keys).orderBy("place"))
+        return rows.select(before.alias("a"), F.col("first").alias("b")).where("a is not null")
+
+    pairs = inside.unionByName(across(ends, ["src_file", "part"])).unionByName(across(parts, ["src_file"]))
+    return pairs.select(F.col("a").alias("first_word"), F.col("b").alias("second_word"))
+
+
+def fixed_expressions(lines: DataFrame, top: int = 100) -> DataFrame:
+    """The word pairs that stand together far more often than chance would have it.
+
+    They are ranked by the likelihood ratio of the pair's fourfold table: how often the first word
+    stands first and the second one second, together and apart.  Pairs that occur once, or no more
+    often than expected, are left out; ties go by the words' bytes.  Returns ``rank, first_word,
+    second_word, occurrences, score``.
+    """
+    pairs = neighbouring_words(lines).groupBy("first_word", "second_word").agg(F.count(F.lit(1)).cast("double").alias("a"))
+    pairs = checkpoint_reliably(pairs)
+    total = float(pairs.agg(F.sum("a")).first()[0] or 0.0)
+    first = pairs.groupBy("first_word").agg(F.sum("a").alias("r"))
+    second = pairs.groupBy("second_word").agg(F.sum("a").alias("c"))
+    table = pairs.where("a > 1").join(first, "first_word").join(second, "second_word")
+    a, r, c, n = F.col("a"), F.col("r"), F.col("c"), F.lit(total)
+    cell = lambda seen, row, column: F.when(seen > 0, seen * F.log(seen * n / (row * column))).otherwise(F.lit(0.0))
+    score = F.round(2 * (cell(a, r, c) + cell(r - a, r, n - c) + cell(c - a, n - r, c) + cell(n - r - c + a, n - r, n - c)), 3)
+    best = table.where(a * n > r * c).select("first_word", "second_word", a.cast("long").alias("occurrences"), score.alias("score"))
+    order = [F.desc("score"), F.col("first_word"), F.col("second_word")]
+    return best.orderBy(*order).limit(top).select(
+        F.row_number().over(Window.orderBy(*order)).alias("rank"), "first_word", "second_word", "occurrences", "score"
+    )

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pluvia import sinks
 from pluvia.functions.dates import date_argument, year_argument
 from pluvia.operators import (
+    as_known,
     cleaning,
     climate,
     forecast,
@@ -143,6 +144,11 @@ def heaviest_rain_24h(spark: SparkSession, root: str) -> DataFrame:
     return rainfall.heaviest_rain_24h(read_table(spark, table_path(root, "obs_lines"), ["value"]))
 
 
+def rain_events(spark: SparkSession, root: str) -> DataFrame:
+    """The separate rain events of every station, from the rain-gauge readings."""
+    return rainfall.rain_events(read_table(spark, table_path(root, "obs_lines"), ["value"]))
+
+
 def late_line_audit(spark: SparkSession, root: str) -> DataFrame:
     """Station-days whose lines came in more than one delivery, before and after."""
     lines = read_table(spark, table_path(root, "obs_lines"), ["value", "arrived_at"])
@@ -232,6 +238,11 @@ def temperature_trend(spark: SparkSession, root: str) -> DataFrame:
     return climate.temperature_trend(archived_daily(spark, root))
 
 
+def rain_return_levels(spark: SparkSession, root: str) -> DataFrame:
+    """The daily rainfall each station exceeds once in 10, 50 and 100 years."""
+    return rainfall.rain_return_levels(archived_daily(spark, root))
+
+
 def seasonal_forecast_model(spark: SparkSession, root: str, cutoff=MODEL_CUTOFF) -> DataFrame:
     """Train and save the seasonal model on rows before ``cutoff``, and forecast the later ones with it."""
     path = new_work_dir(spark, "seasonal-model")
@@ -345,6 +356,12 @@ def menu_requests(spark: SparkSession, root: str) -> DataFrame:
     return requests.menu_requests(weather_requests(spark, root), archived_daily(spark, root))
 
 
+def answers_as_known(spark: SparkSession, root: str) -> DataFrame:
+    """Date look-ups and one-day forecasts from the raw lines received when they were asked."""
+    asked = read_table(spark, table_path(root, "weather_requests"))
+    return as_known.answers_as_known(asked, read_table(spark, table_path(root, "obs_lines"), ["value", "arrived_at"]))
+
+
 # Text ----------------------------------------------------------------------
 
 
@@ -373,6 +390,11 @@ def book_keywords(spark: SparkSession, root: str) -> DataFrame:
     return words.book_keywords(corpus_lines(spark, root))
 
 
+def fixed_expressions(spark: SparkSession, root: str) -> DataFrame:
+    """The hundred word pairs that stand together far more often than by chance."""
+    return words.fixed_expressions(corpus_lines(spark, root))
+
+
 def approx_vocabulary_size(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct tokens and exact token total of the book lines."""
     return sketches.approx_vocabulary_size(corpus_lines(spark, root))

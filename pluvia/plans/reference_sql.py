@@ -24,6 +24,7 @@ from pluvia.operators.reports import (
     YEAR_TITLE,
 )
 from pluvia.plans.jobs import FORECAST_DATE, LOOKUP_DATE, STATION_PREFIX, SUMMARY_YEAR, WEEK_START
+from pluvia.schema import MEASURES
 from pluvia.sources.daily import DAILY_PARSED_SQL
 from pluvia.sources.observations import OBS_PARSED_SQL, SQL_WS, sql_dmy, sql_number, sql_trim
 
@@ -485,7 +486,88 @@ counts AS (
 )
 SELECT src_file, CAST(rank AS INTEGER) AS rank, word, CAST(n AS BIGINT) AS occurrences, score FROM ranked WHERE rank <= 10"""
 
+RAIN_EVENTS_SQL = f"""
+WITH fields AS (
+  SELECT string_split(value, ';') AS f FROM (SELECT DISTINCT value FROM obs_lines)
+), readings AS (
+  SELECT f[1] AS station, {sql_dmy('f[2]')} + to_minutes(60 * TRY_CAST(f[3][1:2] AS BIGINT) + TRY_CAST(f[3][3:4] AS BIGINT)) AS read_at,
+    {sql_number('f[4]')} AS rain
+  FROM fields WHERE len(f) >= 19 AND regexp_full_match(f[3], '([01][0-9]|2[0-3])[0-5][0-9]')
+), starts AS (
+  SELECT *, CASE WHEN read_at - lag(read_at) OVER (PARTITION BY station ORDER BY read_at) < INTERVAL 6 HOURS THEN 0 ELSE 1 END AS is_start
+  FROM readings WHERE read_at IS NOT NULL AND rain > 0
+), numbered AS (
+  SELECT *, sum(is_start) OVER (PARTITION BY station ORDER BY read_at, is_start DESC ROWS UNBOUNDED PRECEDING) AS event FROM starts
+)
+SELECT station, min(read_at) AS started_at, max(read_at) AS ended_at, CAST(count(*) AS BIGINT) AS readings, {_sum('rain')} AS rain, max(rain) AS strongest
+FROM numbered GROUP BY station, event"""
+
+RAIN_RETURN_LEVELS_SQL = ARCHIVED_DAILY + """
+, ranked AS (
+  SELECT station, precipitation AS p, count(*) OVER (PARTITION BY station) AS days,
+    count(*) OVER (PARTITION BY station ORDER BY precipitation RANGE UNBOUNDED PRECEDING) AS upto
+  FROM daily WHERE precipitation BETWEEN 0 AND 2000
+), limits AS (
+  SELECT station, any_value(days) AS days, min(p) FILTER (WHERE 100 * upto >= 98 * days) AS threshold FROM ranked GROUP BY station
+), tails AS (
+  SELECT station, any_value(l.days) AS days, any_value(threshold) AS threshold,
+    nullif(count(*) FILTER (WHERE p > threshold), 0) AS k, avg(p) FILTER (WHERE p > threshold) - any_value(threshold) AS excess
+  FROM ranked JOIN limits l USING (station) GROUP BY station
+)
+SELECT station, CAST(days AS BIGINT) AS days, threshold, threshold + excess * ln(10 * 365.25 * k / days) AS rain_10y,
+  threshold + excess * ln(50 * 365.25 * k / days) AS rain_50y, threshold + excess * ln(100 * 365.25 * k / days) AS rain_100y
+FROM tails"""
+
+FIXED_EXPRESSIONS_SQL = """
+WITH words AS (
+  SELECT src_file, line_no, unnest(w) AS word, generate_subscripts(w, 1) AS i
+  FROM (SELECT DISTINCT src_file, line_no, regexp_extract_all(value, '[^ \\t\\n\\r\\f]+') AS w FROM corpus_lines)
+), pairs AS (
+  SELECT lag(word) OVER (PARTITION BY src_file ORDER BY line_no, i) AS first_word, word AS second_word FROM words
+), counts AS (
+  SELECT first_word, second_word, count(*)::DOUBLE AS a FROM pairs WHERE first_word IS NOT NULL GROUP BY ALL
+), cells AS (
+  SELECT *, sum(a) OVER (PARTITION BY first_word) AS r, sum(a) OVER (PARTITION BY second_word) AS c, sum(a) OVER () AS n FROM counts
+), scored AS (
+  SELECT *, round(2 * (a * ln(a * n / (r * c))
+    + CASE WHEN r > a THEN (r - a) * ln((r - a) * n / (r * (n - c))) ELSE 0 END
+    + CASE WHEN c > a THEN (c - a) * ln((c - a) * n / (c * (n - r))) ELSE 0 END
+    + CASE WHEN n - r - c + a > 0 THEN (n - r - c + a) * ln((n - r - c + a) * n / ((n - r) * (n - c))) ELSE 0 END), 3) AS score
+  FROM cells WHERE a > 1 AND a > r * c / n
+)
+SELECT CAST(row_number() OVER (ORDER BY score DESC, encode(first_word), encode(second_word)) AS INTEGER) AS rank,
+  first_word, second_word, CAST(a AS BIGINT) AS occurrences, score
+FROM scored ORDER BY rank LIMIT 100"""
+
+# Requests asked before some lines arrived: each (day or calendar day, moment) is answered by cleaning the lines received by then.
+ANSWERS_AS_KNOWN_SQL = OBS_PARSED_SQL + REQUESTS_CLASSIFIED + f""", asked AS (
+  SELECT request_id, choice, d AS req_date, submitted_at FROM requests JOIN weather_requests USING (request_id, choice)
+  WHERE reason IS NULL AND choice IN (1, 4)
+), moments AS (
+  SELECT DISTINCT req_date, choice, submitted_at AS known FROM asked UNION SELECT DISTINCT req_date, choice, TIMESTAMP '9999-01-01' FROM asked
+), days AS (
+  SELECT m.req_date, m.choice, m.known, station, obs_date, {", ".join(f"{_sum(m)} AS {m}" for m in MEASURES)}
+  FROM moments m JOIN obs_parsed o ON month(obs_date) = month(req_date) AND day(obs_date) = day(req_date)
+    AND (m.choice = 4 OR obs_date = req_date) AND arrived_at <= known
+  WHERE status = 'ok' GROUP BY ALL
+  HAVING {_sum('max_temp')} > 0 AND {_sum('min_temp')} > 0 AND {_sum('avg_temp')} > 0
+), answers AS (
+  SELECT req_date, choice, known, station, max(max_temp) AS max_temp, max(min_temp) AS min_temp, max(avg_temp) AS avg_temp, max(precipitation) AS precipitation
+  FROM days WHERE choice = 1 GROUP BY ALL
+  UNION ALL
+  SELECT req_date, choice, known, station, {_mean('max_temp', 1)}, {_mean('min_temp', 1)}, {_mean('avg_temp', 1)}, {_mean('precipitation', 2)}
+  FROM days WHERE choice = 4 GROUP BY ALL
+)
+SELECT a.request_id, a.choice, t.station, a.req_date AS day, t.max_temp, t.min_temp, t.avg_temp, t.precipitation,
+  (t.max_temp, t.min_temp, t.avg_temp, t.precipitation) IS DISTINCT FROM (f.max_temp, f.min_temp, f.avg_temp, f.precipitation) AS revised
+FROM asked a JOIN answers t ON t.req_date = a.req_date AND t.choice = a.choice AND t.known = a.submitted_at
+LEFT JOIN answers f ON f.req_date = a.req_date AND f.choice = a.choice AND f.known = TIMESTAMP '9999-01-01' AND f.station = t.station"""
+
 REFERENCE_SQL: dict[str, str] = {
+    "rain_events": RAIN_EVENTS_SQL,
+    "rain_return_levels": RAIN_RETURN_LEVELS_SQL,
+    "fixed_expressions": FIXED_EXPRESSIONS_SQL,
+    "answers_as_known": ANSWERS_AS_KNOWN_SQL,
     "heaviest_rain_24h": HEAVIEST_RAIN_24H_SQL,
     "temperature_trend": TEMPERATURE_TREND_SQL,
     "refresh_daily_archive": REFRESH_DAILY_ARCHIVE_SQL,

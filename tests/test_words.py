@@ -6,6 +6,7 @@ import re
 
 from pyspark.sql import functions as F
 
+from pluvia.operators import words
 from pluvia.operators.words import lines_by_file, word_count, word_count_by_file
 from tests.helpers import lines_frame
 
@@ -54,3 +55,16 @@ def test_lines_by_file_counts_copies_once(spark):
     a = lines_frame(spark, ["ab", "", " \t", "cde"], "books/a_1.txt")
     got = lines_by_file(a.unionByName(a)).collect()
     assert [tuple(r) for r in got] == [("books/a_1.txt", 4, 7, 2)]
+
+
+def test_neighbouring_words_cross_line_ends_and_parts(spark):
+    texts = ["a b", "", "c", " \t", "d e f", "g"]
+    rows = [(book, 3 * i, t) for book in ("x", "y") for i, t in enumerate(texts)]
+    df = spark.createDataFrame(rows + rows[:3], "src_file string, line_no long, value string")
+    for part_lines in (1, 4, 100):
+        pairs = sorted(map(tuple, words.neighbouring_words(df, part_lines).collect()))
+        assert pairs == sorted(2 * list(zip("abcdef", "bcdefg")))
+
+
+def test_fixed_expressions_of_an_empty_shelf(spark):
+    assert words.fixed_expressions(spark.createDataFrame([], "src_file string, line_no long, value string")).count() == 0

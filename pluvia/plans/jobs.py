@@ -20,10 +20,13 @@ from pyspark.sql import functions as F
 from pluvia import sinks
 from pluvia.functions.dates import date_argument, year_argument
 from pluvia.operators import (
+    analogues,
     as_known,
+    breaks,
     cleaning,
     climate,
     forecast,
+    gaps,
     rainfall,
     reports,
     requests,
@@ -32,7 +35,7 @@ from pluvia.operators import (
     summaries,
     words,
 )
-from pluvia.plans import incremental, runs
+from pluvia.plans import incremental, percentiles, runs
 from pluvia.session import new_work_dir
 from pluvia.sources import daily as daily_source
 from pluvia.sources import observations
@@ -43,6 +46,7 @@ LOOKUP_DATE = dt.date(2020, 12, 17)
 SUMMARY_YEAR = 2004
 FORECAST_DATE = dt.date(2027, 1, 1)
 WEEK_START = dt.date(2026, 12, 29)
+PERCENTILE_YEAR = 2018
 MODEL_CUTOFF = dt.date(2001, 1, 1)
 
 
@@ -238,6 +242,32 @@ def temperature_trend(spark: SparkSession, root: str) -> DataFrame:
     return climate.temperature_trend(archived_daily(spark, root))
 
 
+def station_breaks(spark: SparkSession, root: str) -> DataFrame:
+    """Runs of months between abrupt shifts of each station's temperature."""
+    return breaks.station_breaks(archived_daily(spark, root))
+
+
+def fill_missing_days(spark: SparkSession, root: str) -> DataFrame:
+    """Every station's temperature record without gaps, estimated from similar stations."""
+    return gaps.fill_missing_days(archived_daily(spark, root))
+
+
+def similar_week_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Each station's next seven days, from what followed the ten most similar weeks."""
+    return analogues.similar_week_forecast(archived_daily(spark, root))
+
+
+def temperature_percentiles(spark: SparkSession, root: str, first_new: int = PERCENTILE_YEAR) -> DataFrame:
+    """Monthly temperature percentiles: the years before ``first_new`` at once, then each later year by itself."""
+    store = new_work_dir(spark, "percentiles")
+    daily = archived_daily(spark, root)
+    percentiles.add_years(daily.where(F.year("obs_date") < first_new), store)
+    later = daily.where(F.year("obs_date") >= first_new).select(F.year("obs_date").alias("year")).distinct()
+    for year in sorted(r.year for r in later.collect()):  # calendar years
+        percentiles.add_years(daily.where(F.year("obs_date") == year), store)
+    return percentiles.temperature_percentiles(spark, store)
+
+
 def rain_return_levels(spark: SparkSession, root: str) -> DataFrame:
     """The daily rainfall each station exceeds once in 10, 50 and 100 years."""
     return rainfall.rain_return_levels(archived_daily(spark, root))

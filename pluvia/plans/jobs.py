@@ -464,10 +464,14 @@ def daily_parquet_by_year(spark: SparkSession, root: str, prefix: str = STATION_
 
 
 def refresh_daily_archive(spark: SparkSession, root: str) -> DataFrame:
-    """The archived daily table brought up to date with all raw lines, and what changed."""
-    out = new_work_dir(spark, "daily-archive")
-    runs.refresh_daily_archive(spark, table_path(root, "obs_lines"), table_path(root, "daily_lines"), out)
-    return spark.read.parquet(out)
+    """The archived daily table brought up to date with all raw lines, and what changed.
+
+    The refreshed table takes the place of the old one in a copy; the dataset folder stays as it is.
+    """
+    archive = new_work_dir(spark, "daily-archive")
+    sinks.write_table(daily_lines(spark, root), archive)
+    runs.refresh_daily_archive(spark, table_path(root, "obs_lines"), archive, archive)
+    return spark.read.parquet(archive)
 
 
 def incremental_word_count_merge(spark: SparkSession, root: str, split: str = "books/m") -> DataFrame:

@@ -187,7 +187,7 @@ def refresh_daily_archive(spark: SparkSession, lines_path: str, archive_path: st
     """Bring an archived daily table up to date with a cleaning of all raw lines.
 
     ``archive_path`` is a table of text lines.  The refreshed table, with a ``change`` column,
-    replaces ``out_path``.  It is complete in the shared folder before the old table is touched,
+    replaces ``out_path``, which may be the archive itself.  It is complete in the shared folder before the old table is touched,
     so a run that stops while replacing loses nothing.
     """
     lines = read_table(spark, lines_path, ["value"])

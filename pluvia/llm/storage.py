@@ -18,6 +18,17 @@ def staged(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def staged_by(df: DataFrame, key: str, label: str) -> DataFrame:
+    """As ``staged``, in buckets of ``key``: a later grouping or join by it needs no shuffle of this side."""
+    spark, path = df.sparkSession, new_work_dir(df.sparkSession, label)
+    table = path.rsplit("/", 1)[-1].replace("-", "_")
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    df.write.bucketBy(buckets, key).option("path", path).option("compression", "zstd").saveAsTable(table)
+    rows = spark.table(table)
+    spark.sql(f"DROP TABLE {table}")  # only its name: the files stay, and the rows are read from them
+    return rows
+
+
 def write_binary_files(df: DataFrame, column: str, ending: bytes, path: str) -> None:
     """Write each row's bytes, followed by ``ending``, as a file of its own.
 

@@ -151,9 +151,11 @@ def exceeds_cutoffs(m: Column, stratum: Column, cutoffs: dict[str | None, dict[s
     return out
 
 
-def measured(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", stratum_col: str = "lang") -> DataFrame:
-    """``doc_id, stratum, m``: the measures of every document."""
-    return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(stratum_col).cast("string").alias("stratum"), text_measures(F.col(text_col)).alias("m"))
+def measured(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", stratum_col: str = "lang", with_row: bool = False) -> DataFrame:
+    """``doc_id, stratum, m``: the measures of every document; with ``with_row`` also its columns, as ``row``."""
+    whole = [F.struct("*").alias("row")] * with_row
+    key = [F.col(id_col).cast("long").alias("doc_id"), F.col(stratum_col).cast("string").alias("stratum")]
+    return docs.select(*key, text_measures(F.col(text_col)).alias("m"), *whole)
 
 
 def cutoffs_from_labels(rows: DataFrame, labels: DataFrame, limit: float = 0.02, risk: float = 0.05) -> dict[str | None, dict[str, float]]:
@@ -174,8 +176,6 @@ def judge(rows: DataFrame, cutoffs: dict[str | None, dict[str, float]]) -> DataF
     return rows.select("doc_id", *counts, failed.alias("base_failed"), (~failed & ~exceeds_cutoffs(m, F.col("stratum"), cutoffs)).alias("kept"))
 
 
-def keep_good(docs: DataFrame, cutoffs: dict[str | None, dict[str, float]], text_col: str = "text", stratum_col: str = "lang") -> DataFrame:
-    """The documents that pass, with all their columns."""
-    rows = docs.select(F.struct("*").alias("row"), text_measures(F.col(text_col)).alias("m"), F.col(stratum_col).cast("string").alias("stratum"))
-    good = let(F.col("m"), lambda m: ~base_failed(m) & ~exceeds_cutoffs(m, F.col("stratum"), cutoffs))
-    return rows.filter(good).select("row.*")
+def keep_good(rows: DataFrame, cutoffs: dict[str | None, dict[str, float]]) -> DataFrame:
+    """The documents that pass, with all their columns, from rows measured with ``with_row``."""
+    return rows.filter(~base_failed(F.col("m")) & ~exceeds_cutoffs(F.col("m"), F.col("stratum"), cutoffs)).select("row.*")

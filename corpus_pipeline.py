@@ -19,8 +19,8 @@ from pluvia.llm.storage import staged
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that fail the base rules or exceed a proven cutoff of their language."""
     labels = spark.read.parquet(f"{folder}/labels.parquet")
-    cutoffs = quality.cutoffs_from_labels(staged(quality.measured(docs), "measures"), labels)
-    return quality.keep_good(docs, cutoffs)
+    rows = staged(quality.measured(docs, with_row=True), "measures")  # measured once, for the cutoffs and for the choice
+    return quality.keep_good(rows, quality.cutoffs_from_labels(rows, labels))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -31,7 +31,6 @@ SCALE_BITS = 20  # frequencies add up to 2**SCALE_BITS
 LOW = np.uint64(1 << 31)  # states lie in [2**31, 2**63) between two ids
 WORD = np.uint64(32)
 LANES, BLOCK, SEGMENT = 2048, 1 << 20, 1 << 18
-BROADCAST_FILES = 1_000_000
 MAGIC, ENDING = b"PLVTOK01", b"PLVTOKEN"
 _FILE = struct.Struct(">QQQ")  # number, ids, size of the directory
 _HEAD = struct.Struct("<QQQL")  # ids, words, lanes, checksum
@@ -203,8 +202,8 @@ def read_token_archive(spark: SparkSession, path: str) -> DataFrame:
     """``doc_id, start, n_tokens, ids`` of every document of an archive.
 
     ``start`` counts the ids of all documents before it, and ``ids`` are little-endian 32-bit
-    integers.  The running total over files has a row of two numbers for each file; it is sent
-    to all tasks for up to ``BROADCAST_FILES`` files, and joined by a shuffle beyond.
+    integers.  The running total over files is sent to all tasks: two numbers for each file, or
+    2 MB for an archive of a trillion ids.
     """
     table = spark.sparkContext.broadcast(_load_table(spark, path))
     files = read_binary_files(spark, f"{path}/tokens")
@@ -227,6 +226,4 @@ def read_token_archive(spark: SparkSession, path: str) -> DataFrame:
     heads = files.select(number(9).alias("file"), number(17).alias("n"))
     before = W.orderBy("file").rowsBetween(W.unboundedPreceding, -1)
     starts = heads.select("file", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
-    if heads.count() <= BROADCAST_FILES:
-        starts = F.broadcast(starts)
-    return rows.join(starts, "file").select("doc_id", (F.col("before") + F.col("place")).alias("start"), "n_tokens", "ids")
+    return rows.join(F.broadcast(starts), "file").select("doc_id", (F.col("before") + F.col("place")).alias("start"), "n_tokens", "ids")

@@ -1,132 +1,137 @@
-"""Token ids of whole texts, with a cache of the words already encoded.
+"""Token ids of whole texts, by the tokenizer files of the ``tokenizers`` library.
 
-A subword tokenizer cuts a text before it merges anything, and never across the
-place where a single space follows a visible character.  A text can thus be
-encoded one unit (an optional space and the characters up to the next space) at
-a time with the same ids as in one piece.  Units repeat, so most of them come
-from the cache.  Texts in which white space meets white space are encoded whole.
+The library's own encoder spends most of its time on offsets that aren't needed here.  Two common
+kinds of tokenizer file (bytes with their spaces, and lower-case words with a mark at their end)
+therefore hand their vocabulary to the faster merge routine of ``tiktoken``, which gives the same
+ids.  Texts with rare characters or the names of special tokens, and all texts of other kinds of
+files, are encoded by the library itself.
 """
 
 from __future__ import annotations
 
-import re
-from array import array
+import json
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-
-# White space next to white space, or other white space and control characters
-# that tokenizers and the split by spaces could treat differently.
-_WHOLE = r"[\x00-\x09\x0b-\x1f\x7f\x{85}\x{a0}\x{1680}\x{2000}-\x{200f}\x{2028}-\x{202f}\x{205f}\x{3000}\x{feff}]|  | \n|\n |\n\n|^[ \n]|[ \n]$"
-
-
-# A Latin word with the punctuation after it: most units look like this, and every
-# tokenizer that cuts by kinds of characters cuts it in these two.
-_WORD = re.compile(r"( ?)([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@[-`{-~]*)")
-_SAMPLES = (" word", "Word", " Été,", " straße***", "a.")
-
-
-def _byte_letters() -> dict[int, str]:
+import tiktoken
+
+# How byte-level vocabularies cut a text, as the library does for files that leave it to the byte level.
+BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s+(?!\S)|\s+"
+# Stands after each word of a vocabulary that marks the ends of words.
+END = "\x00"
+# Texts of these characters can be cut by their bytes; others with word ends go to the library.
+PLAIN = r"^[\t\n\r -~\x{c0}-\x{d6}\x{d8}-\x{f6}\x{f8}-\x{12f}\x{131}-\x{17f}\x{2010}-\x{2027}]*$"
+WORD_END_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+SPACE, LETTER, DIGIT, SIGN = range(4)
+
+
+def _kinds() -> np.ndarray:
+    """The kind of each first byte of a plain character."""
+    kinds = np.full(256, SIGN, np.uint8)
+    kinds[[9, 10, 13, 32]] = SPACE
+    kinds[48:58] = DIGIT
+    kinds[[*range(65, 91), *range(97, 123), 0xC3, 0xC4, 0xC5]] = LETTER
+    return kinds
+
+
+KINDS = _kinds()
+
+
+def mark_word_ends(text: str) -> str:
+    """The parts that ``WORD_END_SPLIT`` finds in a plain lower-case text, with ``END`` after each."""
+    b = np.frombuffer(text.encode(), np.uint8)
+    kind = KINDS[b]
+    for _ in range(2):  # the further bytes of a character are of its kind
+        more = np.flatnonzero((b[1:] & 0xC0) == 0x80) + 1
+        kind[more] = kind[more - 1]
+    after = np.append(kind[1:], SPACE)
+    ends = (kind != SPACE) & ((after != kind) | (kind == DIGIT))
+    short = np.flatnonzero((b == ord("'")) & (np.append(SPACE, kind[:-1]) != SIGN))  # may begin 's, 're and the like
+    next1, next2 = (np.append(b, [0, 0])[short + i] for i in (1, 2))
+    one = np.isin(next1, list(b"stmd"))
+    two = ((next1 == ord("r")) | (next1 == ord("v"))) & (next2 == ord("e")) | (next1 == ord("l")) & (next2 == ord("l"))
+    ends[short[one | two]] = False
+    ends[short[one] + 1] = True
+    ends[short[two] + 1] = False
+    ends[short[two] + 2] = True
+    seen = kind != SPACE
+    b, ends = b[seen], ends[seen]
+    marked = np.zeros(len(b) + np.count_nonzero(ends), np.uint8)
+    marked[np.arange(len(b)) + np.cumsum(ends) - ends] = b
+    return marked.tobytes().decode()
+
+
+def _byte_letters() -> dict[str, int]:
     """How byte-level vocabularies write a byte: visible ones as themselves, others from U+0100 on."""
     visible = {*range(33, 127), *range(161, 173), *range(174, 256)}
     others = [b for b in range(256) if b not in visible]
-    return {b: chr(b) for b in visible} | {b: chr(256 + i) for i, b in enumerate(others)}
+    return {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(others)}
+
 
+def _merge_ranks(model: dict) -> dict[bytes, int] | None:
+    """The bytes of every token with its id, if ids rise in the order of the merges."""
+    vocab, suffix, letters = model["vocab"], model.get("end_of_word_suffix") or "", _byte_letters()
+    merged = [vocab["".join(m if isinstance(m, list) else m.split(" "))] for m in model["merges"]]
+    singles = 512 if suffix else 256
+    if merged != list(range(singles, singles + len(merged))):
+        return None
+    ranks = {}
+    for token, rank in vocab.items():
+        if rank < singles + len(merged):
+            word = token[: -len(suffix)] if suffix and token.endswith(suffix) else token
+            ranks[bytes(letters[c] for c in word) + END.encode() * (word != token)] = rank
+    return ranks
 
-class UnitEncoder:
-    """Encode texts with a tokenizer file of the ``tokenizers`` library."""
 
-    def __init__(self, path: str, max_cached: int = 1_000_000, slice_bytes: int = 8_000_000):
+class TextEncoder:
+    """Encode texts with a tokenizer file of the ``tokenizers`` library, without adding special tokens."""
+
+    def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
         self.dtype = np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32
-        self.max_cached, self.slice_bytes = max_cached, slice_bytes
-        self.cache: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
-        self.letters = _byte_letters()
-        normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
-        self.lowers = bool(normalizer) and normalizer.normalize_str("A") == "a"
-        pieces = splitter.pre_tokenize_str(" a") if splitter else []
-        self.space = pieces[0][0][:-1] if len(pieces) == 1 else ""
-        # Words go straight to the merges where that gives the same ids as the whole tokenizer.
-        self.direct = all(self._word(*_WORD.fullmatch(u).groups()) == self._whole([u])[0] for u in _SAMPLES)
-
-    def _whole(self, units: list[str]) -> list[bytes]:
-        coded = self.tokenizer.encode_batch_fast(units, add_special_tokens=False)
-        return [np.array(e.ids, self.dtype).tobytes() for e in coded]
-
-    def _word(self, space: str, word: str, tail: str) -> bytes:
-        """The ids of a Latin word and the punctuation after it."""
-        if tail:
-            if (end := self.cache.get(tail)) is None:
-                end = self.cache[tail] = self._whole([tail])[0]
-            stem = self.cache.get(space + word) or self.older.get(space + word)
-            return (stem or self._word(space, word, "")) + end
-        text = word.lower() if self.lowers else word
-        if not text.isascii():
-            text = text.encode().decode("latin-1").translate(self.letters)
-        tokens = self.tokenizer.model.tokenize((self.space if space else "") + text)
-        ids = array(np.dtype(self.dtype).char, [t.id for t in tokens]).tobytes()
-        self.cache[space + word] = ids
-        return ids
-
-    def _pieces(self, units: list[str]) -> list[bytes]:
-        """The ids of each unit, as bytes."""
-        if len(self.cache) > self.max_cached // 2:  # units not used since the last time are forgotten
-            self.older, self.cache = self.cache, {}
-        cache, older = self.cache, self.older
-        rest = []
-        for unit in units:
-            if unit not in cache:
-                if (ids := older.get(unit)) is not None:
-                    cache[unit] = ids
-                elif self.direct and (m := _WORD.fullmatch(unit)):
-                    cache[unit] = self._word(*m.groups())
-                else:
-                    rest.append(unit)
-        for i in range(0, len(rest), 20_000):
-            cache.update(zip(rest[i : i + 20_000], self._whole(rest[i : i + 20_000])))
-        return [cache[u] for u in units]
+        spec = json.loads(self.tokenizer.to_str())
+        self.special = [t["content"] for t in spec["added_tokens"]]
+        self.merges, self.word_ends = None, False
+        split = spec["pre_tokenizer"] or {}
+        if spec["model"]["type"] == "BPE" and not spec["model"].get("dropout"):
+            if split.get("type") == "ByteLevel" and split["use_regex"] and not split["add_prefix_space"] and not spec["normalizer"]:
+                pattern = BYTE_LEVEL_SPLIT
+            elif spec["model"].get("end_of_word_suffix") and WORD_END_SPLIT in json.dumps(split, ensure_ascii=False).replace("\\\\", "\\"):
+                self.word_ends = [n["type"] for n in (spec["normalizer"] or {}).get("normalizers", [])] == ["NFC", "Replace", "Lowercase"]
+                pattern = f"[^{END}]+{END}"
+            else:
+                return
+            if ranks := _merge_ranks(spec["model"]):
+                self.merges = tiktoken.Encoding("merges", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+
+    def _prepared(self, texts: pa.Array) -> tuple[pa.Array, pa.Array]:
+        """Which texts the merge routine can encode, and the texts as it takes them."""
+        usable = pa.array([self.merges is not None] * len(texts))
+        for name in self.special:
+            usable = pc.and_(usable, pc.invert(pc.match_substring(texts, name)))
+        if self.word_ends:
+            usable, texts = pc.and_(usable, pc.match_substring_regex(texts, PLAIN)), pc.utf8_lower(texts)
+        return usable, texts
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text, in order; a null text has none."""
         texts = texts.cast(pa.large_string()).fill_null("")
-        sizes = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False))
-        start = 0
-        while start < len(texts):
-            done = sizes[start - 1] if start else 0
-            end = max(start + 1, int(np.searchsorted(sizes, done + self.slice_bytes, "right")))
-            yield from self._slice(texts.slice(start, end - start))
-            start = end
-
-    def _slice(self, texts: pa.Array) -> Iterator[np.ndarray]:
-        whole = pc.match_substring_regex(texts, _WHOLE)
-        plain = pc.if_else(whole, pa.scalar("", texts.type), texts)
-        lists = pc.split_pattern(pc.replace_substring(plain, " ", "\x1f "), "\x1f")
-        codes = lists.flatten().dictionary_encode()
-        pieces = self._pieces(codes.dictionary.to_pylist())
-        flat = np.frombuffer(b"".join(pieces), self.dtype)
-        length = np.fromiter(map(len, pieces), np.int32, len(pieces)) // flat.itemsize
-        at = codes.indices.to_numpy()
-        count = length[at]
-        ends = np.cumsum(count, dtype=np.int32)
-        places = np.repeat((np.cumsum(length, dtype=np.int32) - length)[at] - (ends - count), count)
-        places += np.arange(len(places), dtype=np.int32)
-        ids = flat[places]
-        cuts = np.concatenate(([0], ends))[lists.offsets.to_numpy() - lists.offsets[0].as_py()]
-        for i, odd in enumerate(whole.to_pylist()):
-            if odd:
-                yield np.array(self.tokenizer.encode(texts[i].as_py(), add_special_tokens=False).ids, self.dtype)
-            else:
-                yield ids[cuts[i] : cuts[i + 1]]
+        for start in range(0, len(texts), 500):
+            part = texts.slice(start, 500)
+            for text, usable, ready in zip(part, *self._prepared(part)):
+                if usable.as_py():
+                    ready = mark_word_ends(ready.as_py()) if self.word_ends else ready.as_py()
+                    yield self.merges.encode_to_numpy(ready, disallowed_special=()).astype(self.dtype)
+                else:
+                    yield np.array(self.tokenizer.encode(text.as_py(), add_special_tokens=False).ids, self.dtype)
 
 
 @lru_cache(maxsize=1)
-def shared_encoder(path: str) -> UnitEncoder:
-    """The encoder of a file, kept with its cache for the next tasks of the same worker."""
-    return UnitEncoder(path)
+def shared_encoder(path: str) -> TextEncoder:
+    """The encoder of a file, kept for the next tasks of the same worker."""
+    return TextEncoder(path)

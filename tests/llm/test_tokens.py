@@ -6,22 +6,30 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from pluvia.llm import packing, token_archive
-from pluvia.llm.tokens import UnitEncoder
+from pluvia.llm.tokens import TextEncoder
 
 TEXTS = ["Hello world", "  two  spaces ", "", None, "line\nbreak \n x", "tab\tand\x1funit", "it's 12,345 §  é", " lead", "漢字 かな　x", "<|endoftext|> a", "á b"]
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
-def test_cached_units_give_the_ids_of_whole_texts(tokenizers_dir, name):
+def test_ids_are_those_of_the_library(tokenizers_dir, name):
     rng = random.Random(1)
-    texts = TEXTS + ["".join(rng.choice("ab C.,'\n 1é") for _ in range(60)) for _ in range(300)]
-    whole = Tokenizer.from_file(f"{tokenizers_dir}/{name}")
-    whole.encode_special_tokens = True
-    got = list(UnitEncoder(f"{tokenizers_dir}/{name}", slice_bytes=500).encode(pa.array(texts)))
-    assert [x.tolist() for x in got] == [whole.encode(t or "", add_special_tokens=False).ids for t in texts]
+    texts = TEXTS + ["".join(rng.choice("ab C.,'\n 1éstrevLLdm\u2019") for _ in range(rng.choice([3, 60]))) for _ in range(3000)]
+    texts += [f"A{c}b {c} 1{c}.{c}{c}\nX{c}" for c in map(chr, range(0x2100))]
+    encoder, library = TextEncoder(f"{tokenizers_dir}/{name}"), Tokenizer.from_file(f"{tokenizers_dir}/{name}")
+    assert encoder.merges is not None
+    assert [x.tolist() for x in encoder.encode(pa.array(texts))] == [library.encode(t or "", add_special_tokens=False).ids for t in texts]
+
+
+def test_other_kinds_of_tokenizers_go_to_the_library(tmp_path):
+    own = Tokenizer(models.WordLevel({"[UNK]": 0, "a": 1, "b": 2}, unk_token="[UNK]"))
+    own.pre_tokenizer = pre_tokenizers.Whitespace()
+    own.save(str(tmp_path / "own.json"))
+    encoder = TextEncoder(str(tmp_path / "own.json"))
+    assert [x.tolist() for x in encoder.encode(pa.array(["a b c", None]))] == [[1, 2, 0], []]
 
 
 def test_hilbert_curve_visits_neighbours():

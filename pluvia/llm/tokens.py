@@ -22,6 +22,7 @@ import tiktoken
 BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s+(?!\S)|\s+"
 # Stands after each word of a vocabulary that marks the ends of words.
 END = "\x00"
+BETWEEN = "\x01"  # stands between texts that are cut together
 # Texts of these characters can be cut by their bytes; others with word ends go to the library.
 PLAIN = r"^[\t\n\r -~\x{c0}-\x{d6}\x{d8}-\x{f6}\x{f8}-\x{12f}\x{131}-\x{17f}\x{2010}-\x{2027}]*$"
 WORD_END_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -31,7 +32,7 @@ SPACE, LETTER, DIGIT, SIGN = range(4)
 def _kinds() -> np.ndarray:
     """The kind of each first byte of a plain character."""
     kinds = np.full(256, SIGN, np.uint8)
-    kinds[[9, 10, 13, 32]] = SPACE
+    kinds[[1, 9, 10, 13, 32]] = SPACE
     kinds[48:58] = DIGIT
     kinds[[*range(65, 91), *range(97, 123), 0xC3, 0xC4, 0xC5]] = LETTER
     return kinds
@@ -40,28 +41,30 @@ def _kinds() -> np.ndarray:
 KINDS = _kinds()
 
 
-def mark_word_ends(text: str) -> str:
-    """The parts that ``WORD_END_SPLIT`` finds in a plain lower-case text, with ``END`` after each."""
-    b = np.frombuffer(text.encode(), np.uint8)
+def mark_word_ends(texts: list[str]) -> list[str]:
+    """The parts that ``WORD_END_SPLIT`` finds in plain lower-case texts, with ``END`` after each."""
+    joined = BETWEEN.join(texts)
+    b = np.frombuffer(joined.encode(), np.uint8)
     kind = KINDS[b]
-    for _ in range(2):  # the further bytes of a character are of its kind
-        more = np.flatnonzero((b[1:] & 0xC0) == 0x80) + 1
-        kind[more] = kind[more - 1]
-    after = np.append(kind[1:], SPACE)
-    ends = (kind != SPACE) & ((after != kind) | (kind == DIGIT))
-    short = np.flatnonzero((b == ord("'")) & (np.append(SPACE, kind[:-1]) != SIGN))  # may begin 's, 're and the like
-    next1, next2 = (np.append(b, [0, 0])[short + i] for i in (1, 2))
+    if not joined.isascii():
+        more = np.flatnonzero((b & 0xC0) == 0x80)  # the further bytes of a character are of its kind
+        for _ in range(2):
+            kind[more] = kind[more - 1]
+    changes = kind[1:] != kind[:-1]
+    ends = np.append(changes, True) | (kind == DIGIT)
+    marks = np.flatnonzero(b == ord("'"))
+    marks = marks[np.append(True, kind[:-1] != SIGN)[marks]]  # may begin 's, 're and the like
+    next1, next2 = (np.append(b, [0, 0])[marks + i] for i in (1, 2))
     one = np.isin(next1, list(b"stmd"))
     two = ((next1 == ord("r")) | (next1 == ord("v"))) & (next2 == ord("e")) | (next1 == ord("l")) & (next2 == ord("l"))
-    ends[short[one | two]] = False
-    ends[short[one] + 1] = True
-    ends[short[two] + 1] = False
-    ends[short[two] + 2] = True
-    seen = kind != SPACE
-    b, ends = b[seen], ends[seen]
-    marked = np.zeros(len(b) + np.count_nonzero(ends), np.uint8)
-    marked[np.arange(len(b)) + np.cumsum(ends) - ends] = b
-    return marked.tobytes().decode()
+    ends[marks[one | two]] = False
+    ends[marks[one] + 1] = True
+    ends[marks[two] + 1] = False
+    ends[marks[two] + 2] = True
+    seen = (kind != SPACE) | (b == ord(BETWEEN))
+    ends &= kind != SPACE
+    b, ends = b[seen], np.flatnonzero(ends[seen]) + 1
+    return np.insert(b, ends, ord(END)).tobytes().decode().split(BETWEEN)
 
 
 def _byte_letters() -> dict[str, int]:
@@ -109,23 +112,25 @@ class TextEncoder:
             if ranks := _merge_ranks(spec["model"]):
                 self.merges = tiktoken.Encoding("merges", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
 
-    def _prepared(self, texts: pa.Array) -> tuple[pa.Array, pa.Array]:
-        """Which texts the merge routine can encode, and the texts as it takes them."""
+    def _prepared(self, texts: pa.Array) -> list[str | None]:
+        """The texts as the merge routine takes them; None for those that the library encodes itself."""
         usable = pa.array([self.merges is not None] * len(texts))
         for name in self.special:
             usable = pc.and_(usable, pc.invert(pc.match_substring(texts, name)))
-        if self.word_ends:
-            usable, texts = pc.and_(usable, pc.match_substring_regex(texts, PLAIN)), pc.utf8_lower(texts)
-        return usable, texts
+        if not self.word_ends:
+            return [t if ok else None for t, ok in zip(texts.to_pylist(), usable.to_pylist())]
+        usable = pc.and_(usable, pc.match_substring_regex(texts, PLAIN)).to_pylist()
+        lower = pc.utf8_lower(texts).to_pylist()
+        marked = mark_word_ends([t if ok else "" for t, ok in zip(lower, usable)])
+        return [t if ok else None for t, ok in zip(marked, usable)]
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text, in order; a null text has none."""
         texts = texts.cast(pa.large_string()).fill_null("")
-        for start in range(0, len(texts), 500):
-            part = texts.slice(start, 500)
-            for text, usable, ready in zip(part, *self._prepared(part)):
-                if usable.as_py():
-                    ready = mark_word_ends(ready.as_py()) if self.word_ends else ready.as_py()
+        for start in range(0, len(texts), 200):
+            part = texts.slice(start, 200)
+            for text, ready in zip(part, self._prepared(part)):
+                if ready is not None:
                     yield self.merges.encode_to_numpy(ready, disallowed_special=()).astype(self.dtype)
                 else:
                     yield np.array(self.tokenizer.encode(text.as_py(), add_special_tokens=False).ids, self.dtype)

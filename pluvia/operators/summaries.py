@@ -79,6 +79,44 @@ def monthly_summary_all_years(daily: DataFrame) -> DataFrame:
     )
 
 
+# Levels of summary_levels: the columns that tell their groups apart.
+LEVELS = {
+    "station month": ("station", "year", "month"),
+    "station year": ("station", "year"),
+    "station": ("station",),
+    "network month": ("year", "month"),
+    "network year": ("year",),
+    "network": (),
+}
+
+
+def summary_levels(daily: DataFrame) -> DataFrame:
+    """The same statistics at every level, from one station's month up to the whole network.
+
+    Returns ``level, station, year, month, days, max_temp, min_temp, avg_temp, rainy_days``;
+    columns that a level pools are null.  Means weigh every row equally, so a level's mean is that
+    of its rows and not of the means below it.
+
+    Rows are read once and reduced to months; only those are grouped at all levels together.
+    """
+    keys = ["station", "year", "month"]
+    months = daily.groupBy("station", F.year("obs_date").alias("year"), F.month("obs_date").alias("month")).agg(*_stat_aggregates())
+    total = F.col("_avg_sum")
+    exact = F.when(F.count(total["exact"]) == F.count(F.lit(1)), F.sum(total["exact"]))
+    level = F.grouping_id()
+    pooled = lambda columns: sum(1 << (len(keys) - 1 - i) for i, k in enumerate(keys) if k not in columns)
+    name = F.create_map(*[F.lit(x) for n, columns in LEVELS.items() for x in (pooled(columns), n)])
+    sums = months.groupingSets([[F.col(c) for c in columns] for columns in LEVELS.values()], *keys).agg(
+        level.cast("int").alias("_level"),
+        F.max("max_temp").alias("max_temp"),
+        F.min("min_temp").alias("min_temp"),
+        F.struct(exact.alias("exact"), F.sum(total["approx"]).alias("approx")).alias("_avg_sum"),
+        F.sum("_n").alias("_n"),
+        F.sum("rainy_days").alias("rainy_days"),
+    )
+    return sums.where("_n > 0").select(name[F.col("_level")].alias("level"), *keys, F.col("_n").alias("days"), *_stat_columns())
+
+
 def year_filter(daily: DataFrame, year: int) -> DataFrame:
     """Rows of one calendar year, as a date range so it can reach the scan."""
     cond = F.col("obs_date").between(F.lit(dt.date(year, 1, 1)), F.lit(dt.date(year, 12, 31)))

@@ -199,6 +199,11 @@ def monthly_summary_all_years(spark: SparkSession, root: str) -> DataFrame:
     return summaries.monthly_summary_all_years(archived_daily(spark, root))
 
 
+def summary_levels(spark: SparkSession, root: str) -> DataFrame:
+    """Statistics of the archived table at every level, from station months to the whole network."""
+    return summaries.summary_levels(archived_daily(spark, root))
+
+
 def monthly_rain_totals(spark: SparkSession, root: str) -> DataFrame:
     """Rainfall per station and month of the archived table."""
     return summaries.monthly_rain_totals(archived_daily(spark, root))

@@ -563,7 +563,18 @@ SELECT a.request_id, a.choice, t.station, a.req_date AS day, t.max_temp, t.min_t
 FROM asked a JOIN answers t ON t.req_date = a.req_date AND t.choice = a.choice AND t.known = a.submitted_at
 LEFT JOIN answers f ON f.req_date = a.req_date AND f.choice = a.choice AND f.known = TIMESTAMP '9999-01-01' AND f.station = t.station"""
 
+SUMMARY_LEVELS_SQL = ARCHIVED_DAILY + f"""
+, dated AS (
+  SELECT *, CAST(year(obs_date) AS INTEGER) AS year, CAST(month(obs_date) AS INTEGER) AS month FROM daily
+)
+SELECT CASE WHEN GROUPING(station) = 0 THEN 'station' ELSE 'network' END
+    || CASE WHEN GROUPING(month) = 0 THEN ' month' WHEN GROUPING(year) = 0 THEN ' year' ELSE '' END AS level,
+  station, year, month, CAST(count(*) AS BIGINT) AS days, max(max_temp) AS max_temp, min(min_temp) AS min_temp,
+  {_mean('avg_temp', 1)} AS avg_temp, CAST(count(*) FILTER (WHERE precipitation > 0) AS BIGINT) AS rainy_days
+FROM dated GROUP BY GROUPING SETS ((station, year, month), (station, year), (station), (year, month), (year), ())"""
+
 REFERENCE_SQL: dict[str, str] = {
+    "summary_levels": SUMMARY_LEVELS_SQL,
     "rain_events": RAIN_EVENTS_SQL,
     "rain_return_levels": RAIN_RETURN_LEVELS_SQL,
     "fixed_expressions": FIXED_EXPRESSIONS_SQL,

@@ -6,6 +6,7 @@ import datetime as dt
 
 import pytest
 
+from pluvia.operators import summaries
 from pluvia.operators.climate import (
     calendar_day_climatology,
     daily_temperature_anomaly,
@@ -211,3 +212,16 @@ def test_jobs_reject_arguments_before_reading(job, arg):
     # No session and no folder: the argument must fail before anything is read.
     with pytest.raises(ValueError):
         getattr(jobs, job)(None, "/nowhere", arg)
+
+
+def test_levels_agree_with_the_summaries_of_one_level(spark):
+    daily = spark.createDataFrame(DAILY * 2 + [("90417", D(2000, 1, 1), 1.0, 9.0, 5.0, 7.0)], SCHEMA)
+    levels = summaries.summary_levels(daily)
+    columns = ["station", "year", "max_temp", "min_temp", "avg_temp", "rainy_days"]
+    yearly = levels.where("level = 'station year'").select(*columns)
+    assert sorted(yearly.collect()) == sorted(summaries.yearly_summary(daily).collect())
+    monthly = levels.where("level = 'station month'").select(*columns, "month")
+    assert sorted(monthly.collect()) == sorted(summaries.monthly_summary_all_years(daily).collect())
+    (network,) = levels.where("level = 'network'").collect()
+    assert (network.station, network.year, network.days, network.max_temp, network.min_temp) == (None, None, 13, 40.0, 5.0)
+    assert summaries.summary_levels(daily.limit(0)).count() == 0

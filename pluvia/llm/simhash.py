@@ -195,13 +195,19 @@ def near_duplicates(
 
 
 def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3, radius: int = 2) -> DataFrame:
-    """The documents with the smallest id of each group of near copies, with all their columns.
+    """One document of each group of near copies, with all its columns: the one with the smallest id.
 
-    Of rows that repeat an id one stays.  Rows without an id can't be told apart and all stay.
+    Rows are judged by their text, so different texts stay even if they share an id or have none.
+    A document without an id stays only if its group has no other, and of equal rows one stays.
     """
-    groups = checkpoint_reliably(near_duplicates(docs, id_col, text_col, shingle, radius).select("doc_id", "component_id"))
-    copies = groups.filter("doc_id <> component_id").select(F.col("doc_id").alias(id_col)).distinct()
-    kept = docs.join(copies, id_col, "left_anti").select(docs.columns)
-    if groups.filter("doc_id is not null").groupBy("doc_id").count().filter("count > 1").isEmpty():
+    text = F.xxhash64(F.coalesce(F.col(text_col).cast("string"), F.lit("")))
+    texts = docs.select(F.col(id_col).alias("_id"), text.alias("_text"))
+    groups = near_duplicates(docs.select(text.alias("doc_id"), F.col(text_col).alias("text")), shingle=shingle, radius=radius)
+    groups = groups.select(F.col("doc_id").alias("_text"), F.col("component_id").alias("part")).distinct()
+    rows = checkpoint_reliably(texts.groupBy("_id", "_text").agg(F.count("*").alias("copies")).join(groups, "_text"))
+    first = rows.groupBy("part").agg(F.min(F.struct(F.col("_id").isNull(), "_id", "_text")).alias("first"))
+    gone = rows.join(first, "part").filter(~(F.col("_id").eqNullSafe(F.col("first._id")) & (F.col("_text") == F.col("first._text")))).select("_id", "_text")
+    kept = docs.join(gone, F.col(id_col).eqNullSafe(F.col("_id")) & (text == F.col("_text")), "left_anti")
+    if rows.filter("copies > 1").isEmpty():
         return kept
-    return kept.filter(F.col(id_col).isNotNull()).dropDuplicates([id_col]).union(kept.filter(F.col(id_col).isNull()))
+    return kept.withColumn("_text", text).dropDuplicates(["_text"]).select(docs.columns)

@@ -76,3 +76,10 @@ def test_near_duplicates_of_odd_rows(spark, odd_documents):
     assert kept.columns == odd_documents.columns
     assert sorted((r["doc_id"] or 0) for r in kept.collect()) == [0, 1, 4, 5, 6]
     assert simhash.near_duplicates(odd_documents.limit(0)).count() == 0
+
+
+def test_rows_are_kept_by_their_text(documents):
+    words = lambda letter: " ".join(f"{letter}{i}" for i in range(40))
+    rows = [(7, words("a")), (7, words("b")), (3, words("b")), (None, words("c")), (None, words("d")), (None, words("a")), (9, words("e")), (9, words("e"))]
+    kept = simhash.keep_one_of_each(documents(rows)).collect()
+    assert sorted(((r.doc_id, r.text) for r in kept), key=repr) == sorted([(7, words("a")), (3, words("b")), (None, words("c")), (None, words("d")), (9, words("e"))], key=repr)

@@ -40,8 +40,8 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Pack the documents into sequences of up to 2048 tokens, similar ones together."""
-    return packing.pack_documents(docs, tokenizer_file("byte_bpe_50k.json"))
+    """Pack the documents into sequences of up to 2048 tokens, similar ones together, with their ids as 32-bit integers."""
+    return packing.pack_documents(docs, tokenizer_file("byte_bpe_50k.json"), with_ids=True)
 
 
 STAGES = [

@@ -9,8 +9,10 @@ from __future__ import annotations
 
 import base64
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -58,10 +60,12 @@ def find_secrets(text: str, count_tokens, max_ratio: float) -> list[tuple[str, i
         found += [("assign", *m.span()) for m in _ASSIGN.finditer(text) if len(m[1]) >= 6]
     found += [("access", *m.span()) for m in _ACCESS.finditer(text) if len(m[0]) >= 20]
     found += [("hex", *m.span()) for m in _HEX.finditer(text)]
-    known = list(found)
+    known = sorted(span for _, *span in found)
+    starts, reach = [a for a, _ in known], [0, *accumulate((b for _, b in known), max)]
     for m in _CANDIDATE.finditer(text):
         word = m[0]
-        if _HARMLESS.fullmatch(word) or any(a < m.end() and m.start() < b for _, a, b in known):
+        # Of the known spans that begin before the end of this one, the longest reaches into it.
+        if _HARMLESS.fullmatch(word) or reach[bisect_left(starts, m.end())] > m.start():
             continue
         if len(word) < max_ratio * (_WORD_SHARE if _WORD.fullmatch(word) else 1) * count_tokens(word):
             found.append(("opaque", *m.span()))

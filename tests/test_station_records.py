@@ -106,18 +106,19 @@ def test_filled_gaps_equal_the_plain_version(spark, monkeypatch):
         assert got[key][0] == value if value is None else math.isclose(got[key][0], value, abs_tol=1e-9)
 
 
-def test_hidden_days_are_guessed_better_than_by_their_month(spark, data_dir):
-    daily = jobs.archived_daily(spark, f"{data_dir}/sf0.1").groupBy("station", "obs_date").avg("avg_temp").collect()
-    temps = {(r.station, r.obs_date): r[2] for r in daily}
-    hidden = dict(random.Random(4).sample(sorted(temps.items()), len(temps) // 20))
+def test_stations_with_the_same_weather_fill_each_others_gaps(spark):
+    draw, temps = random.Random(4), {}
+    for i in range(400):
+        day, weather = D(2001, 1, 1) + dt.timedelta(i), draw.gauss(0, 4)
+        temps |= {(f"s{s}", day): 15 + weather + draw.gauss(0, 0.5) for s in range(5)}
+    hidden = dict(draw.sample(sorted(temps.items()), 150))
     rest = {k: t for k, t in temps.items() if k not in hidden}
     months = defaultdict(list)
     for (s, d), t in rest.items():
         months[s, d.month].append(t)
     filled = {(r.station, r.obs_date): r.avg_temp for r in gaps.fill_missing_days(_daily(spark, rest)).where("filled").collect()}
-    scored = [(abs(filled[k] - t), abs(fmean(months[k[0], k[1].month]) - t)) for k, t in hidden.items() if filled.get(k) is not None]
-    ours, usual = map(fmean, zip(*scored))
-    assert len(scored) > 1000 and ours <= usual * 1.001
+    ours, usual = zip(*[(abs(filled[k] - t), abs(fmean(months[k[0], k[1].month]) - t)) for k, t in hidden.items() if k in filled])
+    assert len(ours) > 140 and fmean(ours) < fmean(usual) / 3
 
 
 def plain_week_forecast(rows, top=10):

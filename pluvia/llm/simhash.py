@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pluvia.llm.graph import connected_components
+from pluvia.operators.joins import skew_safe_join
 from pluvia.session import checkpoint_reliably
 
 BITS = 64
@@ -204,9 +205,10 @@ def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     texts = docs.select(F.col(id_col).alias("_id"), text.alias("_text"))
     groups = near_duplicates(docs.select(text.alias("doc_id"), F.col(text_col).alias("text")), shingle=shingle, radius=radius)
     groups = groups.select(F.col("doc_id").alias("_text"), F.col("component_id").alias("part")).distinct()
-    rows = checkpoint_reliably(texts.groupBy("_id", "_text").agg(F.count("*").alias("copies")).join(groups, "_text"))
+    counted = texts.groupBy("_id", "_text").agg(F.count("*").alias("copies"))
+    rows = checkpoint_reliably(skew_safe_join(counted, groups, ["_text"], spread_by="_id"))
     first = rows.groupBy("part").agg(F.min(F.struct(F.col("_id").isNull(), "_id", "_text")).alias("first"))
-    gone = rows.join(first, "part").filter(~(F.col("_id").eqNullSafe(F.col("first._id")) & (F.col("_text") == F.col("first._text")))).select("_id", "_text")
+    gone = skew_safe_join(rows, first, ["part"], spread_by="_id").filter(~(F.col("_id").eqNullSafe(F.col("first._id")) & (F.col("_text") == F.col("first._text")))).select("_id", "_text")
     kept = docs.join(gone, F.col(id_col).eqNullSafe(F.col("_id")) & (text == F.col("_text")), "left_anti")
     if rows.filter("copies > 1").isEmpty():
         return kept

@@ -12,6 +12,9 @@ files.  A store beside it remembers what was counted:
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,15 +27,32 @@ FILES = "path string, modificationTime timestamp, length long, content binary, s
 BOOKS = "src_file string, files array<struct<path:string,length:bigint,modificationTime:timestamp>>, words long, counted_in long"
 
 
+@contextmanager
+def _few_listing_tasks(spark: SparkSession) -> Iterator[None]:
+    """List the folder in a few tasks for each core. Spark's default is a task for each book, which takes longer to start than to run."""
+    key = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(min(int(previous), 4 * spark.sparkContext.defaultParallelism)))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, previous)
+
+
 def list_books(spark: SparkSession, folder: str) -> DataFrame:
     """``src_file, files``: each book with the path, size and time of its files, whose content isn't read."""
-    files = spark.read.format("binaryFile").schema(FILES).load(folder)
+    with _few_listing_tasks(spark):
+        files = spark.read.format("binaryFile").schema(FILES).load(folder)
     return files.groupBy("src_file").agg(F.array_sort(F.collect_list(F.struct("path", "length", "modificationTime"))).alias("files"))
 
 
 def write_books(lines: DataFrame, folder: str) -> None:
-    """Write ``src_file, line_no, value`` as one text file for each book; books of the folder not among them stay."""
-    ordered = lines.select("src_file", "line_no", "value").repartition("src_file").sortWithinPartitions("src_file", "line_no")
+    """Write ``src_file, line_no, value`` as one text file for each book; books of the folder not among them stay.
+
+    The rows are dealt by a hash of the name. By the name itself, Spark would reuse the partitions of
+    an earlier join on it, which may then leave each book in many tasks, and so in many files.
+    """
+    ordered = lines.select("src_file", "line_no", "value").repartition(F.xxhash64("src_file")).sortWithinPartitions("src_file", "line_no")
     ordered.drop("line_no").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("src_file").text(folder)
 
 
@@ -41,7 +61,8 @@ def read_books(spark: SparkSession, folder: str, paths: list[str]) -> DataFrame:
     if not paths:
         return spark.createDataFrame([], "src_file string, value string")
     reader = spark.read.schema("value string, src_file string").option("basePath", folder).option("lineSep", "\n")
-    return reader.text(paths).select("src_file", "value")
+    with _few_listing_tasks(spark):
+        return reader.text(paths).select("src_file", "value")
 
 
 def _newest_run(spark: SparkSession, store: str) -> int:

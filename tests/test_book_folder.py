@@ -64,3 +64,26 @@ def test_written_books_hold_their_lines_in_order(spark, tmp_path):
     assert {name: len(paths) for name, paths in books.items()} == {"x/é 1.txt": 1, "y.txt": 1}
     read = book_folder.read_books(spark, str(tmp_path / "books"), books["x/é 1.txt"])
     assert [r.value for r in read.collect()] == [v for n, _, v in lines if n != "y.txt"]
+
+
+def test_a_book_is_one_file_after_a_join_on_its_name(spark, tmp_path):
+    lines = [(f"{name}.txt", i, f"line {i}") for name in "abc" for i in range(50)]
+    df = spark.createDataFrame(lines, "src_file string, line_no long, value string")
+    shelf = spark.createDataFrame([(f"{name}.txt",) for name in "abc"], "src_file string")
+    # Planned as a join of shuffled sides, which proves small enough to broadcast when it runs.
+    joins = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",  # so few lines would end in one task
+    }
+    before = {key: spark.conf.get(key, None) for key in joins}
+    try:
+        for key, value in joins.items():
+            spark.conf.set(key, value)
+        book_folder.write_books(df.join(shelf, "src_file", "left_semi"), str(tmp_path / "books"))
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+    for name in "abc":
+        (book,) = (tmp_path / "books" / f"src_file={name}.txt").glob("part-*")
+        assert book.read_text().splitlines() == [f"line {i}" for i in range(50)]

@@ -56,6 +56,13 @@ def test_column_parsers(spark):
     ]
 
 
+def test_dates_are_exact(spark):
+    good = {"29/02/2024": dt.date(2024, 2, 29), "01/01/0001": dt.date(1, 1, 1)}
+    bad = ["29/02/1900", "01/01/0000", "01/01/2000\n", "01/01/20000", " 01/01/2000", "01-01-2000", "", None]
+    df = spark.createDataFrame([(x,) for x in [*good, *bad]], "dmy string")
+    assert [r[0] for r in df.select(parse_dmy(F.col("dmy"))).collect()] == [*good.values(), *[None] * len(bad)]
+
+
 def test_number_text(spark):
     df = spark.createDataFrame([(0.1 + 0.2,), (1e-4,), (1e7,), (28.0,), (2.65,), (-0.0,)], "x double")
     got = [tuple(r) for r in df.select(double_text(F.col("x")), fixed_text(F.col("x"), 1)).collect()]
